@@ -48,8 +48,9 @@ def cluster_funds(prices: DataFrame, classes: int = ASSET_CLASSES) -> DataFrame:
     if profiles.isEmpty():
         return profiles.selectExpr("ticker", "0L AS cluster", "0D AS distance")
 
-    starts = [KMeans(k=classes, seed=seed, maxIter=100, tol=1e-5, predictionCol="cluster") for seed in range(RESTARTS)]
-    models = concurrently(prices.sparkSession, *(partial(start.fit, profiles) for start in starts))
+    # The row solver copes with fewer distinct profiles than classes, and the block solver doesn't.
+    kmeans = partial(KMeans, k=classes, solver="row", maxIter=100, tol=1e-5, predictionCol="cluster")
+    models = concurrently(prices.sparkSession, *(partial(kmeans(seed=seed).fit, profiles) for seed in range(RESTARTS)))
     assigned = min(models, key=lambda model: model.summary.trainingCost).transform(profiles)
 
     mean_profile = ", ".join(f"avg(profile[{month}])" for month in range(YEAR_MONTHS))
