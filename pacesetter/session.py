@@ -38,7 +38,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(key, value)
         yield
     finally:
-        for key, value in former.items():
+        for key, value in reversed(former.items()):
             if value is None:
                 spark.conf.unset(key)
             else:
