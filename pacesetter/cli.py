@@ -138,6 +138,14 @@ def run_read(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_notices(store) if args.table == "notices" else store.table(args.table).read()
 
 
+def run_superseded(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders whose rows have all been replaced, which may be deleted while no job is unfinished."""
+    store = Store(spark, args.store)
+    for name in store.table_names():
+        for path in store.table(name).superseded():
+            print(path)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of the command line."""
     parser = argparse.ArgumentParser(prog="pacesetter", description=__doc__)
@@ -167,6 +175,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("repair-splits", run_repair_splits, "--store --published", "--output")
     add("stream", run_stream, "stream --store --landing", "--baskets --interval")
     add("read", run_read, "table --store", "--output")
+    add("superseded", run_superseded, "--store")
     return parser
 
 

@@ -13,11 +13,6 @@ def month_of(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
-def year_before(day: Column | str) -> Column:
-    """The same day a year earlier. 29 February goes back to 28 February."""
-    return F.add_months(day, -12)
-
-
 def month_number(day: Column | str) -> Column:
     """A running number of a date's month, so that consecutive months differ by one."""
     return F.year(day) * 12 + F.month(day)

@@ -15,7 +15,7 @@ _COARSER_THAN_CENTS = 2**46
 
 def is_finite(name: str) -> Column:
     """Whether a column is neither NaN nor infinite. Written as a range, so that it reaches the Parquet scan."""
-    return F.col(name).between(-sys.float_info.max, sys.float_info.max)
+    return F.expr(f"{name} >= -{sys.float_info.max}D AND {name} <= {sys.float_info.max}D")
 
 
 def finite_or_null(name: str) -> Column:

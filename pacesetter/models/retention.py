@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,7 +64,9 @@ def predict_retention(baskets: DataFrame, prices: DataFrame, dividends: DataFram
     While the earlier months don't show both outcomes, it is their smoothed rate of retention instead.
     """
     margins = [
-        f"coalesce(nanvl(tanh({margin} / {scale}), 0), 1)" for margin in ("lead", "head_start") for scale in MARGIN_SCALES
+        f"coalesce(nanvl(tanh({margin} / {scale}), 0), 1)"
+        for margin in ("lead", "head_start")
+        for scale in MARGIN_SCALES
     ]
     # One fund listed on two exchanges ties with itself for good, and the first listing always wins.
     terms = F.expr(f"array({', '.join(margins)}, double(lead <=> 0 AND head_start <=> 0), 1 / contenders)")
@@ -74,8 +76,9 @@ def predict_retention(baskets: DataFrame, prices: DataFrame, dividends: DataFram
 
     total, retained = training.selectExpr("count(*)", "count_if(retained)").first()
     if 0 < retained < total:
-        model = LogisticRegression(regParam=_RIDGE, maxIter=30, tol=1e-4, probabilityCol="chances").fit(training)
-        predicted = model.transform(held_out).withColumn("probability", vector_to_array("chances")[1])
+        # With so few features, reweighted least squares needs far fewer passes than a gradient method.
+        regression = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, tol=1e-3)
+        predicted = regression.fit(training).transform(held_out).withColumnRenamed("prediction", "probability")
     else:
         predicted = held_out.withColumn("probability", F.lit((retained + 1) / (total + 2)))
     return predicted.select(*REPORT_KEY, "leader", "retained", "probability")

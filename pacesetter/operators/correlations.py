@@ -10,6 +10,7 @@ from pacesetter.operators import series
 from pacesetter.operators.baskets import members
 from pacesetter.operators.market import correlation
 from pacesetter.operators.skew import salted_join
+from pacesetter.session import shuffle_partitions
 
 MIN_COMMON_MONTHS = 12
 
@@ -55,15 +56,18 @@ def basket_correlations(baskets: DataFrame, prices: DataFrame) -> DataFrame:
         .withColumn("last_block", F.max("block").over(Window.partitionBy("basket_id")))
     )
     funds = salted_join(placed, histories, ["ticker"]).selectExpr(
-        "basket_id", "block", "explode(sequence(0, last_block)) AS other", "struct(ticker, first_month, changes) AS fund"
+        "basket_id",
+        "block",
+        "explode(sequence(0, last_block)) AS other",
+        "struct(ticker, first_month, changes) AS fund",
     )
     tile = ["basket_id", "block_a", "block_b"]
-    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The work lies in the join's output, so its small input must not be coalesced into few tasks.
-    firsts = funds.selectExpr("basket_id", "block AS block_a", "other AS block_b", "fund AS a").repartition(tasks, *tile)
+    firsts = funds.selectExpr("basket_id", "block AS block_a", "other AS block_b", "fund AS a")
     seconds = funds.selectExpr("basket_id", "other AS block_a", "block AS block_b", "fund AS b")
+    # The work lies in the join's output, so its small input must not be coalesced into few tasks.
     return (
-        firsts.join(seconds, tile)
+        firsts.repartition(shuffle_partitions(baskets.sparkSession), *tile)
+        .join(seconds, tile)
         .where("a.ticker < b.ticker")
         .selectExpr("*", "posexplode(a.changes) AS (position, change_a)")
         .withColumn("change_b", F.expr("get(b.changes, a.first_month + position - b.first_month)"))

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacesetter import schemas
 from pacesetter.functions.dates import date_of, month_of
 from pacesetter.functions.numbers import from_micros, is_finite, round_cents, to_micros
 from pacesetter.operators.series import counted
-from pacesetter.operators.skew import first_per_key, latest, with_previous
+from pacesetter.operators.skew import first_per_key, latest, salted_join, with_previous
 from pacesetter.operators.watermarks import OVERLAP_DAYS
 from pacesetter.schemas import DAY_KEY
+from pacesetter.storage.scratch import materialize
 
 # 2^14 registers give distinct counts with a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -57,8 +58,17 @@ def monthly_bars(day_versions: DataFrame) -> DataFrame:
 
 
 def restatements(feed: DataFrame) -> DataFrame:
-    """The bars whose close changed from one fetch to the next: how often, from what to what, and when it last did."""
-    fetches = counted(feed, "close").groupBy(*DAY_KEY, "fetched_at").agg(F.expr("min(close) AS close"))
+    """The bars whose close changed from one fetch to the next: how often, from what to what, and when it last did.
+
+    Few bars have more than one close. An aggregate finds those, and only their fetches are put in order.
+    """
+    closes = counted(feed, "close").select(*DAY_KEY, "fetched_at", "close")
+    varying = closes.groupBy(DAY_KEY).agg(F.expr("min(close) < max(close) AS varies")).where("varies")
+    fetches = (
+        salted_join(closes, materialize(varying, "bars"), DAY_KEY, "left_semi")
+        .groupBy(*DAY_KEY, "fetched_at")
+        .agg(F.expr("min(close) AS close"))
+    )
     return (
         with_previous(fetches, DAY_KEY, "fetched_at", "close")
         .groupBy(DAY_KEY)
@@ -74,7 +84,7 @@ def restatements(feed: DataFrame) -> DataFrame:
 
 
 def late_bars(feed: DataFrame) -> DataFrame:
-    """The bars that first came after a newer bar of their ticker, the `frontier`, and whether the overlap covers that."""
+    """The bars that first came after a newer one of their ticker, the `frontier`, and how far behind it they were."""
     # Bars of the same fetch sort by date, so only those of earlier fetches can put the running maximum ahead.
     by_arrival = Window.partitionBy("ticker").orderBy("first_fetched_at", "snap_date")
     return (
@@ -90,7 +100,7 @@ def late_bars(feed: DataFrame) -> DataFrame:
 def weekly_overlap(feed: DataFrame) -> DataFrame:
     """For each week from Monday, its exact number of rows and estimates of its distinct tickers and bars."""
 
-    def distinct(*names: str):
+    def distinct(*names: str) -> Column:
         return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*names), _SKETCH_BITS))
 
     return feed.groupBy(F.trunc(date_of("fetched_at"), "week").alias("week_start")).agg(

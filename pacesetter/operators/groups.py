@@ -17,7 +17,7 @@ from pacesetter.storage.scratch import materialize
 
 
 def refresh_groups(baskets: DataFrame) -> DataFrame:
-    """Each basket's `group_id`, the smallest basket id in its group, with the group's numbers of baskets and tickers."""
+    """Each basket's `group_id`, the smallest basket id in its group, and how many baskets and tickers that has."""
     listed = members(baskets)
     # Linking a ticker's baskets to its first one connects them as well as linking all to all would.
     owners = listed.groupBy("ticker").agg(F.expr("min(basket_id) AS owner"))

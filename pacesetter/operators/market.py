@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacesetter.operators.skew import salted_join
+from pacesetter.session import shuffle_partitions
 from pacesetter.storage.scratch import materialize
 
 QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
@@ -55,7 +56,7 @@ def momentum_correlations(returns_with_outcome: DataFrame) -> DataFrame:
     """For each month with three funds or more, the Spearman correlation of trailing return and next price change."""
     measures = ["return_pct", "forward_change"]
     pairs = materialize(returns_with_outcome.select("ticker", "report_month", *measures).dropna(), "momentum")
-    ranges = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = shuffle_partitions(pairs.sparkSession)
     all_edges = pairs.approxQuantile(measures, [index / ranges for index in range(ranges)], 0.25 / ranges)
     ranked = pairs
     for measure, edges in zip(measures, all_edges):

@@ -13,6 +13,7 @@ from pacesetter.functions.numbers import finite_or_null, is_finite
 from pacesetter.functions.pages import page_ticker, quoted_return
 from pacesetter.operators.skew import salted_join, with_previous
 from pacesetter.operators.study import published_figures
+from pacesetter.storage.scratch import materialize
 
 
 def page_returns(pages: DataFrame) -> DataFrame:
@@ -44,6 +45,12 @@ def stamp(pull: DataFrame, pulled_at: dt.datetime) -> DataFrame:
     return stamped.selectExpr(*schemas.RETURN_SNAPSHOTS.names)
 
 
+def history_of(log: DataFrame, pull: DataFrame) -> DataFrame:
+    """The log rows of the tickers that have a return in a pull."""
+    pulled = materialize(pull.where("return_frac IS NOT NULL").select("ticker"), "pulled")
+    return salted_join(log, pulled, ["ticker"], "left_semi")
+
+
 def latest_snapshots(log: DataFrame) -> DataFrame:
     """Each ticker's last pull, with the highest finite value logged then. An earlier value never stands in."""
     snapshot = F.struct("pulled_at", finite_or_null("return_frac").alias("return_frac"))
@@ -70,7 +77,9 @@ def snapshot_changes(log: DataFrame, known: DataFrame | None = None) -> DataFram
         known: each ticker's last change so far, to carry on from. Snapshots up to its time are ignored.
     """
     snapshots = (
-        log.where(is_finite("return_frac")).groupBy("ticker", "pulled_at").agg(F.expr("max(return_frac) AS return_frac"))
+        log.where(is_finite("return_frac"))
+        .groupBy("ticker", "pulled_at")
+        .agg(F.expr("max(return_frac) AS return_frac"))
     )
     previous = "previous"
     if known is not None:

@@ -75,7 +75,8 @@ def leader_spells(leaders: DataFrame) -> DataFrame:
 
 def lookback_leaders(entries: DataFrame) -> DataFrame:
     """The leader for each of the entries' `lookback_months`, and whether it is also the 12-month leader."""
-    yearly_leader = F.expr(f"max(IF(lookback_months = {YEAR_MONTHS}, leader, NULL))").over(Window.partitionBy(REPORT_KEY))
+    same_report = Window.partitionBy(REPORT_KEY)
+    yearly_leader = F.expr(f"max(IF(lookback_months = {YEAR_MONTHS}, leader, NULL))").over(same_report)
     return (
         leaders(entries, [*REPORT_KEY, "lookback_months"])
         .drop("contenders")

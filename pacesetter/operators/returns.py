@@ -78,7 +78,9 @@ def trailing_returns(prices: DataFrame, dividends: DataFrame, through: Column |
 
 def lookback_returns(prices: DataFrame, dividends: DataFrame, lookbacks: Sequence[int]) -> DataFrame:
     """The total return of each ticker and report month over each of several `lookback_months`."""
-    starts = [F.struct(F.expr(f"{months}L AS lookback_months"), mark_at(-months).alias("start")) for months in lookbacks]
+    starts = [
+        F.struct(F.expr(f"{months}L AS lookback_months"), mark_at(-months).alias("start")) for months in lookbacks
+    ]
     return (
         month_marks(prices, dividends)
         .withColumn("starts", F.array(*starts))
@@ -151,7 +153,8 @@ def returns_as_known(requests: DataFrame, closes: DataFrame, payouts: DataFrame,
         return F.expr(f"array_max(filter(closes, day -> day.snap_date < {cutoff} AND {known}))")
 
     start, end = F.col("start"), F.col("end")
-    paid = payout_total(payouts_within(F.expr(f"filter(schedule, day -> {known})"), start["snap_date"], end["snap_date"]))
+    known_payouts = F.expr(f"filter(schedule, day -> {known})")
+    paid = payout_total(payouts_within(known_payouts, start["snap_date"], end["snap_date"]))
     return (
         salted_join(requests, histories, ["ticker"], "left")
         .withColumn("start", last_close_before(f"add_months(report_month, -{YEAR_MONTHS})"))
@@ -226,7 +229,8 @@ def _solve_log_rate(flows: str) -> Column:
             (guess, step) -> IF(guess.gap < {_NEWTON_TOLERANCE}, guess, aggregate(
                 {flows},
                 struct(0D AS value, 0D AS slope),
-                (sums, flow) -> struct(sums.value + {discounted} AS value, sums.slope + {discounted} * flow.years AS slope),
+                (sums, flow) -> struct(
+                    sums.value + {discounted} AS value, sums.slope + {discounted} * flow.years AS slope),
                 sums -> struct(guess.rate + ln(sums.value) * sums.value / sums.slope AS rate, ln(sums.value) AS gap))),
             guess -> guess.rate)"""
     )

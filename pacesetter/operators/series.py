@@ -41,12 +41,15 @@ def month_end_closes(prices: DataFrame) -> DataFrame:
 
     Repeats are resolved in the same aggregate, so daily rows are never shuffled.
     """
-    return (
-        counted(prices, "close")
-        .groupBy("ticker", month_of("snap_date").alias("month"))
-        .agg(F.expr("max(struct(snap_date, -close AS negated_close)) AS last"))
-        .selectExpr("ticker", "month", "last.snap_date", "-last.negated_close AS close")
-    )
+    return _last_of_month(counted(prices, "close"))
+
+
+def month_end_rows(prices: DataFrame) -> DataFrame:
+    """Each ticker's last row of every month with a counted close, and its last without one.
+
+    These few rows give the same last dates and the same monthly returns as all of them.
+    """
+    return _last_of_month(prices.where("snap_date IS NOT NULL"), F.isnull(finite_or_null("close"))).drop("month")
 
 
 def month_bounds(prices: DataFrame) -> DataFrame:
@@ -88,3 +91,11 @@ def running_mark() -> Column:
 def with_marks(closes: DataFrame, dividends: DataFrame) -> DataFrame:
     """Add each close's `mark`."""
     return interleave(closes, dividends).withColumn("mark", running_mark()).where("close IS NOT NULL").drop("amount")
+
+
+def _last_of_month(prices: DataFrame, *also_by: Column) -> DataFrame:
+    return (
+        prices.groupBy("ticker", month_of("snap_date").alias("month"), *also_by)
+        .agg(F.expr("max(struct(snap_date, -close AS negated_close)) AS last"))
+        .selectExpr("ticker", "month", "last.snap_date", "-last.negated_close AS close")
+    )

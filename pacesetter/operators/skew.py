@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacesetter.functions.dates import epoch_seconds
+from pacesetter.session import shuffle_partitions
 
 # A key is split into parts of this many rows.
 ROWS_PER_SALT = 5_000
@@ -42,7 +43,7 @@ def salted_join(
     copied. The salt is a hash of the row, so a retried task sends every row where its first attempt did. Exact
     copies therefore share a salt, but as both sides are shuffled for this join, adaptive execution can split those.
 
-    If either side is small, Spark broadcasts it and there is nothing to spread.
+    It is a plain join if `few` is small enough for Spark to broadcast, or `many` too small to overload a task.
 
     Args:
         keys_from: a cheaper DataFrame with the same keys as `many`, to count instead of it.
@@ -52,7 +53,7 @@ def salted_join(
     if is_small(counted) or is_small(few):
         return many.join(few, on, how)
 
-    most_salts = 4 * int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_salts = 4 * shuffle_partitions(many.sparkSession)
     key_hash = F.xxhash64(*on).alias("key_hash")
     hot_keys = F.broadcast(
         counted.groupBy(key_hash)
@@ -64,7 +65,8 @@ def salted_join(
     )
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        return side.select("*", key_hash).join(hot_keys, "key_hash", "left").selectExpr(*side.columns, f"{salt} AS salt")
+        with_salts = side.select("*", key_hash).join(hot_keys, "key_hash", "left")
+        return with_salts.selectExpr(*side.columns, f"{salt} AS salt")
 
     spread = salted(many, f"pmod(xxhash64({', '.join(many.columns)}), coalesce(salts, 1))")
     copied = salted(few, "explode(sequence(0L, coalesce(salts, 1) - 1))")

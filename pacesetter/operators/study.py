@@ -38,7 +38,7 @@ def published_figures(published: DataFrame) -> DataFrame:
 
 
 def earlier_month(value: Column | str, farthest: int, nearest: int) -> Column:
-    """Over one row per ticker and `month`: a value from the first month that has a row, within a range of months back."""
+    """Over one row per ticker and `month_number`: a value from the earliest row within a range of months back."""
     months = Window.partitionBy("ticker").orderBy("month_number").rangeBetween(-farthest, -nearest)
     return F.first(value).over(months)
 
@@ -64,7 +64,9 @@ def method_grid(prices: DataFrame, dividends: DataFrame, conventions: Iterable[s
         .where("start IS NOT NULL")
         .withColumn("paid", paid)
         .select("*", _as_rows(by_basis).alias("basis", "return_pct"))
-        .selectExpr(*MONTH_KEY, *METHOD, "start.snap_date AS start_date", "last_bar.snap_date AS end_date", "return_pct")
+        .selectExpr(
+            *MONTH_KEY, *METHOD, "start.snap_date AS start_date", "last_bar.snap_date AS end_date", "return_pct"
+        )
     )
 
 
@@ -140,7 +142,8 @@ def dividend_treatments(prices: DataFrame, dividends: DataFrame, published: Data
         .where("amount IS NOT NULL")
     )
     start, end = F.col("start"), F.col("end")
-    units = "aggregate(schedule, 1D, (units, payout) -> IF(payout.close > 0, units * (1 + payout.amount / payout.close), NULL))"
+    units = """aggregate(schedule, 1D, (units, payout) ->
+                         IF(payout.close > 0, units * (1 + payout.amount / payout.close), NULL))"""
     return (
         published_years(prices, published)
         .join(series.payout_schedules(priced_payouts), "ticker", "left")
@@ -156,4 +159,5 @@ def dividend_treatments(prices: DataFrame, dividends: DataFrame, published: Data
 
 
 def _as_rows(values: dict[str, Column]) -> Column:
-    return F.inline(F.array(*(F.struct(F.lit(name).alias("name"), value.alias("value")) for name, value in values.items())))
+    pairs = (F.struct(F.lit(name).alias("name"), value.alias("value")) for name, value in values.items())
+    return F.inline(F.array(*pairs))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pacesetter import schemas
 from pacesetter.operators import watermarks
 from pacesetter.operators.merges import first_offers
-from pacesetter.plans import loading
+from pacesetter.plans import loading, summaries
 from pacesetter.plans.notices import notice_on_failure
 from pacesetter.plans.reporting import write_monthly_reports
 from pacesetter.schemas import REPORT_KEY
@@ -43,7 +43,7 @@ def stage(store: Store, baskets: DataFrame, feed: DataFrame, run_id: str) -> Non
     """Clear what earlier runs left in staging, and stage the first version of each bar and payout since the overlap."""
     if all(target.staging.written(run_id) is not None for target in loading.targets(store).values()):
         return
-    recent = watermarks.feed_since(feed, materialize(watermarks.read_starts(baskets, _opening(store)), "starts"))
+    recent = loading.recent_feed(feed, baskets, _opening(store))
 
     def restage(target: loading.Target) -> None:
         loading.set_undated_aside(target)
@@ -61,7 +61,8 @@ def merge(target: loading.Target) -> None:
 def report(store: Store, baskets: DataFrame) -> DataFrame:
     """Write the reports of the baskets that the load took into a new month. Returns the outcome for every basket."""
     moves = watermarks.rollovers(baskets, _opening(store), store.load_prices.read())
-    moves = materialize(moves.withColumn("report_month", F.expr("IF(rolled_over, trunc(watermark_after, 'month'), NULL)")), "moves")
+    report_month = F.expr("IF(rolled_over, trunc(watermark_after, 'month'), NULL)")
+    moves = materialize(moves.withColumn("report_month", report_month), "moves")
     write_monthly_reports(store, baskets, moves.where("rolled_over").select(REPORT_KEY))
     return moves.join(store.monthly_reports.read(), REPORT_KEY, "left").select(*schemas.REFRESH_OUTCOMES.names)
 
@@ -71,4 +72,4 @@ def _opening(store: Store) -> DataFrame:
     label = f"after-{store.refresh_outcomes.version()}"
     if (opening := store.refresh_openings.written(label)) is not None:
         return opening
-    return store.refresh_openings.replace(watermarks.last_dates(store.prices.read()), label)
+    return store.refresh_openings.replace(watermarks.last_dates(summaries.month_ends(store)), label)

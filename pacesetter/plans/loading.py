@@ -10,10 +10,12 @@ from typing import NamedTuple, TypeVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pacesetter.operators import watermarks
 from pacesetter.operators.feed import dividend_rows, price_rows
 from pacesetter.operators.merges import missing_rows
 from pacesetter.operators.skew import salted_join
 from pacesetter.session import concurrently
+from pacesetter.storage.scratch import materialize
 from pacesetter.storage.store import Store
 from pacesetter.storage.table import StoredTable, no_rows
 
@@ -51,27 +53,36 @@ def added_history(store: Store) -> dict[str, DataFrame]:
     return {name: target.table.appended() for name, target in targets(store).items()}
 
 
-def new_rows(table: StoredTable, batch: DataFrame) -> DataFrame | None:
-    """The batch's first offer for each key that the table lacks, or None if the batch has no dated row at all.
+def recent_feed(feed: DataFrame, baskets: DataFrame, last_dates: DataFrame) -> DataFrame:
+    """The part of the landed feed that the baskets need, given how far each ticker reaches.
 
-    Only the months that the batch touches are read from the table.
+    The start dates are written out first. The earliest then goes into the feed's scan, which skips older files, and
+    the feed isn't shuffled if they are few enough to broadcast.
     """
-    months = table.months_of(batch)
-    return missing_rows(batch, table.read(months)) if months else None
+    starts = materialize(watermarks.read_starts(baskets, last_dates), "starts")
+    earliest = starts.agg(F.unix_date(F.min("read_from"))).first()[0]
+    return watermarks.feed_since(feed.where(F.col("snap_date") >= F.date_from_unix_date(F.lit(earliest))), starts)
 
 
-def insert_missing(table: StoredTable, batch: DataFrame) -> DataFrame:
-    """Insert one row for each of the batch's keys that the table lacks, and return those rows as stored.
+def insert_missing(table: StoredTable, batch: DataFrame, months: Sequence[dt.date] | None = None) -> DataFrame:
+    """Insert the batch's first offer for each key that the table lacks, and return those rows as stored.
 
-    Stored rows never change, so the first write wins and doing this twice is harmless.
+    Stored rows never change, so the first write wins and doing this twice is harmless. Only the months that the batch
+    touches are read from the table, and an empty batch isn't written.
+
+    Args:
+        months: those months, if the caller knows them already.
     """
-    rows = new_rows(table, batch)
-    return no_rows(table.spark, table.schema) if rows is None else table.append(rows.drop("fetched_at"))
+    months = table.months_of(batch) if months is None else months
+    if not months:
+        return no_rows(table.spark, table.schema)
+    return table.append(missing_rows(batch, table.read(months)).drop("fetched_at"))
 
 
 def load_feed(store: Store, feed: DataFrame) -> dict[str, DataFrame]:
     """Insert the bars and payouts of feed rows that aren't stored yet. Returns them by table name."""
-    return for_each_target(store, lambda target: insert_missing(target.table, target.offers(feed)))
+    months = store.prices.months_of(feed)
+    return for_each_target(store, lambda target: insert_missing(target.table, target.offers(feed), months))
 
 
 def upsert(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> None:

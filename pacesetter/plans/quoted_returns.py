@@ -14,6 +14,7 @@ from pacesetter.operators import quotes, ranking, reports
 from pacesetter.operators.baskets import members, tracked_tickers, universe
 from pacesetter.operators.skew import salted_join
 from pacesetter.plans.notices import notice_on_failure
+from pacesetter.plans.summaries import last_logged
 from pacesetter.session import concurrently
 from pacesetter.storage.scratch import materialize
 from pacesetter.storage.store import Store
@@ -47,7 +48,7 @@ def take_snapshot(store: Store, baskets: DataFrame, pages: DataFrame, pulled_at:
     with notice_on_failure(store, "snapshot"):
         if store.return_snapshots.written(label) is not None:
             return
-        comparison = quotes.compare_with_log(current_pages(baskets, pages), store.return_snapshots.read())
+        comparison = quotes.compare_with_log(current_pages(baskets, pages), last_logged(store))
         pull = store.pull_comparisons.append(comparison, label).withColumnRenamed("current_frac", "return_frac")
         affected = salted_join(members(baskets), pull.where("changed"), ["ticker"], "left_semi")
         changed_reports = _quote_reports(baskets, pull).join(affected, "basket_id", "left_semi")
@@ -67,7 +68,8 @@ def snapshot_summary(store: Store, baskets: DataFrame, pulled_at: dt.datetime) -
         .groupBy("basket_id")
         .agg(F.expr("count_if(changed) AS changed_tickers"), F.expr("sum(log_rows) AS log_rows"))
         .join(store.change_reports.written(label), "basket_id", "left")
-        .select("basket_id", time_literal(pulled_at).alias("pulled_at"), "changed_tickers", "log_rows", "leader", "subject")
+        .withColumn("pulled_at", time_literal(pulled_at))
+        .select("basket_id", "pulled_at", "changed_tickers", "log_rows", "leader", "subject")
     )
 
 

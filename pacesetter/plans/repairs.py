@@ -10,6 +10,7 @@ from pacesetter.operators.feed import latest_bars
 from pacesetter.operators.returns import trailing_returns
 from pacesetter.plans.loading import load_feed, upsert
 from pacesetter.plans.notices import notice_on_failure
+from pacesetter.plans.summaries import month_ends
 from pacesetter.schemas import DAY_KEY
 from pacesetter.session import concurrently
 from pacesetter.storage.scratch import materialize
@@ -44,7 +45,7 @@ def apply_corrections(store: Store, feed: DataFrame) -> DataFrame:
 
 def update_monthly_returns(store: Store) -> DataFrame:
     """Bring the stored monthly returns in line with the history. Returns the rows that were added or restated."""
-    fresh = trailing_returns(store.prices.read(), store.dividends.read())
+    fresh = trailing_returns(month_ends(store), store.dividends.read())
     changes = materialize(merges.return_changes(fresh, store.monthly_returns.read()), "changes")
     upsert(store.monthly_returns, changes, merges.RETURN_KEY)
     return changes
@@ -60,18 +61,20 @@ def backfill(store: Store, feed: DataFrame) -> DataFrame:
 def repair_splits(store: Store, published: DataFrame) -> DataFrame:
     """Find unrecorded unit splits and restate the prices and dividends before them. Returns the splits.
 
-    Restating twice would be wrong. So the splits are recorded first, and their label marks each table as done. A
-    restart finishes the recorded splits instead of looking for new ones.
+    Restating twice would be wrong. So the splits are first stored as pending, under a label that then marks each table
+    as done, and go into `unit_splits` last. A restart finishes pending splits instead of looking for new ones.
     """
     with notice_on_failure(store, "split repair"):
-        unfinished = (batch.label for batch in store.unit_splits.batches() if store.prices.written(batch.label) is None)
-        label = next(unfinished, f"split-repair-{store.unit_splits.version() + 1}")
-        found = store.unit_splits.written(label)
+        label = f"split-repair-after-{store.unit_splits.version()}"
+        found = store.pending_splits.written(label)
         if found is None:
             found = materialize(splits.find_splits(store.prices.read(), store.dividends.read(), published), "splits")
             if found.isEmpty():
                 return found
-            found = store.unit_splits.append(found, label)
-        store.dividends.replace(splits.restate_dividends(store.dividends.read(), found), label)
-        store.prices.replace(splits.restate_prices(store.prices.read(), found), label)
-        return found
+            store.pending_splits.replace(found, label)
+        concurrently(
+            store.spark,
+            lambda: store.prices.replace(splits.restate_prices(store.prices.read(), found), label),
+            lambda: store.dividends.replace(splits.restate_dividends(store.dividends.read(), found), label),
+        )
+        return store.unit_splits.append(found, label)

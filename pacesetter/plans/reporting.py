@@ -13,6 +13,7 @@ from pacesetter.operators.baskets import universe
 from pacesetter.operators.returns import trailing_returns
 from pacesetter.operators.skew import salted_join
 from pacesetter.plans.notices import notice_on_failure, utc_now
+from pacesetter.plans.summaries import month_ends
 from pacesetter.schemas import REPORT_KEY
 from pacesetter.storage.scratch import materialize
 from pacesetter.storage.store import Store
@@ -24,7 +25,7 @@ def write_monthly_reports(store: Store, baskets: DataFrame, due: DataFrame) -> N
     last_month = unwritten.agg(F.max("report_month")).first()[0]
     if last_month is None:
         return
-    returns = trailing_returns(store.prices.read(), store.dividends.read(), through=F.lit(last_month))
+    returns = trailing_returns(month_ends(store), store.dividends.read(), through=F.lit(last_month))
     contenders = universe(baskets).join(unwritten, "basket_id")
     entries = salted_join(contenders, returns, ["ticker", "report_month"])
     store.monthly_reports.append(reports.monthly_reports(entries).where("leader IS NOT NULL"))
@@ -37,13 +38,14 @@ def catch_up_reports(store: Store, baskets: DataFrame, sent_at: dt.datetime | No
     a stop is logged by the next run, and not written again.
     """
     with notice_on_failure(store, "report catch-up"):
-        reached = watermarks.basket_watermarks(baskets, watermarks.last_dates(store.prices.read()))
+        reached = watermarks.basket_watermarks(baskets, watermarks.last_dates(month_ends(store)))
         write_monthly_reports(store, baskets, watermarks.months_due(reached, store.report_log.read()))
         log_written_reports(store, sent_at or utc_now())
 
 
 def log_written_reports(store: Store, sent_at: dt.datetime) -> None:
     """Add the written reports that the log doesn't know of to it."""
-    unlogged = store.monthly_reports.read().select(REPORT_KEY).subtract(store.report_log.read().select(REPORT_KEY).distinct())
+    logged = store.report_log.read().select(REPORT_KEY).distinct()
+    unlogged = store.monthly_reports.read().select(REPORT_KEY).join(logged, REPORT_KEY, "left_anti")
     if not unlogged.isEmpty():
         store.report_log.append(unlogged.withColumn("sent_at", time_literal(sent_at)))

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pacesetter.functions.dates import date_of
 from pacesetter.functions.numbers import finite_or_null
 from pacesetter.operators.unions import labelled_union
 from pacesetter.session import concurrently
@@ -35,11 +36,13 @@ def append_batches(store: Store, batches: Mapping[str, DataFrame], label: str =
 
 
 def inventory(store: Store) -> DataFrame:
-    """For each history table and ticker: its rows, their date range, and the number and highest of its finite values."""
-    values = {
-        name: store.table(name).read().select("ticker", F.col(day).cast("date").alias("day"), finite_or_null(value).alias("value"))
-        for name, (day, value) in HISTORY_TABLES.items()
-    }
+    """For each history table and ticker: its rows, their dates, and the number and highest of its finite values."""
+
+    def dated_values(name: str, day: str, value: str) -> DataFrame:
+        rows = store.table(name).read()
+        return rows.select("ticker", date_of(day).alias("day"), finite_or_null(value).alias("value"))
+
+    values = {name: dated_values(name, *columns) for name, columns in HISTORY_TABLES.items()}
     return (
         labelled_union("table_name", values)
         .groupBy("table_name", "ticker")

@@ -38,7 +38,8 @@ def summary_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leader_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subject and HTML body of every basket's report for every month, as written to the reports table."""
-    written = Store.in_scratch(spark).monthly_reports.append(reports.monthly_reports(_described_entries(spark, data_dir)))
+    rendered = reports.monthly_reports(_described_entries(spark, data_dir))
+    written = Store.in_scratch(spark).monthly_reports.append(rendered)
     return written.drop("leader", "return_pct")
 
 

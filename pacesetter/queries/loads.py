@@ -1,4 +1,4 @@
-"""Trial runs of the jobs that fill and repair the history. Where a job promises that a rerun is harmless, it is rerun."""
+"""Trial runs of the jobs that fill and repair the history. Several run twice, to show that a rerun is harmless."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pacesetter.operators.merges import RETURN_KEY
 from pacesetter.operators.returns import trailing_returns
 from pacesetter.operators.study import published_figures
 from pacesetter.operators.unions import labelled_union
-from pacesetter.plans import daily_refresh, loading, repairs, reporting, setup
+from pacesetter.plans import daily_refresh, loading, repairs, reporting, setup, summaries
 from pacesetter.queries.trials import trial_store
 from pacesetter.schemas import DAY_KEY, REPORT_KEY
 from pacesetter.sources.tables import read_table, read_tables
@@ -97,7 +97,7 @@ def upsert_restated_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the monthly returns, backfill from the whole feed twice, and return the returns that either run changed."""
     store, feed = trial_store(spark, data_dir, "prices", "dividends"), read_table(spark, data_dir, "market_feed")
-    store.monthly_returns.replace(trailing_returns(store.prices.read(), store.dividends.read()))
+    store.monthly_returns.replace(trailing_returns(summaries.month_ends(store), store.dividends.read()))
     changed = repairs.backfill(store, feed).unionByName(repairs.backfill(store, feed))
     return changed.select(*RETURN_KEY, "action", "old_pct", "return_pct")
 

@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from pacesetter.operators import quotes
-from pacesetter.operators.skew import salted_join
 from pacesetter.plans import quoted_returns
 from pacesetter.plans.notices import utc_now
 from pacesetter.queries.returns import trailing_total_return
@@ -29,8 +28,8 @@ def stamp_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tracked_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged history of the funds in the current pull, without that of funds which were dropped since."""
-    pull = quoted_returns.current_pages(*read_tables(spark, data_dir, "baskets", "quote_pages"))
-    return salted_join(_log(spark, data_dir), pull.where("return_frac IS NOT NULL"), ["ticker"], "left_semi")
+    pages = quoted_returns.current_pages(*read_tables(spark, data_dir, "baskets", "quote_pages"))
+    return quotes.history_of(_log(spark, data_dir), pages)
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

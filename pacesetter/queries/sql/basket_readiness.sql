@@ -3,7 +3,8 @@ WITH facts AS (
          len(list_filter(b.tickers, lambda other: other = u.ticker)) AS listings
   FROM scan_universe u
   JOIN baskets b USING (basket_id)
-  LEFT JOIN (SELECT ticker, min(snap_date) AS first_date, max(snap_date) AS last_date FROM counted_closes GROUP BY ticker)
+  LEFT JOIN (SELECT ticker, min(snap_date) AS first_date, max(snap_date) AS last_date
+    FROM counted_closes GROUP BY ticker)
     USING (ticker)
 )
 SELECT basket_id, ticker, 'no_prices' AS problem FROM facts WHERE first_date IS NULL

@@ -1,6 +1,6 @@
 WITH reached AS (
   SELECT ticker, max(snap_date) AS last_date
-  FROM (SELECT ticker, snap_date FROM prices UNION ALL SELECT ticker, snap_date FROM loaded_rows WHERE target = 'prices')
+  FROM (SELECT * FROM prices UNION ALL BY NAME SELECT * FROM loaded_rows WHERE target = 'prices')
   GROUP BY ticker
 ),
 moves AS (

@@ -11,4 +11,5 @@ WITH leftovers AS (
 )
 SELECT * FROM leftovers
 UNION ALL
-SELECT target, ticker, snap_date, coalesce(close, amount) FROM loaded_rows ANTI JOIN leftovers USING (target, ticker, snap_date)
+SELECT target, ticker, snap_date, coalesce(close, amount)
+FROM loaded_rows ANTI JOIN leftovers USING (target, ticker, snap_date)

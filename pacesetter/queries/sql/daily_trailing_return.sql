@@ -1,4 +1,5 @@
-SELECT ticker, snap_date, start_date, dividends, (end_close / nullif(start_close - dividends, 0) - 1) * 100 AS return_pct
+SELECT ticker, snap_date, start_date, dividends,
+       (end_close / nullif(start_close - dividends, 0) - 1) * 100 AS return_pct
 FROM (
   SELECT e.ticker, e.snap_date, s.snap_date AS start_date, s.close AS start_close, e.close AS end_close,
          coalesce(sum(d.exact_amount), 0)::DOUBLE AS dividends

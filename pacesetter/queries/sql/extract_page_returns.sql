@@ -1,4 +1,5 @@
-SELECT fetch_id, if(name <> '' AND url = 'https://quotes.example/' || name || '?p=' || name, name, NULL) AS ticker, fetched_at,
+SELECT fetch_id, if(name <> '' AND url = 'https://quotes.example/' || name || '?p=' || name, name, NULL) AS ticker,
+       fetched_at,
        CASE WHEN json_type(object, '$.oneYear.raw') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
             THEN try_cast(json_extract_string(object, '$.oneYear.raw') AS DOUBLE) END AS return_frac
 FROM (

@@ -1,11 +1,16 @@
-WITH columns_shown AS (
-  SELECT basket_id, report_month, count(*) AS listed,
-         string_agg('<th>' || symbol.replace('&', '&amp;').replace('<', '&lt;').replace('>', '&gt;') || '</th>',
-                    '' ORDER BY rank) AS symbols,
-         string_agg('<td>' || regexp_replace(printf('%.2f', rounded_pct), '0$', '') || '</td>', '' ORDER BY rank) AS figures,
-         string_agg(concat('<td>', description.replace('&', '&amp;').replace('<', '&lt;').replace('>', '&gt;'), '</td>'),
-                    '' ORDER BY rank) AS descriptions
+WITH cells AS (
+  SELECT basket_id, report_month, rank,
+         symbol.replace('&', '&amp;').replace('<', '&lt;').replace('>', '&gt;') AS symbol,
+         regexp_replace(printf('%.2f', rounded_pct), '0$', '') AS figure,
+         description.replace('&', '&amp;').replace('<', '&lt;').replace('>', '&gt;') AS description
   FROM leaderboard
+),
+columns_shown AS (
+  SELECT basket_id, report_month, count(*) AS listed,
+         string_agg(concat('<th>', symbol, '</th>'), '' ORDER BY rank) AS symbols,
+         string_agg(concat('<td>', figure, '</td>'), '' ORDER BY rank) AS figures,
+         string_agg(concat('<td>', description, '</td>'), '' ORDER BY rank) AS descriptions
+  FROM cells
   GROUP BY ALL
 ),
 named AS (

@@ -6,5 +6,6 @@ SELECT ticker, count(*) AS total_rows, count(*) - count(snap_date) AS undated_ro
        count(*) FILTER (isfinite(open) AND isfinite(high) AND isfinite(low) AND isfinite(close)
                         AND (open NOT BETWEEN low AND high OR close NOT BETWEEN low AND high)) AS bad_range,
        count(*) FILTER (volume < 0) AS negative_volume
-FROM (SELECT *, count(DISTINCT close) FILTER (isfinite(close)) OVER (PARTITION BY ticker, snap_date) AS closes FROM prices)
+FROM (SELECT *, count(DISTINCT close) FILTER (isfinite(close)) OVER (PARTITION BY ticker, snap_date) AS closes
+  FROM prices)
 GROUP BY ticker

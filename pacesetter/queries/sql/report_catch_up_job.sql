@@ -1,8 +1,8 @@
 WITH due AS (
   SELECT basket_id, report_month
   FROM (
-    SELECT *, unnest(generate_series(date_trunc('month', coalesce(logged, watermark)), watermark, INTERVAL 1 MONTH))::DATE
-              AS report_month
+    SELECT *, unnest(generate_series(date_trunc('month', coalesce(logged, watermark)), watermark,
+                                     INTERVAL 1 MONTH))::DATE AS report_month
     FROM basket_watermarks
     LEFT JOIN (SELECT basket_id, max(report_month) AS logged FROM report_log GROUP BY basket_id) USING (basket_id)
   )

@@ -13,7 +13,8 @@ starts AS (
   ) ON same_first_last, same_last_last, next_first_last INTO NAME convention VALUE start_date
 ),
 periods AS (
-  SELECT p.*, e.snap_date AS end_date, s.close AS start_close, s.adj AS start_adj, e.close AS end_close, e.adj AS end_adj,
+  SELECT p.*, e.snap_date AS end_date, s.close AS start_close, s.adj AS start_adj, e.close AS end_close,
+         e.adj AS end_adj,
          coalesce(sum(d.exact_amount), 0)::DOUBLE AS paid
   FROM starts p
   JOIN ends e ON e.ticker = p.ticker AND e.month = p.month

@@ -6,12 +6,14 @@ WITH bars AS (
 ),
 payouts AS (SELECT ticker, snap_date, min(amount) AS amount FROM scan_dividend_csv WHERE isfinite(amount) GROUP BY ALL),
 figures AS (
-  SELECT ticker, month, min(published_pct) AS published_pct FROM scan_published_returns WHERE isfinite(published_pct) GROUP BY ALL
+  SELECT ticker, month, min(published_pct) AS published_pct
+  FROM scan_published_returns WHERE isfinite(published_pct) GROUP BY ALL
 ),
 periods AS (
   SELECT p.ticker, p.month, p.published_pct, max(bar) FILTER (b.month = p.month) AS e,
          unnest(['same_first_last', 'same_last_last', 'next_first_last']) AS convention,
-         unnest([min(bar) FILTER (b.month = p.month - INTERVAL 1 YEAR), max(bar) FILTER (b.month = p.month - INTERVAL 1 YEAR),
+         unnest([min(bar) FILTER (b.month = p.month - INTERVAL 1 YEAR),
+           max(bar) FILTER (b.month = p.month - INTERVAL 1 YEAR),
                  min(bar) FILTER (b.month > p.month - INTERVAL 1 YEAR)]) AS s
   FROM figures p
   JOIN bars b USING (ticker)
@@ -19,7 +21,8 @@ periods AS (
 ),
 computed AS (
   SELECT ticker, month, convention, unnest(['close', 'close_adj', 'close_dividends']) AS basis,
-         (unnest([e.close / nullif(s.close, 0), e.adj / nullif(s.adj, 0), e.close / nullif(s.close - paid, 0)]) - 1) * 100
+         (unnest([e.close / nullif(s.close, 0), e.adj / nullif(s.adj, 0),
+           e.close / nullif(s.close - paid, 0)]) - 1) * 100
            AS return_pct,
          published_pct
   FROM (

@@ -33,7 +33,8 @@ scored AS (
   SELECT *, (e.close / nullif(s.close - (
     SELECT coalesce(sum(value::DECIMAL(18, 6)), 0)::DOUBLE
     FROM loaded_history d
-    WHERE target = 'dividends' AND d.ticker = p.ticker AND fetched_at <= fired_at AND snap_date > s.date AND snap_date <= e.date
+    WHERE target = 'dividends' AND d.ticker = p.ticker AND fetched_at <= fired_at AND snap_date > s.date
+      AND snap_date <= e.date
   ), 0) - 1) * 100 AS return_pct
   FROM periods p
 )

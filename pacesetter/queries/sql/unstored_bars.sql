@@ -2,4 +2,5 @@
 SELECT *
 FROM split_prices
 ANTI JOIN prices USING (ticker, snap_date)
-QUALIFY row_number() OVER (PARTITION BY ticker, snap_date ORDER BY fetched_at, open, high, low, close, close_adj, volume) = 1
+QUALIFY row_number()
+  OVER (PARTITION BY ticker, snap_date ORDER BY fetched_at, open, high, low, close, close_adj, volume) = 1

@@ -40,7 +40,7 @@ def best_return_method(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reinvested_return_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each published figure beside the return with dividends subtracted from the start price and with them reinvested."""
+    """Each published figure beside the return with dividends taken off the start price, and with them reinvested."""
     return study.dividend_treatments(*_history(spark, data_dir), _published(spark, data_dir)).drop("price_pct")
 
 

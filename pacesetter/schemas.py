@@ -59,7 +59,14 @@ MONTHLY_RETURNS = columns(
     return_pct=DOUBLE,
 )
 MONTHLY_REPORTS = columns(
-    basket_id=LONG, report_month=DATE, leader=TEXT, return_pct=DOUBLE, subject=TEXT, heading=TEXT, listed=LONG, body=TEXT
+    basket_id=LONG,
+    report_month=DATE,
+    leader=TEXT,
+    return_pct=DOUBLE,
+    subject=TEXT,
+    heading=TEXT,
+    listed=LONG,
+    body=TEXT,
 )
 REFRESH_OUTCOMES = columns(
     basket_id=LONG,

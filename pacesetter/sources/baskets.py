@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacesetter.sources.tables import read_landed
@@ -29,7 +29,8 @@ def read_baskets(spark: SparkSession, path: str) -> DataFrame:
     if not is_yaml and not path.lower().endswith(".json"):
         return read_landed(spark, path, "baskets")
     files = spark.read.text(path, wholetext=True)
-    configurations = F.from_json(_yaml_as_json()("value") if is_yaml else "value", _CONFIGURATIONS, {"mode": "FAILFAST"})
+    text = _yaml_as_json("value") if is_yaml else F.col("value")
+    configurations = F.from_json(text, _CONFIGURATIONS, {"mode": "FAILFAST"})
     baskets = files.select(F.inline(configurations)).selectExpr(
         "coalesce(bigint(basket_id), 1) AS basket_id",
         "tickers",
@@ -41,10 +42,10 @@ def read_baskets(spark: SparkSession, path: str) -> DataFrame:
     return baskets
 
 
-def _yaml_as_json():
-    """A function of a column that needs PyYAML. Every value stays text, so that a symbol such as ON isn't a truth value."""
+def _yaml_as_json(name: str) -> Column:
+    """YAML documents as a JSON array. Every value stays text, so that a symbol such as ON isn't a truth value."""
     try:
         import yaml
     except ImportError as error:
         raise ImportError("reading baskets from YAML needs PyYAML") from error
-    return F.udf(lambda text: json.dumps(list(yaml.load_all(text, yaml.BaseLoader))), "string", useArrow=True)
+    return F.udf(lambda text: json.dumps(list(yaml.load_all(text, yaml.BaseLoader))), "string", useArrow=True)(name)

@@ -56,6 +56,8 @@ class Store:
     unreadable_pages = _Table(schemas.UNREADABLE_PAGES)
 
     # Derived from the history.
+    month_ends = _Table(schemas.CLOSES)
+    last_logged = _Table(schemas.RETURN_SNAPSHOTS)
     monthly_returns = _Table(schemas.MONTHLY_RETURNS, dated_by="report_month")
     day_versions = _Table(schemas.DAY_VERSIONS, dated_by="snap_date")
     monthly_bars = _Table(schemas.MONTHLY_BARS, dated_by="month")
@@ -76,6 +78,7 @@ class Store:
     refresh_outcomes = _Table(schemas.REFRESH_OUTCOMES)
     pull_comparisons = _Table(schemas.PULL_COMPARISONS)
     compacted_keys = _Table(schemas.COMPACTED_KEYS)
+    pending_splits = _Table(schemas.UNIT_SPLITS)
     unit_splits = _Table(schemas.UNIT_SPLITS)
 
     def __init__(self, spark: SparkSession, path: str, origins: Mapping[str, str] | None = None):

@@ -3,7 +3,7 @@
 Plain Parquet has no MERGE or DELETE, and Spark can't overwrite a folder that it is reading. So every write goes to
 a new numbered folder, and counts once Spark has put its `_SUCCESS` marker there:
 
-    prices/000001.append./stored_month=2024-03-01/part-...parquet
+    prices/000001.append/stored_month=2024-03-01/part-...parquet
     prices/000002.append.2024-04-29/stored_month=2024-04-01/part-...parquet
 
 Nothing is changed in place or deleted. A stop midway loses no row, and a DataFrame that was read before a write
@@ -43,16 +43,21 @@ class Batch(NamedTuple):
 
     number: int
     mode: str
-    label: str
+    label: str = ""
 
     @classmethod
     def parse(cls, name: str) -> Batch:
-        number, mode, label = name.split(".")
-        return cls(int(number), mode, label)
+        number, mode, *label = name.split(".")
+        return cls(int(number), mode, *label)
 
     @property
     def name(self) -> str:
-        return f"{self.number:06d}.{self.mode}.{self.label}"
+        return f"{self.number:06d}.{self.mode}.{self.label}".rstrip(".")
+
+
+def _since_last_replace(batches: Sequence[Batch]) -> list[Batch]:
+    replaced_at = max((batch.number for batch in batches if batch.mode == REPLACE), default=0)
+    return [batch for batch in batches if batch.number >= replaced_at]
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -102,9 +107,10 @@ class StoredTable:
         batch = next((batch for batch in self.batches() if batch.label == label), None)
         return self._scan([batch.name]) if batch else None
 
-    def appended(self) -> DataFrame:
-        """The rows of all appends, without those that the table started from."""
-        return self._scan([batch.name for batch in self.batches() if batch.mode == APPEND])
+    def appended(self, since: int = 0) -> DataFrame | None:
+        """The rows that were added after a version, or None if rows have also been replaced since then."""
+        later = [batch for batch in self.batches() if batch.number > since]
+        return self._scan([batch.name for batch in later]) if all(batch.mode == APPEND for batch in later) else None
 
     def months_of(self, rows: DataFrame) -> list[dt.date]:
         """The partitions of this table that rows belong to. The calendar bounds their number."""
@@ -112,15 +118,23 @@ class StoredTable:
 
     def read(self, months: Collection[dt.date] | None = None) -> DataFrame:
         """The table's current rows. With `months`, only the files of those months are opened."""
-        batches = self.batches()
-        replaced_at = max((batch.number for batch in batches if batch.mode == REPLACE), default=0)
-        live = [batch for batch in batches if batch.number >= replaced_at]
-        folders, rewritten = self._month_folders(live, months) if self.dated_by else ([b.name for b in live], set())
-        if self.origin is None or replaced_at:
+        live = _since_last_replace(self.batches())
+        folders, rewritten = self._live_folders(live, months)
+        if self.origin is None or any(batch.mode == REPLACE for batch in live):
             return self._scan(folders)
         inherited = self._read_origin(months, rewritten)
         return inherited.unionByName(self._scan(folders)) if folders else inherited
 
+    def superseded(self) -> list[str]:
+        """The paths of folders whose rows have all been replaced. They may be deleted while no job is unfinished."""
+        batches = self.batches()
+        live = _since_last_replace(batches)
+        outdated = [batch.name for batch in batches[: len(batches) - len(live)]]
+        if self.dated_by:
+            current = set(self._live_folders(live, None)[0])
+            outdated += [folder for batch in live for folder in self._partitions(batch) if folder not in current]
+        return [(self.folder / folder).path for folder in outdated]
+
     def check(self, rows: DataFrame) -> DataFrame:
         """Rows in the table's column order and types. Raises `SchemaMismatch` if they don't fit."""
         given = dict(rows.dtypes)
@@ -163,12 +177,17 @@ class StoredTable:
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet((self.folder / batch.name).path)
         return self._scan([batch.name])
 
-    def _month_folders(self, live: Sequence[Batch], months: Collection[dt.date] | None) -> tuple[list[str], set[str]]:
-        """The partition folders that hold current rows, and the months that a later write has replaced."""
+    def _partitions(self, batch: Batch) -> list[str]:
+        return self.folder.glob(f"{batch.name}/{_PARTITION}=*")
+
+    def _live_folders(self, live: Sequence[Batch], months: Collection[dt.date] | None) -> tuple[list[str], set[str]]:
+        """The folders that hold current rows, and the months that a write has replaced."""
+        if self.dated_by is None:
+            return [batch.name for batch in live], set()
         folders: dict[str, list[str]] = {}
         rewritten: set[str] = set()
         for batch in live:
-            for folder in self.folder.glob(f"{batch.name}/{_PARTITION}=*"):
+            for folder in self._partitions(batch):
                 month = folder.rpartition("=")[2]
                 if batch.mode == REPLACE_MONTHS:
                     rewritten.add(month)

@@ -32,10 +32,10 @@ class FeedIngest(StoreStream):
 
     def prepare(self) -> None:
         if not self.read_starts.version():
-            self.read_starts.replace(watermarks.read_starts(self.baskets, self.opening_dates()))
+            self.read_starts.replace(watermarks.read_starts(self.baskets, self.take_opening()))
 
-    def opening_dates(self) -> DataFrame:
-        """Each ticker's last date before the first batch."""
+    def take_opening(self) -> DataFrame:
+        """Look at the history, once, before the first batch. Returns each ticker's last date."""
         return watermarks.last_dates(self.store.prices.read())
 
     def accepted(self, batch: DataFrame) -> DataFrame:

@@ -2,117 +2,74 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacesetter import schemas
-from pacesetter.functions.dates import month_of
 from pacesetter.operators import reports, series, watermarks
-from pacesetter.operators.baskets import members, universe
+from pacesetter.operators.baskets import universe
+from pacesetter.operators.merges import missing_rows
 from pacesetter.operators.returns import returns_as_known
-from pacesetter.operators.skew import salted_join
 from pacesetter.operators.unions import union_all
 from pacesetter.plans import loading
 from pacesetter.schemas import DAY_KEY, REPORT_KEY
 from pacesetter.storage.scratch import materialize
+from pacesetter.storage.store import Store
 from pacesetter.storage.table import StoredTable
 from pacesetter.streaming.ingest import FeedIngest
 
 
-def closed_months(baskets: DataFrame, opening_dates: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The report months that new bars have taken each basket into, and the fetch time `fired_at` at which they did.
-
-    A basket waits only for tickers that have an opening date.
-    """
-    opened = opening_dates.where("last_date IS NOT NULL").select("ticker", month_of("last_date").alias("month"))
-    arrived = arrivals.groupBy("ticker", month_of("snap_date").alias("month")).agg(F.expr("min(fetched_at) AS first_at"))
-    ticker = Window.partitionBy("ticker")
-    # A bar takes its ticker into its own month and into any that were skipped on the way.
-    entered = (
-        union_all([opened, arrived])
-        .withColumn("opening_month", F.expr("max(IF(first_at IS NULL, month, NULL))").over(ticker))
-        .where("first_at IS NULL OR month > opening_month")
-        .withColumns(
-            {
-                "entered_at": F.min("first_at").over(ticker.orderBy(F.desc("month"))),
-                "month_before": F.lead("month").over(ticker.orderBy(F.desc("month"))),
-                "reached": F.max("month").over(ticker),
-            }
-        )
-        .selectExpr(
-            "ticker",
-            "explode_outer(sequence(add_months(month_before, 1), month, INTERVAL 1 MONTH)) AS report_month",
-            "entered_at",
-            "reached",
-        )
-    )
-    return (
-        salted_join(members(baskets), entered, ["ticker"])
-        .withColumn("all_reached", F.min("reached").over(Window.partitionBy("basket_id")))
-        .where("report_month <= all_reached")
-        .groupBy(REPORT_KEY)
-        .agg(F.expr("max(entered_at) AS fired_at"))
-    )
-
-
 class MonthClose(FeedIngest):
     """Loads the feed like `FeedIngest`, and appends each report to `month_closings` once.
 
-    A report uses only what had been fetched when it fired, even if its batch holds later rows. For that the stream
-    keeps a journal of the rows that it inserted, with their fetch times, and the month-end closes that it found at
-    its first start. Reports are worked out from those and not from the batch, so a stop after the load loses none,
-    and the daily history is not scanned again.
+    A report uses only what had been fetched when it fired, even if its batch holds later rows. For that a batch's new
+    rows are first stored with their fetch times. The stream also keeps the month-end closes as they were before the
+    batch, and moves them on only after the reports are written. So a stop after the load loses no month, and the daily
+    history is read only once, at the first start.
     """
 
     name = "month-close"
 
-    @property
-    def opening_closes(self) -> StoredTable:
-        """The month-end closes at the first start, and each ticker's last date then as a row without a close."""
-        return StoredTable(self.folder / "opening_closes", schemas.CLOSES)
+    def __init__(self, store: Store, baskets: DataFrame):
+        super().__init__(store, baskets)
+        self.known_closes = StoredTable(self.folder / "known_closes", schemas.CLOSES)
+        self.awaited = StoredTable(self.folder / "awaited", schemas.LAST_DATES)
 
-    def journal(self, target: loading.Target) -> StoredTable:
-        """The rows that this stream has inserted into a table, with their fetch times."""
-        return StoredTable(self.folder / f"arrived_{target.table.folder.name}", target.staging.schema)
-
-    def prepare(self) -> None:
-        if not self.opening_closes.version():
-            prices = self.store.prices.read()
-            last_days = watermarks.last_dates(prices).withColumnRenamed("last_date", "snap_date")
-            self.opening_closes.replace(union_all([series.month_end_closes(prices).drop("month"), last_days]))
-        super().prepare()
-
-    def opening_dates(self) -> DataFrame:
-        return watermarks.last_dates(self.opening_closes.read())
+    def take_opening(self) -> DataFrame:
+        known = self.known_closes.replace(series.month_end_rows(self.store.prices.read()))
+        return self.awaited.replace(watermarks.last_dates(known))
 
     def write(self, batch: DataFrame, label: str) -> None:
-        self.load(batch, label)
-        self.report()
-
-    def load(self, batch: DataFrame, label: str) -> None:
-        """Write the batch's new rows to the journals, and from there to the history."""
-        accepted = self.accepted(batch)
-
-        def insert(target: loading.Target) -> None:
-            rows = loading.new_rows(target.table, target.offers(accepted))
-            if rows is not None:
-                target.table.append(self.journal(target).append(rows, label).drop("fetched_at"), label)
-
-        loading.for_each_target(self.store, insert)
-
-    def report(self) -> None:
-        """Append the reports that have fired and aren't stored yet."""
-        arrived = {name: self.journal(target).read() for name, target in loading.targets(self.store).items()}
-        fired = closed_months(self.baskets, self.opening_dates(), arrived["prices"])
-        due = materialize(fired.join(self.store.month_closings.read(), REPORT_KEY, "left_anti"), "due")
+        arrived = self._load(batch, label)
+        known = self.known_closes.read()
+        self._report(known, arrived["prices"], arrived["dividends"], label)
+        self.known_closes.replace(series.month_end_rows(union_all([known, arrived["prices"]])), label)
+
+    def _load(self, batch: DataFrame, label: str) -> dict[str, DataFrame]:
+        """Insert the batch's new rows. Returns them with their fetch times, by table name."""
+        accepted, months = self.accepted(batch), self.store.prices.months_of(batch)
+
+        def insert(target: loading.Target) -> DataFrame:
+            arrivals = StoredTable(self.folder / f"arrived_{target.table.folder.name}", target.staging.schema)
+            rows = arrivals.replace(missing_rows(target.offers(accepted), target.table.read(months)), label)
+            target.table.append(rows.drop("fetched_at"), label)
+            return rows
+
+        return loading.for_each_target(self.store, insert)
+
+    def _report(self, known: DataFrame, bars: DataFrame, payouts: DataFrame, label: str) -> None:
+        """Append the reports that a batch's new bars fire."""
+        awaited = watermarks.last_dates(known).join(self.awaited.read(), "ticker", "left_semi")
+        due = materialize(watermarks.closed_months(self.baskets, awaited, bars), "due")
         if due.isEmpty():
             return
-        closes = series.counted(union_all([self.opening_closes.read(), arrived["prices"]]), "close")
+        closes = series.counted(union_all([known, bars]), "close")
+        # The new payouts are stored by now, so each meets its own copy here and lends it the fetch time.
         payouts = (
-            series.counted(union_all([self.store.dividends.read(), arrived["dividends"]]), "amount")
+            series.counted(union_all([self.store.dividends.read(), payouts]), "amount")
             .groupBy(DAY_KEY)
             .agg(F.expr("min(amount) AS amount"), F.expr("max(fetched_at) AS fetched_at"))
         )
         entries = returns_as_known(universe(self.baskets).join(due, "basket_id"), closes, payouts, "fired_at")
         rendered = reports.monthly_reports(entries, [*REPORT_KEY, "fired_at"])
-        self.store.month_closings.append(rendered.select(*schemas.MONTH_CLOSINGS.names))
+        self.store.month_closings.append(rendered.select(*schemas.MONTH_CLOSINGS.names), label)

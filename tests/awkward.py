@@ -152,7 +152,8 @@ class AwkwardTables:
         lists += [[self.or_null(self.ticker()) for _ in range(self.random.randint(1, 5))] for _ in range(30)]
         lists += [[f"LINK{link}", f"LINK{link + 1}"] for link in range(12)]
         for basket_id, tickers in zip(self.random.sample(range(-5, 70), len(lists)), lists):
-            mapping = [self.or_null((self.pick(symbols), self.pick(descriptions))) for _ in range(self.pick([0, 5, 20]))]
+            entries = range(self.pick([0, 5, 20]))
+            mapping = [self.or_null((self.pick(symbols), self.pick(descriptions))) for _ in entries]
             yield basket_id, tickers, self.or_null(mapping)
 
     def report_log(self) -> Iterator[tuple]:
@@ -187,7 +188,8 @@ class AwkwardTables:
         yield "history/ALONE.DIV.csv", self.csv(1, 5)
         yield "history/EMPTY.csv", ""
         yield "published/P.DIV.csv", self.csv(1, 5, "%Y-%m")
-        for stray in ("history/old/AA.XQ.csv", "history/AA.XQ.csv.bak", "History/AA.XQ.csv", "AA.XQ.csv", "history/a.gz"):
+        strays = ["history/old/AA.XQ.csv", "history/AA.XQ.csv.bak", "History/AA.XQ.csv", "AA.XQ.csv", "history/a.gz"]
+        for stray in strays:
             yield stray, self.csv(6, 5)
 
     def csv(self, numbers: int, count: int, date_format: str | None = None) -> str:
@@ -196,7 +198,7 @@ class AwkwardTables:
 
         def line() -> str:
             fields = [self.pick(BAD_DATES) if self.chance(0.06) else self.day().strftime(date_format)]
-            fields += [str(self.pick([0, -2, 70] if place == 5 else [0, -2, *PRICE_LEVELS])) for place in range(numbers)]
+            fields += [str(self.pick([0, -2, *([70] if place == 5 else PRICE_LEVELS)])) for place in range(numbers)]
             fields[1:] = [self.pick(BAD_FIELDS) if self.chance(0.05) else field for field in fields[1:]]
             fields = self.pick([fields] * 30 + [fields[:-1], [*fields, ""], [*fields, "1"], [" "], ["#"], []])
             return ",".join(f'"{field}"' if quoted and '"' not in field else field for field in fields)

@@ -35,14 +35,14 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
     found, wanted = _counted(actual), _counted(expected)
     surplus, lacking = (sorted(rest.elements(), key=_sort_key) for rest in (found - wanted, wanted - found))
     differing = [pair for pair in zip(surplus, lacking) if not all(map(_alike, *pair))]
-    assert len(surplus) == len(lacking), f"{len(surplus)} unexpected: {surplus[:3]}; {len(lacking)} missing: {lacking[:3]}"
+    assert len(surplus) == len(lacking), f"{len(surplus)} extra: {surplus[:3]}; {len(lacking)} missing: {lacking[:3]}"
     assert not differing, f"{len(differing)} rows differ, as (found, expected): {differing[:3]}"
 
 
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     """A result has the columns, types and rows of the named SQL statement."""
     actual, expected = result.toArrow(), run_sql(data_dir, sql.statement(name))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 

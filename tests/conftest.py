@@ -16,7 +16,9 @@ from tests.interruptions import Interruptions
 @pytest.fixture(scope="session", autouse=True)
 def spark() -> Iterator[SparkSession]:
     settings = {
-        "spark.master": "local[*]",
+        # A failed task gets a second attempt, as on a cluster.
+        "spark.master": "local[*,2]",
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         # Daylight saving skips midnight here, which shows up any dependence on the session's zone.
         "spark.sql.session.timeZone": "America/Havana",

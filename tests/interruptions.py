@@ -1,10 +1,12 @@
-"""Stopping a job at every point at which it is about to change the store."""
+"""Failures on purpose: jobs that stop whenever they are about to change the store, and tasks that are lost."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
 from pacesetter.storage.table import StoredTable
 
@@ -35,3 +37,14 @@ class Interruptions:
                 except Exception as error:
                     if STOP not in str(error):
                         raise
+
+
+def losing_first_attempts(rows: DataFrame) -> DataFrame:
+    """The same rows, but the first attempt of every task fails after it has passed them on."""
+
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    return rows.mapInArrow(fail_once, rows.schema)

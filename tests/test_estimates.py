@@ -1,5 +1,7 @@
 """Sketches against exact counts, and models against held-out months."""
 
+from itertools import cycle
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -51,7 +53,8 @@ def spread(profiles: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 
 def test_clusters_have_settled_and_are_about_as_tight_as_the_best_of_many_starts(spark, medium_dir):
-    ends = run_sql(medium_dir, sql.statement("month_ends")).to_pandas().pivot(index="ticker", columns="month", values="close")
+    ends = run_sql(medium_dir, sql.statement("month_ends")).to_pandas()
+    ends = ends.pivot(index="ticker", columns="month", values="close")
     changes = np.log(ends.where(ends > 0).iloc[:, -14:-1]).diff(axis=1).iloc[:, 1:].dropna()
     changes = changes[changes.nunique(axis=1) > 1]
     centred = changes.sub(changes.mean(axis=1), axis=0).to_numpy()
@@ -73,8 +76,8 @@ def test_clusters_have_settled_and_are_about_as_tight_as_the_best_of_many_starts
 
 def test_twins_share_a_cluster_and_a_fund_that_never_moves_has_none():
     months = [f"{2023 + month // 12}-{month % 12 + 1:02}-15" for month in range(14)]
-    shapes = {"A": lambda m: 1.0 + m % 2, "TWIN": lambda m: 2.0 + 2 * (m % 2), "B": lambda m: 1.0 + m % 3, "FLAT": lambda m: 1.0}
-    closes = prices(*((ticker, date, shape(m)) for ticker, shape in shapes.items() for m, date in enumerate(months)))
+    shapes = {"A": [1.0, 2.0], "TWIN": [2.0, 4.0], "B": [1.0, 2.0, 3.0], "FLAT": [1.0]}
+    closes = prices(*((ticker, *bar) for ticker, shape in shapes.items() for bar in zip(months, cycle(shape))))
     clusters = dict(rows_of(cluster_funds(closes).select("ticker", "cluster")))
     assert clusters.keys() == {"A", "TWIN", "B"} and clusters["A"] == clusters["TWIN"] != clusters["B"]
 
@@ -100,7 +103,8 @@ def test_a_predicted_figure_depends_neither_on_held_out_figures_nor_on_later_pri
         payouts,
         published.withColumn("published_pct", F.expr(f"IF(month >= '{month}', published_pct + 50, published_pct)")),
     )
-    assert_same_rows(*(rows.where(F.col("month") == month).select("ticker", "predicted_pct") for rows in (honest, altered)))
+    first_month = [rows.where(F.col("month") == month).select("ticker", "predicted_pct") for rows in (honest, altered)]
+    assert_same_rows(*first_month)
 
 
 def test_retention_is_predicted_better_than_by_its_past_rate(spark, large_dir):
@@ -121,7 +125,8 @@ def test_a_chance_of_retention_does_not_depend_on_prices_of_its_own_month(spark,
     tracked, closes, payouts = read_tables(spark, medium_dir, "baskets", "prices", "dividends")
     honest = predict_retention(tracked, closes, payouts)
     month = honest.agg(F.min("report_month")).first()[0]
-    upset = closes.withColumn("close", F.expr(f"IF(snap_date >= '{month}', close * (1 + pmod(hash(ticker), 5)), close)"))
+    factor = F.expr(f"IF(snap_date >= '{month}', 1 + pmod(hash(ticker), 5), 1)")
+    upset = closes.withColumn("close", F.col("close") * factor)
     chances = [
         dict(rows_of(rows.where(F.col("report_month") == month).select("basket_id", "probability")))
         for rows in (honest, predict_retention(tracked, upset, payouts))

@@ -52,7 +52,8 @@ def test_only_a_final_dot_with_letters_is_an_exchange():
         "X.1": ["X.1", ""],
         "A.XQ\n": ["A.XQ\n", ""],
     }
-    assert evaluate(F.array(tickers.symbol_of("x"), tickers.exchange_of("x")), "STRING", list(parts)) == [*parts.values()]
+    both = F.array(tickers.symbol_of("x"), tickers.exchange_of("x"))
+    assert evaluate(both, "STRING", list(parts)) == list(parts.values())
 
 
 def test_a_page_address_leads_back_to_its_ticker():
@@ -85,7 +86,8 @@ def test_pages_are_read_as_a_strict_json_parser_would():
         place = draw.randrange(len(page))
         damaged.append(page[:place] + draw.choice(["", *'{}[]",:\\ \n\t0e-/']) + page[place + draw.randint(0, 1) :])
     texts = whole + damaged
-    assert dict(zip(texts, evaluate(pages.quoted_return("x"), "STRING", texts))) == {html: read_page(html) for html in texts}
+    found = dict(zip(texts, evaluate(pages.quoted_return("x"), "STRING", texts)))
+    assert found == {html: read_page(html) for html in texts}
 
 
 def test_dates_must_be_real_and_in_a_known_format():

@@ -6,15 +6,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from pacesetter import schemas
-from pacesetter.plans import daily_refresh, loading, quoted_returns, repairs, reporting, seeding, setup
+from pacesetter.plans import daily_refresh, loading, quoted_returns, repairs, reporting, seeding, setup, summaries
 from pacesetter.plans.notices import read_notices
 from pacesetter.storage.folder import Folder
-from pacesetter.storage.table import SchemaMismatch
+from pacesetter.storage.table import SchemaMismatch, StoredTable
 from tests.comparing import assert_same_rows, rows_of
 from tests.interruptions import STOP
 from tests.samples import NAN, baskets, day, dividends, feed, frame, pages, prices, snapshots, time
 
-STORED = [("A.XQ", "2023-01-31", 10.0), ("A.XQ", "2024-04-26", 11.0), ("B.XQ", "2023-01-31", 10.0), ("B.XQ", "2024-04-26", 12.0)]
+STORED = [
+    ("A.XQ", "2023-01-31", 10.0),
+    ("A.XQ", "2024-04-26", 11.0),
+    ("B.XQ", "2023-01-31", 10.0),
+    ("B.XQ", "2024-04-26", 12.0),
+]
 
 
 def closes(table) -> list[tuple]:
@@ -52,7 +57,8 @@ def test_no_batch_is_appended_if_one_does_not_fit(store):
 
 
 def test_a_merge_inserts_the_lowest_offer_once_and_never_updates(stocked):
-    offers = [("A.XQ", "2024-04-26", 1.0), ("A.XQ", None, 2.0), *(("A.XQ", "2024-04-29", x) for x in (None, NAN, 13.0, 12.0))]
+    offers = [("A.XQ", "2024-04-26", 1.0), ("A.XQ", None, 2.0)]
+    offers += [("A.XQ", "2024-04-29", close) for close in (None, NAN, 13.0, 12.0)]
     stocked.load_prices.append(staged(*offers))
     target = loading.targets(stocked)["prices"]
     assert [loading.merge_staged(target).count() for _ in range(2)] == [1, 0]
@@ -90,6 +96,21 @@ def test_the_daily_refresh_survives_a_stop_anywhere(stocked, interruptions, retr
     assert set(rows_of(read_notices(stocked).select("job", "cause"))) == {("daily refresh", f"RuntimeError: {STOP}")}
 
 
+def test_the_month_ends_follow_appends_without_reading_the_history_and_start_over_after_a_rewrite(stocked, monkeypatch):
+    assert_same_rows(summaries.month_ends(stocked), prices(*STORED).select("ticker", "snap_date", "close"))
+    added = [("A.XQ", "2024-04-29", 13.0), ("A.XQ", "2024-04-30", None), ("B.XQ", "2024-04-25", 1.0)]
+    stocked.prices.append(prices(*added))
+    with monkeypatch.context() as patch:
+        read = StoredTable.read
+        patch.setattr(StoredTable, "read", lambda table: pytest.fail() if table.dated_by else read(table))
+        summaries.month_ends(stocked)
+    assert_same_rows(closes(stocked.month_ends), [STORED[0], *STORED[2:], *added[:2]])
+
+    stocked.prices.replace_months(prices(added[2]))
+    summaries.month_ends(stocked)
+    assert_same_rows(closes(stocked.month_ends), [STORED[0], STORED[2], added[2]])
+
+
 def test_a_refresh_from_an_empty_feed_changes_nothing(stocked):
     outcome = daily_refresh.refresh(stocked, baskets(["A.XQ"]), feed(), "run")
     assert rows_of(outcome) == [(1, day("2024-04-26"), day("2024-04-26"), None, None, None, None)]
@@ -103,7 +124,7 @@ def test_catching_up_writes_and_logs_each_missed_month_once(stocked, interruptio
     interruptions.restart_until_done(lambda: reporting.catch_up_reports(stocked, tracked))
 
     missed = [(1, day("2024-02-01")), (1, day("2024-03-01")), (1, day("2024-04-01")), (2, day("2024-04-01"))]
-    assert interruptions.stopped_before == ["monthly_reports", "report_log"]
+    assert interruptions.stopped_before == ["month_ends", "monthly_reports", "report_log"]
     assert_same_rows(stocked.monthly_reports.read().select(schemas.REPORT_KEY), missed)
     assert_same_rows(stocked.report_log.read().select(schemas.REPORT_KEY), logged + missed)
     reporting.catch_up_reports(stocked, tracked)

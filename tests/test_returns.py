@@ -125,7 +125,8 @@ def test_the_money_weighted_rate_discounts_all_payments_to_the_purchase_price(sp
 
     closes, payouts = positive("prices", "close"), positive("dividends", "amount")
     found = rows_of(money_weighted_return(spark, data_dir))
-    assert sorted(row[0] for row in found) == sorted(t for t, days in closes.items() if (days[-1][0] - days[0][0]).days >= 365)
+    long_enough = [ticker for ticker, days in closes.items() if (days[-1][0] - days[0][0]).days >= 365]
+    assert sorted(row[0] for row in found) == sorted(long_enough)
     for ticker, first, last, payments, growth in found:
         paid = [(date, amount) for date, amount in payouts.get(ticker, []) if first < date <= last]
         value = sum(amount / growth ** ((date - first).days / 365) for date, amount in [*paid, closes[ticker][-1]])

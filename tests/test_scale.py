@@ -96,7 +96,8 @@ def test_rank_correlation_is_exact_when_a_third_of_the_funds_tie():
     future = np.where(draw.random(900) < 1 / 3, 0.0, past + draw.normal(size=900))
     rows = [(str(fund), "2024-01-01", *pair) for fund, pair in enumerate(zip(past + 0.0, future))]
     rows += [(str(fund), "2024-02-01", 1.0, float(fund)) for fund in range(3)]
-    found = market.momentum_correlations(frame("ticker STRING, report_month DATE, return_pct DOUBLE, forward_change DOUBLE", rows))
+    columns = "ticker STRING, report_month DATE, return_pct DOUBLE, forward_change DOUBLE"
+    found = market.momentum_correlations(frame(columns, rows))
     exact = pd.Series(past).rank().corr(pd.Series(future).rank())
     assert_same_rows(found, [(day("2024-01-01"), 900, exact), (day("2024-02-01"), 3, None)])
 

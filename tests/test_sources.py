@@ -8,6 +8,7 @@ from pacesetter.sources import archive, downloads
 from pacesetter.sources.baskets import read_baskets
 from pacesetter.storage.folder import Folder
 from tests.comparing import assert_same_rows, rows_of
+from tests.interruptions import losing_first_attempts
 from tests.samples import day, frame
 
 
@@ -24,7 +25,9 @@ def test_lines_are_rejected_with_their_place_and_first_fault(folder):
     lines = ["2024-01-01,9", "", '"1/2/2024","0.5"', "2024-02-30,x", '2024-01-03,"1,5"', "x", "2024/01/04,null"]
     unpack(folder, {"history/^A+.XQ.div.CSV": "\r\n".join(lines), "history/B.csv": "Date\n2024-01-01,1"})
     parsed = downloads.parse_lines(downloads.read_lines(folder, downloads.DIVIDEND_FILES), downloads.DIVIDEND_FILES)
-    assert_same_rows(downloads.good_rows(parsed), [("^A+.XQ", day("2024-01-02"), 0.5), ("^A+.XQ", day("2024-01-04"), None)])
+    assert_same_rows(
+        downloads.good_rows(parsed), [("^A+.XQ", day("2024-01-02"), 0.5), ("^A+.XQ", day("2024-01-04"), None)]
+    )
     assert_same_rows(
         downloads.rejected_lines(parsed).drop("path"),
         [(4, "date", lines[3]), (5, "number", lines[4]), (6, "field_count", lines[5])],
@@ -47,6 +50,12 @@ def test_unpacking_keeps_every_byte_and_stays_inside_its_folder(folder, tmp_path
     assert (file.name, file.read_bytes()) == ("A.csv.gz", content.encode())
 
 
+def test_unpacking_survives_a_lost_task(folder):
+    files = frame(schemas.CSV_FILES, [("history/A.csv", "Date\nx")]).coalesce(1)
+    archive.unpack_files(losing_first_attempts(files), folder)
+    assert rows_of(downloads.read_lines(folder, downloads.PRICE_FILES)) == [("history/A.csv", "A", 2, "x")]
+
+
 def test_files_are_paired_by_their_exact_ticker_even_if_empty(folder):
     names = ["AA.XQ.csv", "AAA.XQ.csv", "AAA.XQ.DIV.csv", ".HID.csv", "notes.txt", "old/AA.XQ.DIV.csv"]
     unpack(folder, {f"history/{name}": "" for name in names})

@@ -9,7 +9,8 @@ from pacesetter.storage.folder import Folder
 from pacesetter.storage.scratch import materialize
 from pacesetter.storage.table import SchemaMismatch, StoredTable
 from tests.comparing import assert_same_rows, rows_of
-from tests.samples import day, dividends
+from tests.interruptions import losing_first_attempts
+from tests.samples import day, dividends, snapshots
 
 JANUARY, FEBRUARY, UNDATED = ("A", day("2024-01-15"), 1.0), ("A", day("2024-02-15"), 2.0), ("A", None, 3.0)
 CORRECTED = ("A", day("2024-02-20"), 9.0)
@@ -56,6 +57,11 @@ def test_a_write_that_fails_midway_leaves_no_trace(table):
     assert_same_rows(table.read(), [JANUARY, FEBRUARY, UNDATED])
 
 
+def test_a_task_that_is_lost_and_retried_writes_its_rows_once(store):
+    rows = snapshots(("A", "2024-01-01", 0.1), ("B", "2024-01-01", 0.2)).coalesce(2)
+    assert_same_rows(store.return_snapshots.append(losing_first_attempts(rows)), rows)
+
+
 def test_files_without_a_success_marker_are_not_read(store):
     store.dividends.append(dividends(JANUARY), "run-1")
     (marker,) = Path(store.dividends.folder.path.removeprefix("file:")).glob("*/_SUCCESS")
@@ -65,6 +71,17 @@ def test_files_without_a_success_marker_are_not_read(store):
     assert rows_of(store.dividends.read()) == [FEBRUARY]
 
 
+def test_only_folders_without_current_rows_are_superseded(store):
+    table = store.dividends
+    table.append(dividends(UNDATED))
+    table.replace(dividends(JANUARY, FEBRUARY))
+    table.replace_months(dividends(CORRECTED))
+    assert [path.removeprefix(f"{table.folder.path}/") for path in table.superseded()] == [
+        "000001.append",
+        "000002.replace/stored_month=2024-02-01",
+    ]
+
+
 def test_reading_a_month_opens_only_its_files(store):
     store.dividends.append(dividends(JANUARY, FEBRUARY, UNDATED))
     (file,) = store.dividends.read([day("2024-02-01")]).inputFiles()

@@ -81,7 +81,8 @@ def test_monthly_bars_follow_the_latest_fetch_whenever_it_arrives(store, deliver
     stream = MonthlyBars(store)
     deliver(stream, feed(("A", "2024-03-28", 9.0, 0.0, "2024-04-02"), ("A", "2024-04-01", 10.0, 0.5, "2024-04-02")))
     older, newer, unusable = (10.5, 0.7, "2024-04-01"), (8.0, 0.1, "2024-04-03"), (NAN, 0.0, "2024-04-04")
-    deliver(stream, feed(("A", "2024-04-01", *older), ("A", "2024-03-28", *newer), ("A", "2024-04-01", *unusable)), True)
+    mixed = feed(("A", "2024-04-01", *older), ("A", "2024-03-28", *newer), ("A", "2024-04-01", *unusable))
+    deliver(stream, mixed, rough=True)
     assert_same_rows(
         store.monthly_bars.read().select("month", "trading_days", "last_close", "dividends"),
         [(day("2024-03-01"), 1, 8.0, 0.1), (day("2024-04-01"), 1, 10.0, 0.5)],
