@@ -17,7 +17,7 @@ from pacesetter.operators.skew import salted_join
 from pacesetter.session import concurrently
 from pacesetter.storage.scratch import materialize
 from pacesetter.storage.store import Store
-from pacesetter.storage.table import StoredTable, no_rows
+from pacesetter.storage.table import Months, StoredTable, no_rows
 
 Result = TypeVar("Result")
 
@@ -64,7 +64,7 @@ def recent_feed(feed: DataFrame, baskets: DataFrame, last_dates: DataFrame) -> D
     return watermarks.feed_since(feed.where(F.col("snap_date") >= F.date_from_unix_date(F.lit(earliest))), starts)
 
 
-def insert_missing(table: StoredTable, batch: DataFrame, months: Sequence[dt.date] | None = None) -> DataFrame:
+def insert_missing(table: StoredTable, batch: DataFrame, months: Months = None) -> DataFrame:
     """Insert the batch's first offer for each key that the table lacks, and return those rows as stored.
 
     Stored rows never change, so the first write wins and doing this twice is harmless. Only the months that the batch
@@ -76,7 +76,7 @@ def insert_missing(table: StoredTable, batch: DataFrame, months: Sequence[dt.dat
     months = table.months_of(batch) if months is None else months
     if not months:
         return no_rows(table.spark, table.schema)
-    return table.append(missing_rows(batch, table.read(months)).drop("fetched_at"))
+    return table.append(missing_rows(batch, table.read(months)).drop("fetched_at"), months=months)
 
 
 def load_feed(store: Store, feed: DataFrame) -> dict[str, DataFrame]:
@@ -90,7 +90,7 @@ def upsert(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> None:
     months = table.months_of(rows)
     if months:
         kept = salted_join(table.read(months), rows.select(*key), key, "left_anti")
-        table.replace_months(kept.unionByName(rows.select(*table.schema.names)))
+        table.replace_months(kept.unionByName(rows.select(*table.schema.names)), months=months)
 
 
 def after_clearing(staged: DataFrame) -> DataFrame:

@@ -26,7 +26,10 @@ from pacesetter.storage.folder import Folder
 
 APPEND, REPLACE, REPLACE_MONTHS = "append", "replace", "replace-months"
 
+Months = Collection[dt.date] | None
+
 _PARTITION = "stored_month"
+_FEW_MONTHS = 6
 _SCHEMA_FILE = "_schema.txt"
 _LABEL = re.compile(r"[A-Za-z0-9_-]*")
 
@@ -116,7 +119,7 @@ class StoredTable:
         """The partitions of this table that rows belong to. The calendar bounds their number."""
         return sorted(row[0] for row in rows.select(month_of(self.dated_by)).dropna().distinct().collect())
 
-    def read(self, months: Collection[dt.date] | None = None) -> DataFrame:
+    def read(self, months: Months = None) -> DataFrame:
         """The table's current rows. With `months`, only the files of those months are opened."""
         live = _since_last_replace(self.batches())
         folders, rewritten = self._live_folders(live, months)
@@ -146,21 +149,21 @@ class StoredTable:
                 raise SchemaMismatch(f"{self.folder.path} needs {name} as {kind}, not as {given[name]}")
         return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in declared.items()))
 
-    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Add rows. Returns them as stored."""
-        return self._write(rows, APPEND, label)
+    def append(self, rows: DataFrame, label: str = "", months: Months = None) -> DataFrame:
+        """Add rows. Returns them as stored. Naming the `months` in which they lie can spare a shuffle."""
+        return self._write(rows, APPEND, label, months)
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make rows the table's whole content. They may derive from the table itself. Returns them as stored."""
-        return self._write(rows, REPLACE, label)
+        return self._write(rows, REPLACE, label, None)
 
-    def replace_months(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Make rows the whole content of the months in which they lie, and leave other months alone."""
+    def replace_months(self, rows: DataFrame, label: str = "", months: Months = None) -> DataFrame:
+        """Like `append`, but the rows become the whole content of each month that has any of them."""
         if self.dated_by is None:
             raise ValueError(f"{self.folder.path} is not partitioned by month")
-        return self._write(rows, REPLACE_MONTHS, label)
+        return self._write(rows, REPLACE_MONTHS, label, months)
 
-    def _write(self, rows: DataFrame, mode: str, label: str) -> DataFrame:
+    def _write(self, rows: DataFrame, mode: str, label: str, months: Months) -> DataFrame:
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label may hold only letters, digits, '-' and '_': {label!r}")
         if label and (earlier := self.written(label)) is not None:
@@ -169,18 +172,22 @@ class StoredTable:
         self.create()
         attempts = [Batch.parse(name).number for name in self.folder.glob("[0-9]*")]
         batch = Batch(max(attempts, default=0) + 1, mode, label)
-        writer = rows.write
-        if self.dated_by:
-            # Rebalancing splits a large month over many tasks and packs small ones together.
-            by_month = rows.withColumn(_PARTITION, month_of(self.dated_by)).hint("rebalance", _PARTITION)
-            writer = by_month.write.partitionBy(_PARTITION)
+        writer = self._by_month(rows, months).write.partitionBy(_PARTITION) if self.dated_by else rows.write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet((self.folder / batch.name).path)
         return self._scan([batch.name])
 
+    def _by_month(self, rows: DataFrame, months: Months) -> DataFrame:
+        """Every task writes a file for each month that it sees, so rows of many months are first brought together.
+
+        Rebalancing does that while splitting a large month over many tasks.
+        """
+        rows = rows.withColumn(_PARTITION, month_of(self.dated_by))
+        return rows if months is not None and len(months) <= _FEW_MONTHS else rows.hint("rebalance", _PARTITION)
+
     def _partitions(self, batch: Batch) -> list[str]:
         return self.folder.glob(f"{batch.name}/{_PARTITION}=*")
 
-    def _live_folders(self, live: Sequence[Batch], months: Collection[dt.date] | None) -> tuple[list[str], set[str]]:
+    def _live_folders(self, live: Sequence[Batch], months: Months) -> tuple[list[str], set[str]]:
         """The folders that hold current rows, and the months that a write has replaced."""
         if self.dated_by is None:
             return [batch.name for batch in live], set()
@@ -196,7 +203,7 @@ class StoredTable:
         wanted = folders if months is None else map(str, months)
         return [folder for month in wanted for folder in folders.get(month, [])], rewritten
 
-    def _read_origin(self, months: Collection[dt.date] | None, rewritten: Collection[str]) -> DataFrame:
+    def _read_origin(self, months: Months, rewritten: Collection[str]) -> DataFrame:
         rows = self.spark.read.schema(self.schema).parquet(self.origin)
         if months is not None:
             earliest = min(months, default=dt.date.max)

@@ -52,7 +52,7 @@ class MonthClose(FeedIngest):
         def insert(target: loading.Target) -> DataFrame:
             arrivals = StoredTable(self.folder / f"arrived_{target.table.folder.name}", target.staging.schema)
             rows = arrivals.replace(missing_rows(target.offers(accepted), target.table.read(months)), label)
-            target.table.append(rows.drop("fetched_at"), label)
+            target.table.append(rows.drop("fetched_at"), label, months)
             return rows
 
         return loading.for_each_target(self.store, insert)

@@ -6,11 +6,11 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from pacesetter.operators import skew
-from pacesetter.session import build_session, session_settings
+from pacesetter.session import build_session
 from pacesetter.storage.store import Store
 from tests.awkward import AwkwardTables, write_tables
 from tests.interruptions import Interruptions
+from tests.samples import treated_as_large
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -60,10 +60,8 @@ def store(spark: SparkSession) -> Store:
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Take the paths that large inputs take: no table is broadcast, and a handful of rows makes a key hot."""
-    monkeypatch.setattr(skew, "ROWS_PER_SALT", 3)
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with treated_as_large(spark):
         yield
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from unittest.mock import patch
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +13,24 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pacesetter import schemas
+from pacesetter.operators import skew
+from pacesetter.session import session_settings
 
 NAN, INF = float("nan"), float("inf")
 
+_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+
 day = dt.date.fromisoformat
 time = dt.datetime.fromisoformat
 
 
+@contextmanager
+def treated_as_large(spark: SparkSession) -> Iterator[None]:
+    """Take the paths that large inputs take: no table is broadcast, and a handful of rows makes a key hot."""
+    with patch.object(skew, "ROWS_PER_SALT", 3), session_settings(spark, {_BROADCAST_LIMIT: "-1"}):
+        yield
+
+
 def frame(schema: StructType | str, rows: Sequence[Sequence]) -> DataFrame:
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     parsers = [{schemas.DATE: day, schemas.TIME: time}.get(field.dataType) for field in schema]

@@ -1,11 +1,15 @@
 """Every query whose result plain SQL can state, against that SQL."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from pacesetter.queries import sql
 from pacesetter.queries.catalog import all_queries
 from pacesetter.queries.quotes import page_leader_job
 from tests.comparing import assert_matches_sql, rows_of
+from tests.samples import treated_as_large
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if name in sql.names()]
@@ -28,15 +32,24 @@ EAGER = [
 ]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), name, small_dir)
+@pytest.fixture(scope="class", params=["sample tables", "awkward tables, as if large"])
+def comparisons(request, spark, small_dir, awkward_dir) -> dict[str, Future]:
+    """The outcome of each selected comparison. On so few rows Spark mostly waits, so several run at a time."""
+    selected = {item.callspec.params["name"] for item in request.session.items if item.cls is request.cls}
+    is_sample = request.param == "sample tables"
+    data_dir = small_dir if is_sample else awkward_dir
+
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+
+    with nullcontext() if is_sample else treated_as_large(spark), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in reversed(STATED) if name in selected}
 
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_with_the_plans_for_large_inputs(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+class TestAgainstSql:
+    @pytest.mark.parametrize("name", STATED)
+    def test_query(self, comparisons, name):
+        comparisons[name].result()
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
