@@ -39,5 +39,10 @@ def quoted_return(html: Column | str) -> Column:
         "returns ARRAY<STRUCT<oneYear: STRUCT<raw: DOUBLE>>>, complete BOOLEAN",
         _STRICT_JSON,
     )
+    # Handing the envelope to a lambda parses it once, also where a filter inlines this expression.
+    return F.transform(F.array(envelope), _one_year_return)[0]
+
+
+def _one_year_return(envelope: Column) -> Column:
     returns = envelope["returns"]
     return F.when(envelope["complete"] & (F.size(returns) == 1), returns[0]["oneYear"]["raw"])

@@ -1,4 +1,4 @@
-"""Numbers and tables as they appear in reports."""
+"""Numbers, findings and tables as they appear in reports."""
 
 from __future__ import annotations
 
@@ -29,6 +29,11 @@ def text_or_empty(text: Column) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def names_that_hold(conditions: Mapping[str, str]) -> Column:
+    """An array of the names of those SQL conditions that are true."""
+    return F.array_compact(F.array(*(F.when(F.expr(condition), name) for name, condition in conditions.items())))
+
+
 def escape_html(text: Column) -> Column:
     """Text that is safe inside an HTML element."""
     for character, entity in _HTML_ENTITIES.items():

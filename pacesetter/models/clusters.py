@@ -27,9 +27,10 @@ def movement_profiles(prices: DataFrame) -> DataFrame:
 
     The distance between two profiles depends only on their correlation. Funds with a hole or no movement have none.
     """
-    current_month = series.counted(prices, "close").agg(month_number(F.max("snap_date"))).scalar()
+    ends = series.month_end_closes(prices)
+    current_month = ends.agg(month_number(F.max("snap_date"))).scalar()
     return (
-        monthly_changes(prices)
+        monthly_changes(ends)
         .where((current_month - F.col("month_number")).between(1, YEAR_MONTHS))
         .groupBy("ticker")
         .agg(F.expr("sort_array(collect_list(struct(month_number, ln(growth) AS change))).change AS changes"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pacesetter.functions.text import names_that_hold
 from pacesetter.functions.tickers import symbol_of
 from pacesetter.operators import series
 from pacesetter.operators.skew import salted_join
@@ -65,12 +66,13 @@ def readiness_problems(baskets: DataFrame, prices: DataFrame) -> DataFrame:
         "shared_symbol": "symbol_users > 1",
         "repeated": "listings > 1",
     }
-    found = F.array_compact(F.array(*(F.when(F.expr(test), problem) for problem, test in problems.items())))
+    # Using both dates keeps this the same aggregate as the one that is joined, so the prices are read once.
+    newest_date = coverage.agg(F.max(F.greatest("first_date", "last_date"))).scalar()
     of_tickers = (
         salted_join(universe(baskets), coverage, ["ticker"], "left")
         .withColumn("symbol_users", F.count("*").over(Window.partitionBy("basket_id", "symbol")))
-        .withColumn("newest_date", coverage.agg(F.max("last_date")).scalar())
-        .select("basket_id", "ticker", F.explode(found).alias("problem"))
+        .withColumn("newest_date", newest_date)
+        .select("basket_id", "ticker", F.explode(names_that_hold(problems)).alias("problem"))
     )
     empty = baskets.where("tickers IS NULL OR forall(tickers, ticker -> ticker IS NULL)")
     return of_tickers.unionByName(empty.selectExpr("basket_id", "'' AS ticker", "'empty_basket' AS problem"))

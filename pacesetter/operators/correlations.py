@@ -18,12 +18,11 @@ MIN_COMMON_MONTHS = 12
 BLOCK_TICKERS = 32
 
 
-def monthly_changes(prices: DataFrame) -> DataFrame:
+def monthly_changes(month_end_closes: DataFrame) -> DataFrame:
     """Each ticker's `growth` factor from one month's positive last close to the next's, by `month_number`."""
     before = F.lag(F.struct("month_number", "close")).over(Window.partitionBy("ticker").orderBy("month_number"))
     return (
-        series.month_end_closes(prices)
-        .where("close > 0")
+        month_end_closes.where("close > 0")
         .withColumn("month_number", month_number("month"))
         .withColumn("before", before)
         .where("before.month_number = month_number - 1")
@@ -38,7 +37,7 @@ def basket_correlations(baskets: DataFrame, prices: DataFrame) -> DataFrame:
     blocks. A fund's changes travel as one array, and pairs are formed and reduced without being shuffled.
     """
     histories = (
-        monthly_changes(prices)
+        monthly_changes(series.month_end_closes(prices))
         .groupBy("ticker")
         .agg(
             F.expr("min(month_number) AS first_month"),

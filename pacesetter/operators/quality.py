@@ -1,4 +1,4 @@
-"""Checks on the stored price table: bad rows, holes and jumps."""
+"""Checks on the stored history: bad rows, doubtful dividends, holes and jumps."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pacesetter.functions.dates import month_number
 from pacesetter.functions.numbers import finite_or_null
+from pacesetter.functions.text import names_that_hold
 from pacesetter.functions.tickers import exchange_of
 from pacesetter.operators import series
 from pacesetter.operators.skew import salted_join
@@ -24,6 +25,13 @@ _ROW_FAULTS = {
     "negative_volume": "volume < 0",
 }
 
+_DIVIDEND_FAULTS = {
+    "conflicting": "amount < highest",
+    "nonpositive": "amount <= 0",
+    "outsized": "previous_close > 0 AND amount * 4 >= previous_close",
+    "no_close_that_day": "NOT next_date <=> snap_date",
+}
+
 
 def audit_prices(prices: DataFrame) -> DataFrame:
     """For each ticker, how many of its rows are undated, surplus or faulty, and how many of its days conflict."""
@@ -45,6 +53,27 @@ def audit_prices(prices: DataFrame) -> DataFrame:
     )
 
 
+def suspect_dividends(prices: DataFrame, dividends: DataFrame) -> DataFrame:
+    """One row for each `problem` of a counted dividend, with its `amount` and the last close before it."""
+    payouts = (
+        series.counted(dividends, "amount")
+        .groupBy(DAY_KEY)
+        .agg(F.expr("min(amount) AS amount"), F.expr("max(amount) AS highest"))
+    )
+    dividend_first = Window.partitionBy("ticker").orderBy("snap_date", F.asc_nulls_first("close"))
+    neighbours = {
+        "previous_close": F.last("close", ignorenulls=True).over(dividend_first),
+        "next_date": F.lead("snap_date").over(dividend_first),
+    }
+    return (
+        series.daily_closes(prices)
+        .unionByName(payouts, allowMissingColumns=True)
+        .withColumns(neighbours)
+        .where("amount IS NOT NULL")
+        .select(*DAY_KEY, F.explode(names_that_hold(_DIVIDEND_FAULTS)).alias("problem"), "amount", "previous_close")
+    )
+
+
 def exchange_calendars(prices: DataFrame) -> DataFrame:
     """Each `exchange` with the days on which any of its tickers traded, numbered in order as `open_day`."""
     days = series.counted(prices, "close").select(exchange_of("ticker").alias("exchange"), "snap_date").distinct()

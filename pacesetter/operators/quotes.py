@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pacesetter import schemas
 from pacesetter.functions.dates import date_of, month_of, time_literal
 from pacesetter.functions.numbers import finite_or_null, is_finite
-from pacesetter.functions.pages import page_ticker, quoted_return
+from pacesetter.functions.pages import RETURNS_MARKER, page_ticker, quoted_return
 from pacesetter.operators.skew import salted_join, with_previous
 from pacesetter.operators.study import published_figures
 from pacesetter.storage.scratch import materialize
@@ -23,6 +23,23 @@ def page_returns(pages: DataFrame) -> DataFrame:
     )
 
 
+def page_health(pages: DataFrame) -> DataFrame:
+    """For each day, how many fetched pages had each `outcome`, and their `share` of the day's pages."""
+    outcome = (
+        F.when(page_ticker("url").isNull(), "other_address")
+        .when(F.expr("coalesce(html, '') = ''"), "empty")
+        .when(~F.col("html").contains(RETURNS_MARKER), "no_marker")
+        .when(quoted_return("html").isNull(), "no_figure")
+        .otherwise("readable")
+    )
+    return (
+        pages.select(date_of("fetched_at").alias("fetch_date"), outcome.alias("outcome"))
+        .groupBy("fetch_date", "outcome")
+        .agg(F.expr("count(*) AS pages"))
+        .withColumn("share", F.col("pages") / F.sum("pages").over(Window.partitionBy("fetch_date")))
+    )
+
+
 def newest_pages(page_returns: DataFrame) -> DataFrame:
     """Each ticker's page with the latest fetch time, then the highest fetch id. Works on a stream as well."""
     return (

@@ -101,6 +101,29 @@ def leader_outcomes(listed: DataFrame, returns_with_outcome: DataFrame) -> DataF
     )
 
 
+def leader_agreement(entries: DataFrame) -> DataFrame:
+    """The leader by computed `return_pct` beside the leader by `quoted_pct`, among entries that have both.
+
+    `shortfall_pct` is how far the first trails the second by the quoted figures.
+    """
+    return (
+        entries.groupBy(REPORT_KEY)
+        .agg(
+            leading("return_pct", "quoted_pct").alias("computed"),
+            leading("quoted_pct").alias("quoted"),
+            F.expr("count(*) AS contenders"),
+        )
+        .selectExpr(
+            *REPORT_KEY,
+            "contenders",
+            "computed.leader AS computed_leader",
+            "quoted.leader AS quoted_leader",
+            "computed.leader = quoted.leader AS agree",
+            "quoted.quoted_pct - computed.quoted_pct AS shortfall_pct",
+        )
+    )
+
+
 def _ranks(score: str) -> str:
     """Spark sorts NaN above every number, so it has to be kept out like null."""
     return f"{score} <= double('inf')"

@@ -1,13 +1,13 @@
 """The subject and HTML body of leader reports, one row per basket and occasion.
 
-The functions take entries (see `ranking`) that were made from `universe`, so that they carry descriptions.
+The functions that render take entries (see `ranking`) that were made from `universe`, so that they carry descriptions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacesetter import schemas
@@ -59,6 +59,24 @@ def summary_rows(leaderboard: DataFrame) -> DataFrame:
     )
 
 
+def log_faults(report_log: DataFrame) -> DataFrame:
+    """The months within a basket's logged span whose report was `lost` or `repeated`, with its number of `sendings`.
+
+    Log rows with the same time are copies of one sending.
+    """
+    following = F.lead("report_month").over(Window.partitionBy("basket_id").orderBy("report_month"))
+    up_to_following = "sequence(report_month, greatest(report_month, following - 1), INTERVAL 1 MONTH)"
+    return (
+        report_log.groupBy(REPORT_KEY)
+        .agg(F.expr("count(DISTINCT sent_at) AS sendings"))
+        .withColumn("following", following)
+        .selectExpr("basket_id", "sendings", f"posexplode({up_to_following}) AS (months_on, report_month)")
+        .selectExpr(*REPORT_KEY, "IF(months_on = 0, sendings, 0) AS sendings")
+        .where("sendings <> 1")
+        .withColumn("problem", F.expr("IF(sendings = 0, 'lost', 'repeated')"))
+    )
+
+
 def _reports(entries: DataFrame, key: Sequence[str], score: str, shown: Callable[[Column], Column]) -> DataFrame:
     """Pick the leader and gather the table in one aggregate. The texts are null where no entry has a score."""
     standing = "struct(-shown AS descending, ordinal, ticker, symbol, shown, description)"

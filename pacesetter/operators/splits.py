@@ -15,6 +15,7 @@ from pacesetter.functions.returns import paid_between
 from pacesetter.operators import series
 from pacesetter.operators.skew import salted_join
 from pacesetter.operators.study import MONTH_KEY, published_years
+from pacesetter.storage.scratch import materialize
 
 # The ratios in which funds split or merge their units.
 SPLIT_RATIOS = (1.5, 2, 2.5, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 25, 30, 40, 50)
@@ -37,7 +38,7 @@ def find_splits(prices: DataFrame, dividends: DataFrame, published: DataFrame) -
     published returns include a crash and not a split. Where published years span a step they decide, by majority
     (`published`). Otherwise only a large overnight step is taken for a split (`ratio`).
     """
-    steps = _split_like_steps(prices, dividends)
+    steps = materialize(_split_like_steps(prices, dividends), "steps")
     unaided = f"greatest(factor, 1 / factor) >= {UNAIDED_MIN_RATIO} AND gap_days <= {UNAIDED_MAX_GAP_DAYS}"
     return (
         steps.join(_issuer_votes(steps, published_years(prices, published)), ["ticker", "split_date"], "left")

@@ -48,11 +48,6 @@ def for_each_target(store: Store, step: Callable[[Target], Result]) -> dict[str,
     return dict(zip(named, concurrently(store.spark, *(partial(step, target) for target in named.values()))))
 
 
-def added_history(store: Store) -> dict[str, DataFrame]:
-    """All prices and dividends that loads have inserted, by table name."""
-    return {name: target.table.appended() for name, target in targets(store).items()}
-
-
 def recent_feed(feed: DataFrame, baskets: DataFrame, last_dates: DataFrame) -> DataFrame:
     """The part of the landed feed that the baskets need, given how far each ticker reaches.
 

@@ -8,7 +8,7 @@ from pacesetter.models.retention import predict_retention
 from pacesetter.operators import ranking, reports, returns
 from pacesetter.operators.baskets import members, universe
 from pacesetter.schemas import REPORT_KEY
-from pacesetter.sources.tables import read_tables
+from pacesetter.sources.tables import read_table, read_tables
 from pacesetter.storage.store import Store
 
 LOOKBACKS = (1, 3, 6, 12)
@@ -43,6 +43,11 @@ def leader_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.drop("leader", "return_pct")
 
 
+def report_log_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past reports that never went out or went out twice. Catching up looks only beyond the last logged one."""
+    return reports.log_faults(read_table(spark, data_dir, "report_log"))
+
+
 def leader_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each basket's lead changed hands, and for how many months each leader kept it."""
     return ranking.leader_spells(basket_leader(spark, data_dir))

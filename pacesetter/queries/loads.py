@@ -12,7 +12,7 @@ from pacesetter.operators.returns import trailing_returns
 from pacesetter.operators.study import published_figures
 from pacesetter.operators.unions import labelled_union
 from pacesetter.plans import daily_refresh, loading, repairs, reporting, setup, summaries
-from pacesetter.queries.trials import trial_store
+from pacesetter.queries.trials import added_history, trial_store
 from pacesetter.schemas import DAY_KEY, REPORT_KEY
 from pacesetter.sources.tables import read_table, read_tables
 from pacesetter.storage.store import Store
@@ -70,7 +70,7 @@ def daily_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     restarted = Store(spark, store.folder.path, store.origins)
     daily_refresh.load(restarted, baskets, feed, _RUN_ID)
-    return _main_values("target", loading.added_history(restarted))
+    return _main_values("target", added_history(restarted))
 
 
 def report_catch_up_job(spark: SparkSession, data_dir: str) -> DataFrame:

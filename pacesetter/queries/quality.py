@@ -1,4 +1,4 @@
-"""What is wrong with the stored prices."""
+"""What is wrong with the stored history."""
 
 from __future__ import annotations
 
@@ -13,6 +13,11 @@ def price_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.audit_prices(read_table(spark, data_dir, "prices"))
 
 
+def suspect_dividends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dividends to check by hand: in conflict, not positive, a quarter of the price or more, or on no trading day."""
+    return quality.suspect_dividends(*read_tables(spark, data_dir, "prices", "dividends"))
+
+
 def trading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes to backfill: days on which a fund has no price although others on its exchange do."""
     return quality.trading_gaps(read_table(spark, data_dir, "prices"))

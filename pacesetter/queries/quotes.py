@@ -6,7 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pacesetter.operators import quotes
+from pacesetter.operators import quotes, ranking
+from pacesetter.operators.baskets import members
 from pacesetter.plans import quoted_returns
 from pacesetter.plans.notices import utc_now
 from pacesetter.queries.returns import trailing_total_return
@@ -20,6 +21,11 @@ def extract_page_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.page_returns(read_table(spark, data_dir, "quote_pages"))
 
 
+def page_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's pages by whether they can be read and why not, which shows when the provider changes its layout."""
+    return quotes.page_health(read_table(spark, data_dir, "quote_pages"))
+
+
 def stamp_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a pull would add to the log: each tracked fund's current return, all with one pull time."""
     baskets, pages = read_tables(spark, data_dir, "baskets", "quote_pages")
@@ -52,6 +58,12 @@ def computed_vs_quoted(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.computed_vs_quoted(trailing_total_return(spark, data_dir), _log(spark, data_dir))
 
 
+def leader_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether returns computed on the first of the month named the leader that the provider's figures later did."""
+    listed = members(read_table(spark, data_dir, "baskets"))
+    return ranking.leader_agreement(ranking.entries(listed, computed_vs_quoted(spark, data_dir)))
+
+
 def quoted_vs_published(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the provider and the issuer agree on each published one-year return."""
     return quotes.quoted_vs_published(*read_tables(spark, data_dir, "published_returns", "return_snapshots"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pacesetter.sources.tables import table_paths
 from pacesetter.storage.store import Store
@@ -11,3 +11,8 @@ from pacesetter.storage.store import Store
 def trial_store(spark: SparkSession, data_dir: str, *tables: str) -> Store:
     """A store in scratch space whose named tables start as those of the data folder. Its other tables are empty."""
     return Store.in_scratch(spark, table_paths(data_dir, *tables))
+
+
+def added_history(store: Store) -> dict[str, DataFrame]:
+    """The prices and dividends that loads have inserted into a trial store, read back, by table name."""
+    return {"prices": store.prices.appended(), "dividends": store.dividends.appended()}

@@ -24,11 +24,13 @@ _STRAY_PATH = r"(\A|/)[.]{0,2}(/|\z)"
 
 
 def unpack_files(archive: DataFrame, target: Folder) -> None:
-    """Write each row of an archive table, with its relative `path` and its `content`, as a file below a folder.
+    """Write each row of an archive table, with its relative `path` and its `content`, as a file in a new folder.
 
     A file appears under its name only when it is complete, so a task that is lost or run twice does no harm.
     Paths that lead out of the folder are not written.
     """
+    if target.glob("*"):
+        raise FileExistsError(f"{target.path} is not empty")
     system, root = _arrow_location(target)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -90,6 +90,17 @@ def test_pages_are_read_as_a_strict_json_parser_would():
     assert found == {html: read_page(html) for html in texts}
 
 
+def test_only_quotes_around_a_whole_field_are_removed():
+    fields = {
+        "a,,b ": ["a", "", "b "],
+        '"a","","1,5",': ["a", "", "1,5", ""],
+        'a,"1.5': ["a", '"1.5'],
+        '"a" ,b"': ['"a" ', 'b"'],
+        '""' + "," * 30_000: [""] * 30_001,
+    }
+    assert evaluate(parsing.split_fields(F.col("x")), "STRING", list(fields)) == list(fields.values())
+
+
 def test_dates_must_be_real_and_in_a_known_format():
     good = ["2024-02-29", "2024/02/29", "2/29/2024", "02/29/2024"]
     bad = ["2023-02-29", "29/2/2024", "2024-2-29", "2024-02-29 ", "2024-02", "0000-01-01", "", None]
