@@ -21,22 +21,24 @@ _RIDGE = 1e-3
 def predict_published(prices: DataFrame, dividends: DataFrame, published: DataFrame) -> DataFrame:
     """Fit on earlier months and give `predicted_pct` for the latest ones, beside the price return `baseline_pct`.
 
-    The model starts from the monthly report's formula and learns a linear correction from the year's price return,
-    its dividend yield and the effect of reinvesting. All features lie within the year itself. Figures are copied by
-    hand and prices have bad ticks, so it is a trimmed least-squares fit. Without training data the correction is 0.
+    Issuers reinvest dividends, so the model starts from the reinvested return. It learns a linear correction from the
+    year's price return, its dividends and the effect of reinvesting them, all of which lie within the year itself.
+    Figures are copied by hand and prices have bad ticks, so it is a trimmed least-squares fit. Without training data
+    the correction is 0.
     """
-    treatments = dividend_treatments(prices, dividends, published)
     price = F.coalesce(finite_or_null("price_pct"), F.lit(0.0))
-    formula = F.coalesce(finite_or_null("subtracted_pct"), price)
-    reinvested = F.coalesce(finite_or_null("reinvested_pct"), formula)
-    examples = treatments.withColumns(
-        {"formula_pct": formula, "terms": F.array(price, formula - price, reinvested - formula)}
-    ).withColumn("correction", F.expr("published_pct - formula_pct"))
+    subtracted = F.coalesce(finite_or_null("subtracted_pct"), price)
+    reinvested = F.coalesce(finite_or_null("reinvested_pct"), subtracted)
+    # The last term is squashed, since taking a very large payout off the start price makes a return explode.
+    terms = F.array(price, reinvested - price, F.tanh(reinvested - subtracted))
+    examples = (
+        dividend_treatments(prices, dividends, published)
+        .withColumns({"formula_pct": reinvested, "terms": terms})
+        .withColumn("correction", F.expr("published_pct - formula_pct"))
+    )
     examples = materialize(examples, "examples").withColumn("features", array_to_vector("terms"))
-    training, held_out = split_by_month(examples, "month")
+    training, held_out = split_by_month(examples.withColumn("oddness", F.abs("correction")), "month")
 
-    # An example is odd if the figure is far from the formula, or the two treatments of dividends are far apart.
-    training = training.withColumn("oddness", F.expr("greatest(abs(correction), abs(terms[2]))"))
     limits = training.approxQuantile("oddness", [TRUSTED_SHARE], 0.001)
     if limits:
         regression = LinearRegression(labelCol="correction", solver="normal", regParam=_RIDGE)

@@ -91,7 +91,7 @@ def test_published_figures_are_predicted_far_better_than_by_the_price_return(spa
     assert np.isfinite(found.predicted_pct).all()
     error = (found.predicted_pct - found.published_pct).abs().median()
     assert error < 0.1 * (found.baseline_pct - found.published_pct).abs().median()
-    assert error < (held_out.subtracted_pct - held_out.published_pct).abs().median()
+    assert error < 0.5 * (held_out.subtracted_pct - held_out.published_pct).abs().median()
 
 
 def test_a_predicted_figure_depends_neither_on_held_out_figures_nor_on_later_prices(spark, small_dir):
