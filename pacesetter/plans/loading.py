@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from bisect import bisect_right
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from itertools import accumulate
 from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pacesetter.functions.dates import month_of
 from pacesetter.operators import watermarks
 from pacesetter.operators.feed import dividend_rows, price_rows
 from pacesetter.operators.merges import missing_rows
@@ -17,13 +20,16 @@ from pacesetter.operators.skew import salted_join
 from pacesetter.session import concurrently
 from pacesetter.storage.scratch import materialize
 from pacesetter.storage.store import Store
-from pacesetter.storage.table import Months, StoredTable, no_rows
+from pacesetter.storage.table import StoredTable, no_rows
 
 Result = TypeVar("Result")
 
 # Clearing a staging table removes its rows dated after this day.
 STAGING_CUTOFF = dt.date(2000, 1, 1)
 
+# A merge broadcasts the tickers of at most this many rows of its batch.
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 class Target(NamedTuple):
     """A history table, with the way from the feed into it."""
@@ -59,25 +65,36 @@ def recent_feed(feed: DataFrame, baskets: DataFrame, last_dates: DataFrame) -> D
     return watermarks.feed_since(feed.where(F.col("snap_date") >= F.date_from_unix_date(F.lit(earliest))), starts)
 
 
-def insert_missing(table: StoredTable, batch: DataFrame, months: Months = None) -> DataFrame:
+def insert_missing(table: StoredTable, batch: DataFrame) -> DataFrame:
     """Insert the batch's first offer for each key that the table lacks, and return those rows as stored.
 
-    Stored rows never change, so the first write wins and doing this twice is harmless. Only the months that the batch
-    touches are read from the table, and an empty batch isn't written.
-
-    Args:
-        months: those months, if the caller knows them already.
+    Stored rows never change, so the first write wins and doing this twice is harmless. An empty batch isn't written.
+    The batch is read several times, so it should be a written table.
     """
-    months = table.months_of(batch) if months is None else months
-    if not months:
-        return no_rows(table.spark, table.schema)
-    return table.append(missing_rows(batch, table.read(months)).drop("fetched_at"), months=months)
+    sizes = table.rows_by_month(batch)
+    return _insert(table, batch, rows_near(table, batch, sizes), list(sizes))
 
 
 def load_feed(store: Store, feed: DataFrame) -> dict[str, DataFrame]:
-    """Insert the bars and payouts of feed rows that aren't stored yet. Returns them by table name."""
+    """Do `insert_missing` for the bars and the payouts of feed rows. Returns the inserted rows by table name.
+
+    A feed has nearly all tickers, so the months that it touches are compared whole.
+    """
     months = store.prices.months_of(feed)
-    return for_each_target(store, lambda target: insert_missing(target.table, target.offers(feed), months))
+    return for_each_target(store, lambda to: _insert(to.table, to.offers(feed), to.table.read(months), months))
+
+
+def rows_near(table: StoredTable, batch: DataFrame, sizes: Mapping[dt.date, int]) -> DataFrame:
+    """The stored rows that could share a key with a batch, whose number of rows in each month is `sizes`.
+
+    A few new or lagging funds reach into every month, and shouldn't make a merge shuffle the whole history. So in the
+    months in which the batch is thinnest, only its own tickers get past the scan.
+    """
+    thinnest_first = sorted(sizes, key=sizes.get)
+    thin_count = bisect_right(list(accumulate(map(sizes.get, thinnest_first))), MAX_BROADCAST_ROWS)
+    thin, thick = thinnest_first[:thin_count], thinnest_first[thin_count:]
+    tickers = batch.where(month_of("snap_date").isin(thin)).select("ticker").distinct()
+    return table.read(thin).join(F.broadcast(tickers), "ticker", "left_semi").unionByName(table.read(thick))
 
 
 def upsert(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> None:
@@ -108,3 +125,9 @@ def merge_staged(target: Target) -> DataFrame:
     """Merge a staging table into its history table, insert only. Returns the inserted rows."""
     set_undated_aside(target)
     return insert_missing(target.table, target.staging.read())
+
+
+def _insert(table: StoredTable, batch: DataFrame, stored: DataFrame, months: Sequence[dt.date]) -> DataFrame:
+    if not months:
+        return no_rows(table.spark, table.schema)
+    return table.append(missing_rows(batch, stored).drop("fetched_at"), months=months)

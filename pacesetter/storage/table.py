@@ -107,7 +107,7 @@ class StoredTable:
 
     def written(self, label: str) -> DataFrame | None:
         """The rows that were written under a label, or None if no such write was completed."""
-        batch = next((batch for batch in self.batches() if batch.label == label), None)
+        batch = next((batch for batch in self.batches() if label and batch.label == label), None)
         return self._scan([batch.name]) if batch else None
 
     def appended(self, since: int = 0) -> DataFrame | None:
@@ -115,9 +115,13 @@ class StoredTable:
         later = [batch for batch in self.batches() if batch.number > since]
         return self._scan([batch.name for batch in later]) if all(batch.mode == APPEND for batch in later) else None
 
+    def rows_by_month(self, rows: DataFrame) -> dict[dt.date, int]:
+        """How many of some dated rows belong to each partition of this table. The calendar bounds the result."""
+        return dict(rows.groupBy(month_of(self.dated_by)).count().dropna().collect())
+
     def months_of(self, rows: DataFrame) -> list[dt.date]:
-        """The partitions of this table that rows belong to. The calendar bounds their number."""
-        return sorted(row[0] for row in rows.select(month_of(self.dated_by)).dropna().distinct().collect())
+        """The partitions of this table that some dated rows belong to."""
+        return sorted(self.rows_by_month(rows))
 
     def read(self, months: Months = None) -> DataFrame:
         """The table's current rows. With `months`, only the files of those months are opened."""
@@ -166,7 +170,7 @@ class StoredTable:
     def _write(self, rows: DataFrame, mode: str, label: str, months: Months) -> DataFrame:
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label may hold only letters, digits, '-' and '_': {label!r}")
-        if label and (earlier := self.written(label)) is not None:
+        if (earlier := self.written(label)) is not None:
             return earlier
         rows = self.check(rows)
         self.create()

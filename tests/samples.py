@@ -14,12 +14,11 @@ from pyspark.sql.types import StructType
 
 from pacesetter import schemas
 from pacesetter.operators import skew
+from pacesetter.plans import loading
 from pacesetter.session import session_settings
 
 NAN, INF = float("nan"), float("inf")
 
-_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
-
 day = dt.date.fromisoformat
 time = dt.datetime.fromisoformat
 
@@ -27,7 +26,11 @@ time = dt.datetime.fromisoformat
 @contextmanager
 def treated_as_large(spark: SparkSession) -> Iterator[None]:
     """Take the paths that large inputs take: no table is broadcast, and a handful of rows makes a key hot."""
-    with patch.object(skew, "ROWS_PER_SALT", 3), session_settings(spark, {_BROADCAST_LIMIT: "-1"}):
+    with (
+        patch.object(skew, "ROWS_PER_SALT", 3),
+        patch.object(loading, "MAX_BROADCAST_ROWS", 50),
+        session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+    ):
         yield
 
 

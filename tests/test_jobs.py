@@ -66,6 +66,14 @@ def test_a_merge_inserts_the_lowest_offer_once_and_never_updates(stocked):
     assert closes(stocked.undated_prices) == [("A.XQ", None, 2.0)]
 
 
+def test_a_merge_looks_at_other_tickers_only_in_months_too_full_to_broadcast(stocked, monkeypatch):
+    monkeypatch.setattr(loading, "MAX_BROADCAST_ROWS", 2)
+    stocked.prices.append(prices(("A.XQ", "2023-06-30", 1.0)))
+    batch = prices(*(("A.XQ", date, 1.0) for date in ("2023-01-02", "2024-04-01", "2024-04-02")))
+    near = loading.rows_near(stocked.prices, batch, stocked.prices.rows_by_month(batch))
+    assert_same_rows(near, prices(STORED[0], STORED[1], STORED[3]))
+
+
 @pytest.mark.parametrize("retry", ["under the same id", "as a new run"])
 def test_the_daily_refresh_survives_a_stop_anywhere(stocked, interruptions, retry):
     stocked.load_prices.append(staged(("A.XQ", "2024-04-29", 1.0), ("A.XQ", "1970-01-01", 2.0), ("A.XQ", None, 3.0)))
