@@ -76,27 +76,29 @@ def _with_mean_rank(rows: DataFrame, same_rows: DataFrame, measure: str, edges:
     that many funds share is itself a quantile. It gets a slot of its own, which needs no sorting and isn't gathered.
     `same_rows` is a cheaper source of the same rows, for the counts.
     """
-    slot = ["report_month", "slot"]
-    up_to_slot = Window.partitionBy("report_month").orderBy("slot")
+    slot = ["report_month", "interval_number", "on_edge"]
+    counted = _with_slot(same_rows, measure, edges)
+    up_to_slot = Window.partitionBy("report_month").orderBy("interval_number", F.desc("on_edge"))
     slots = (
-        _with_slot(same_rows, measure, edges)
-        .groupBy(slot)
+        counted.groupBy(slot)
         .agg(F.expr("count(*) AS slot_rows"))
         .withColumn("below", F.sum("slot_rows").over(up_to_slot) - F.col("slot_rows"))
     )
-    is_tie = F.col("slot") % 2 == 0
-    within = Window.partitionBy(*slot, F.when(is_tie, F.col("ticker"))).orderBy(measure)
-    place = F.when(is_tie, 1 + F.col("slot_rows")).otherwise(F.rank().over(within) + F.count("*").over(within)) / 2
+    on_edge = F.col("on_edge")
+    within = Window.partitionBy(*slot, F.when(on_edge, F.col("ticker"))).orderBy(measure)
+    first_plus_last = F.when(on_edge, 1 + F.col("slot_rows")).otherwise(
+        F.rank().over(within) + F.count("*").over(within)
+    )
     return (
-        salted_join(_with_slot(rows, measure, edges), slots, slot, keys_from=_with_slot(same_rows, measure, edges))
-        .withColumn(f"{measure}_rank", F.col("below") + place)
-        .drop("slot", "slot_rows", "below")
+        salted_join(_with_slot(rows, measure, edges), slots, slot, keys_from=counted)
+        .withColumn(f"{measure}_rank", F.col("below") + first_plus_last / 2)
+        .select(*rows.columns, f"{measure}_rank")
     )
 
 
 def _with_slot(rows: DataFrame, measure: str, edges: Sequence[float]) -> DataFrame:
-    """Add `slot`, which rises with the measure: even for a value on an edge, odd for those between two."""
+    """Add the two parts of a slot: the number of the interval that a value lies in, and whether it is its low edge."""
     inner = sorted({0.0, *filter(math.isfinite, edges)})
-    ranged = Bucketizer(splits=[-math.inf, *inner, math.inf], inputCol=measure, outputCol="slot").transform(rows)
-    on_edge = f"{measure} IN ({', '.join(f'{edge!r}D' for edge in inner)})"
-    return ranged.withColumn("slot", F.expr(f"2 * int(slot) + IF({on_edge}, 0, 1)"))
+    intervals = Bucketizer(splits=[-math.inf, *inner, math.inf], inputCol=measure, outputCol="interval_number")
+    on_edge = F.expr(f"{measure} IN ({', '.join(f'{edge!r}D' for edge in inner)})")
+    return intervals.transform(rows).withColumn("on_edge", on_edge)

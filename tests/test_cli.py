@@ -2,6 +2,10 @@ import pytest
 
 from pacesetter.cli import main
 from pacesetter.queries.catalog import all_queries
+from pacesetter.sources.archive import unpack_files
+from pacesetter.sources.tables import read_table
+from pacesetter.storage.folder import Folder
+from pacesetter.storage.store import Store
 from tests.comparing import assert_matches_sql
 
 
@@ -27,6 +31,37 @@ def test_a_store_is_set_up_refreshed_and_read(spark, small_dir, tmp_path, capsys
     assert "has the highest returns" in capsys.readouterr().out
 
 
+def test_the_upkeep_and_quote_commands_work_on_one_store(spark, small_dir, tmp_path, capsys):
+    unpack_files(read_table(spark, small_dir, "csv_files"), Folder(spark, str(tmp_path / "downloads")))
+    inputs = {
+        "store": tmp_path / "store",
+        "downloads": tmp_path / "downloads",
+        "baskets": f"{small_dir}/baskets.parquet",
+        "feed": f"{small_dir}/market_feed.parquet",
+        "pages": f"{small_dir}/quote_pages.parquet",
+        "published": f"{small_dir}/published_returns.parquet",
+    }
+    commands = {
+        "onboard": "baskets downloads",
+        "seed": "downloads",
+        "study": "downloads",
+        "backfill": "feed",
+        "correct": "feed",
+        "compact": "",
+        "repair-splits": "published",
+        "catch-up": "baskets",
+        "page-report": "baskets pages",
+        "snapshot": "baskets pages",
+        "superseded": "",
+    }
+    for command, options in commands.items():
+        main([command, *(f"--{option}={inputs[option]}" for option in ["store", *options.split()])])
+    store = Store(spark, str(inputs["store"]))
+    filled = ["prices", "monthly_returns", "monthly_reports", "report_log", "page_reports", "change_reports"]
+    assert [name for name in filled if store.table(name).read().isEmpty()] == []
+    assert f"{store.prices.folder.path}/000001.append" in capsys.readouterr().out.splitlines()
+
+
 def test_a_stream_processes_what_has_landed(spark, small_dir, tmp_path):
     store, landing, output = (str(tmp_path / name) for name in ("store", "landing", "output"))
     spark.read.parquet(f"{small_dir}/return_snapshots.parquet").write.parquet(landing)
