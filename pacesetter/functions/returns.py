@@ -3,7 +3,7 @@
 A *mark* is a struct of `snap_date`, `close` and `paid`, the fund's dividends up to and including that day in
 millionths. The return between two days needs only their marks, so no series is ever range-joined to its dividends.
 
-A *schedule* is an array of one fund's payouts, each with `snap_date` and `amount`. It serves arbitrary periods.
+A *schedule* is an array of one fund's payouts in date order, each with its `snap_date`. It serves arbitrary periods.
 """
 
 from __future__ import annotations
@@ -36,6 +36,20 @@ def payouts_within(schedule: Column | str, start: Column, end: Column, *, includ
     return F.coalesce(within, F.array())
 
 
+def payouts_through(schedule: str, day: str) -> Column:
+    """How many payouts of a schedule fall on or before a day, found by bisection. Both are SQL expressions.
+
+    Null if either is null.
+    """
+    candidate = "found + shiftleft(1, step)"
+    return F.expr(
+        f"""aggregate(
+            sequence(int(ceil(log2(size({schedule})))), 0),
+            IF({day} IS NULL, NULL, 0),
+            (found, step) -> IF(get({schedule}, {candidate} - 1).snap_date <= {day}, {candidate}, found))"""
+    )
+
+
 def payout_total(schedule: Column | str) -> Column:
     """The sum of a schedule's amounts, to six decimals."""
     return F.aggregate(schedule, F.lit(0.0), lambda total, payout: total + to_micros(payout["amount"]), from_micros)

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacesetter.functions.dates import month_of
-from pacesetter.functions.returns import paid_between, payout_total, payouts_within, return_between
+from pacesetter.functions.numbers import from_micros, to_micros
+from pacesetter.functions.returns import paid_between, payouts_through, return_between
 from pacesetter.operators import series
 from pacesetter.operators.skew import salted_join
 
@@ -68,16 +69,21 @@ def closes_on_dates(requests: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def period_dividends(requests: DataFrame, dividends: DataFrame, *, include_start: bool) -> DataFrame:
-    """The number and the sum of the dividends in each request's period. The sum of none is null."""
-    schedules = series.payout_schedules(series.daily_dividends(dividends))
-    within = payouts_within("schedule", F.col("start_date"), F.col("end_date"), include_start=include_start)
+    """The number and the sum of the dividends in each request's period. The sum of none is null.
+
+    Both come from two places in a schedule of running totals, so a fund that pays daily costs little more than others.
+    """
+    paid = F.sum(to_micros(F.col("amount"))).over(series.by_day())
+    totals = series.daily_dividends(dividends).select("ticker", "snap_date", paid.alias("paid"))
+    before = payouts_through("schedule", "start_date - 1" if include_start else "start_date")
+    micros = F.expr("schedule[through - 1].paid - coalesce(get(schedule, before - 1).paid, 0)")
     return (
-        salted_join(requests, schedules, ["ticker"], "left")
-        .withColumn("schedule", within)
+        salted_join(requests, series.payout_schedules(totals), ["ticker"], "left")
+        .withColumns({"before": before, "through": payouts_through("schedule", "end_date")})
         .select(
             "request_id",
-            F.expr("bigint(size(schedule)) AS payments"),
-            F.when(F.size("schedule") > 0, payout_total("schedule")).alias("total_amount"),
+            F.expr("greatest(through - before, 0L) AS payments"),
+            F.when(F.expr("through > before"), from_micros(micros)).alias("total_amount"),
         )
     )
 

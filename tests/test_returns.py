@@ -1,6 +1,7 @@
 """Returns on a history that is small enough to work out by hand."""
 
 import datetime as dt
+import itertools
 import math
 
 import pytest
@@ -98,6 +99,24 @@ def test_a_request_for_a_report_year_gets_the_report_figure(history):
     )
 
 
+@pytest.mark.parametrize("include_start", [False, True])
+def test_every_period_gets_its_dividends_whatever_the_length_of_the_schedule(include_start):
+    days = [day("2024-01-01") + dt.timedelta(offset) for offset in range(12)]
+    paid = {str(count): {date: 2.0**place for place, date in enumerate(days[1 : count + 1])} for count in range(10)}
+    periods = list(enumerate(itertools.product(paid, days, days)))
+    expected = []
+    for request_id, (ticker, start, end) in periods:
+        first = start if include_start else start + dt.timedelta(1)
+        amounts = [amount for date, amount in paid[ticker].items() if first <= date <= end]
+        expected.append((request_id, len(amounts), sum(amounts) or None))
+    found = lookups.period_dividends(
+        frame(schemas.LOOKUPS, [(request_id, *period) for request_id, period in periods]),
+        dividends(*((ticker, *payout) for ticker, payouts in paid.items() for payout in payouts.items())),
+        include_start=include_start,
+    )
+    assert_same_rows(found, expected)
+
+
 def test_the_errors_of_the_nine_methods(history):
     closes, payouts = history
     adjusted = closes.withColumn("close_adj", F.expr("IF(year(snap_date) = 2018, close - 0.9, close)"))
