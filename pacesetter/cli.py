@@ -140,10 +140,8 @@ def run_read(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def run_superseded(spark: SparkSession, args: Namespace) -> None:
     """Print the folders whose rows have all been replaced, which may be deleted while no job is unfinished."""
-    store = Store(spark, args.store)
-    for name in store.table_names():
-        for path in store.table(name).superseded():
-            print(path)
+    for path in Store(spark, args.store).superseded():
+        print(path)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -39,7 +39,7 @@ def daily_dividends(dividends: DataFrame) -> DataFrame:
 def month_end_closes(prices: DataFrame) -> DataFrame:
     """The `snap_date` and `close` of each ticker's last trading day in every `month` that has one.
 
-    Repeats are resolved in the same aggregate, so daily rows are never shuffled.
+    Repeats are resolved in the same aggregate, so a task shuffles at most one row per ticker and month.
     """
     return _last_of_month(counted(prices, "close"))
 

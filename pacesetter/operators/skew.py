@@ -22,7 +22,7 @@ ROWS_PER_SALT = 5_000
 MAX_HOT_KEYS = 10_000
 
 
-def input_bytes(rows: DataFrame) -> int:
+def _input_bytes(rows: DataFrame) -> int:
     """The size of the files that a DataFrame reads. Costs no Spark job."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
@@ -31,7 +31,7 @@ def input_bytes(rows: DataFrame) -> int:
 def is_small(rows: DataFrame) -> bool:
     """Whether all that a DataFrame reads is within the session's limit for broadcasts."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return input_bytes(rows) <= limit
+    return _input_bytes(rows) <= limit
 
 
 def salted_join(

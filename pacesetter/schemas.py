@@ -84,9 +84,8 @@ CHANGE_REPORTS = columns(PAGE_REPORTS, pulled_at=TIME)
 PULL_COMPARISONS = columns(ticker=TEXT, current_frac=DOUBLE, logged_frac=DOUBLE, logged_at=TIME, changed=FLAG)
 SNAPSHOT_CHANGES = columns(RETURN_SNAPSHOTS, previous_frac=DOUBLE)
 PAGE_LEADERS = columns(basket_id=LONG, leader=TEXT, return_frac=DOUBLE, fetched_at=TIME, quoted_tickers=LONG)
-MONTH_CLOSINGS = columns(
-    basket_id=LONG, report_month=DATE, fired_at=TIME, leader=TEXT, return_pct=DOUBLE, subject=TEXT, body=TEXT
-)
+CLOSED_MONTHS = columns(basket_id=LONG, report_month=DATE, fired_at=TIME)
+MONTH_CLOSINGS = columns(CLOSED_MONTHS, leader=TEXT, return_pct=DOUBLE, subject=TEXT, body=TEXT)
 DAY_VERSIONS = columns(ticker=TEXT, snap_date=DATE, fetched_at=TIME, close=DOUBLE, dividend=DOUBLE)
 MONTHLY_BARS = columns(
     ticker=TEXT,

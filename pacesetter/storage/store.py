@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from pacesetter import schemas
 from pacesetter.storage.folder import Folder
 from pacesetter.storage.scratch import scratch_folder
-from pacesetter.storage.table import StoredTable
+from pacesetter.storage.table import SCHEMA_FILE, StoredTable
 
 
 class _Table:
@@ -84,6 +84,7 @@ class Store:
     def __init__(self, spark: SparkSession, path: str, origins: Mapping[str, str] | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self.streams = self.folder / "streams"
         self.origins = dict(origins or {})
 
     @classmethod
@@ -101,3 +102,10 @@ class Store:
         if name not in self.table_names():
             raise KeyError(f"a store has no table {name!r}")
         return getattr(self, name)
+
+    def superseded(self) -> list[str]:
+        """`StoredTable.superseded` for all tables, including those that streams keep for themselves."""
+        tables = [self.table(name) for name in self.table_names()]
+        for schema_file in self.streams.glob(f"*/*/{SCHEMA_FILE}"):
+            tables.append(StoredTable(self.streams / schema_file.removesuffix(SCHEMA_FILE), StructType()))
+        return [path for table in tables for path in table.superseded()]

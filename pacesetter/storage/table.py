@@ -13,6 +13,7 @@ goes on showing the table as it was. A table takes one writer at a time.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import re
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
@@ -22,17 +23,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pacesetter.functions.dates import month_of
+from pacesetter.session import shuffle_partitions
 from pacesetter.storage.folder import Folder
 
 APPEND, REPLACE, REPLACE_MONTHS = "append", "replace", "replace-months"
+SCHEMA_FILE = "_schema.txt"
 
 Months = Collection[dt.date] | None
 
 _PARTITION = "stored_month"
-_FEW_MONTHS = 6
-_SCHEMA_FILE = "_schema.txt"
 _LABEL = re.compile(r"[A-Za-z0-9_-]*")
 
+# Rows of a few months are written where they are. For more, tasks are shared out as if over three years of history.
+_FEW_MONTHS = 6
+_USUAL_MONTHS = 36
+
 # The types that a column may have besides its declared one, because they widen to it without loss.
 _WIDENS_FROM = {"bigint": {"tinyint", "smallint", "int"}, "double": {"tinyint", "smallint", "int", "float"}}
 
@@ -78,7 +83,7 @@ class StoredTable:
     Args:
         folder: where the table lies.
         schema: its columns.
-        dated_by: a date column by whose month the files are partitioned.
+        dated_by: in a table of tickers, a date column by whose month the files are partitioned.
         origin: an existing Parquet dataset that the table starts from. It is read in place and never changed.
     """
 
@@ -91,9 +96,9 @@ class StoredTable:
 
     def create(self) -> None:
         """Create the table unless it exists, in which case it must have the declared columns."""
-        declared, stored = self.schema.simpleString(), self.folder.read_text(_SCHEMA_FILE)
+        declared, stored = self.schema.simpleString(), self.folder.read_text(SCHEMA_FILE)
         if stored is None:
-            self.folder.write_text(_SCHEMA_FILE, declared)
+            self.folder.write_text(SCHEMA_FILE, declared)
         elif stored != declared:
             raise SchemaMismatch(f"{self.folder.path} holds {stored}, not {declared}")
 
@@ -183,10 +188,15 @@ class StoredTable:
     def _by_month(self, rows: DataFrame, months: Months) -> DataFrame:
         """Every task writes a file for each month that it sees, so rows of many months are first brought together.
 
-        Rebalancing does that while splitting a large month over many tasks.
+        On a cluster a month is spread over buckets of tickers, and rebalancing splits any that is still too large.
+        Files are sorted, which keeps a ticker's month together for the aggregates that read it.
         """
         rows = rows.withColumn(_PARTITION, month_of(self.dated_by))
-        return rows if months is not None and len(months) <= _FEW_MONTHS else rows.hint("rebalance", _PARTITION)
+        if months is None or len(months) > _FEW_MONTHS:
+            buckets = math.ceil(shuffle_partitions(self.spark) / _USUAL_MONTHS)
+            bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64("ticker"), buckets))
+            rows = bucketed.hint("rebalance", _PARTITION, "bucket").drop("bucket")
+        return rows.sortWithinPartitions(_PARTITION, "ticker", self.dated_by)
 
     def _partitions(self, batch: Batch) -> list[str]:
         return self.folder.glob(f"{batch.name}/{_PARTITION}=*")

@@ -13,7 +13,6 @@ from pacesetter.operators.returns import returns_as_known
 from pacesetter.operators.unions import union_all
 from pacesetter.plans import loading
 from pacesetter.schemas import DAY_KEY, REPORT_KEY
-from pacesetter.storage.scratch import materialize
 from pacesetter.storage.store import Store
 from pacesetter.storage.table import StoredTable
 from pacesetter.streaming.ingest import FeedIngest
@@ -34,6 +33,7 @@ class MonthClose(FeedIngest):
         super().__init__(store, baskets)
         self.known_closes = StoredTable(self.folder / "known_closes", schemas.CLOSES)
         self.awaited = StoredTable(self.folder / "awaited", schemas.LAST_DATES)
+        self.due = StoredTable(self.folder / "due", schemas.CLOSED_MONTHS)
 
     def take_opening(self) -> DataFrame:
         known = self.known_closes.replace(series.month_end_rows(self.store.prices.read()))
@@ -60,7 +60,7 @@ class MonthClose(FeedIngest):
     def _report(self, known: DataFrame, bars: DataFrame, payouts: DataFrame, label: str) -> None:
         """Append the reports that a batch's new bars fire."""
         awaited = watermarks.last_dates(known).join(self.awaited.read(), "ticker", "left_semi")
-        due = materialize(watermarks.closed_months(self.baskets, awaited, bars), "due")
+        due = self.due.replace(watermarks.closed_months(self.baskets, awaited, bars), label)
         if due.isEmpty():
             return
         closes = series.counted(union_all([known, bars]), "close")

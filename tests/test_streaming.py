@@ -1,5 +1,7 @@
 """Streams that are fed delivery by delivery, and fail inside their batches."""
 
+import shutil
+
 import pytest
 
 from pacesetter.sources.tables import read_tables, stream_landed, table_paths
@@ -60,6 +62,8 @@ def test_a_month_closes_once_with_the_slowest_fund_and_on_what_was_known_then(st
     stream = MonthClose(store, baskets(["A", "B"]))
     deliver(stream, feed(("A", "2024-04-30", 11.0, 0.0, "2024-06-03"), ("A", "2024-06-03", 11.0, 0.0, "2024-06-03")))
     assert rows_of(store.month_closings.read()) == []
+    (outdated,) = store.superseded()
+    shutil.rmtree(outdated.removeprefix("file:"))
 
     late_winner = ("B", "2024-04-30", 99.0, 1.0, "2024-06-05")
     deliver(stream, feed(("B", "2024-06-04", 10.0, 0.0, "2024-06-04"), late_winner), rough=True)
