@@ -18,6 +18,16 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
+def months_after(after: Column | str, through: Column | str) -> Column:
+    """An array of the months after one date's month and through another's, or null if there are none.
+
+    A `sequence` of dates would step through local midnights, and lose a month where daylight saving skips one.
+    """
+    count = month_number(through) - month_number(after)
+    steps = F.when(count > 0, F.sequence(F.lit(1), count))
+    return F.transform(steps, lambda step: F.add_months(month_of(after), step))
+
+
 def date_of(time: str) -> Column:
     """The calendar day of a zone-less timestamp column."""
     return F.col(time).cast("date")

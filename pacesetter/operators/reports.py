@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacesetter import schemas
+from pacesetter.functions.dates import month_of, months_after
 from pacesetter.functions.numbers import round_scaled
 from pacesetter.functions.text import html_table, plain_number, text_or_empty, two_decimals
 from pacesetter.functions.tickers import symbol_of
@@ -64,14 +65,13 @@ def log_faults(report_log: DataFrame) -> DataFrame:
 
     Log rows with the same time are copies of one sending.
     """
-    following = F.lead("report_month").over(Window.partitionBy("basket_id").orderBy("report_month"))
-    up_to_following = "sequence(report_month, greatest(report_month, following - 1), INTERVAL 1 MONTH)"
+    logged_before = F.lag("logged").over(Window.partitionBy("basket_id").orderBy("logged"))
     return (
-        report_log.groupBy(REPORT_KEY)
+        report_log.groupBy("basket_id", month_of("report_month").alias("logged"))
         .agg(F.expr("count(DISTINCT sent_at) AS sendings"))
-        .withColumn("following", following)
-        .selectExpr("basket_id", "sendings", f"posexplode({up_to_following}) AS (months_on, report_month)")
-        .selectExpr(*REPORT_KEY, "IF(months_on = 0, sendings, 0) AS sendings")
+        .withColumn("logged_before", F.coalesce(logged_before, F.add_months("logged", -1)))
+        .withColumn("report_month", F.explode(months_after("logged_before", "logged")))
+        .selectExpr(*REPORT_KEY, "IF(report_month = logged, sendings, 0) AS sendings")
         .where("sendings <> 1")
         .withColumn("problem", F.expr("IF(sendings = 0, 'lost', 'repeated')"))
     )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pacesetter.functions.dates import month_of
+from pacesetter.functions.dates import months_after
 from pacesetter.functions.returns import paid_between, payout_total, payouts_within, return_between, total_return_pct
 from pacesetter.operators import series
 from pacesetter.operators.skew import salted_join
@@ -32,17 +32,11 @@ def month_marks(prices: DataFrame, dividends: DataFrame, through: Column | None
     ends = series.month_end_closes(prices)
     if through is None:
         through = ends.agg(F.max("snap_date")).scalar()
-    last_month = F.add_months(month_of(through), ahead)
+    last_month = F.add_months(through, ahead)
     return (
         series.with_marks(ends, dividends)
-        .withColumn("next_traded", F.lead("month").over(series.by_day()))
-        .withColumns({"serves_from": F.add_months("month", 1), "serves_to": F.least("next_traded", last_month)})
-        .selectExpr(
-            "ticker",
-            "explode(IF(serves_from <= serves_to, sequence(serves_from, serves_to, INTERVAL 1 MONTH), NULL))"
-            " AS report_month",
-            "mark",
-        )
+        .withColumn("serves_through", F.least(F.lead("month").over(series.by_day()), last_month))
+        .select("ticker", F.explode(months_after("month", "serves_through")).alias("report_month"), "mark")
     )
 
 

@@ -61,8 +61,8 @@ def recent_feed(feed: DataFrame, baskets: DataFrame, last_dates: DataFrame) -> D
     the feed isn't shuffled if they are few enough to broadcast.
     """
     starts = materialize(watermarks.read_starts(baskets, last_dates), "starts")
-    earliest = starts.agg(F.unix_date(F.min("read_from"))).first()[0]
-    return watermarks.feed_since(feed.where(F.col("snap_date") >= F.date_from_unix_date(F.lit(earliest))), starts)
+    earliest, all_bounded = starts.selectExpr("min(read_from)", "every(read_from IS NOT NULL)").first()
+    return watermarks.feed_since(feed.where(F.col("snap_date") >= earliest) if all_bounded else feed, starts)
 
 
 def insert_missing(table: StoredTable, batch: DataFrame) -> DataFrame:

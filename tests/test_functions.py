@@ -6,8 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pacesetter.functions import pages, parsing, text, tickers
-from pacesetter.functions.dates import epoch_seconds
+from pacesetter.functions.dates import epoch_seconds, months_after
 from pacesetter.functions.numbers import round_cents, round_scaled
+from pacesetter.session import session_settings
 from tests.awkward import BROKEN_PAGE_BODIES, PAGE_BODIES
 from tests.comparing import rows_of
 from tests.samples import INF, NAN, day, frame
@@ -117,3 +118,9 @@ def test_the_clock_runs_evenly_through_a_change_to_daylight_saving():
     times = ["2024-03-09 23:30:00", "2024-03-10 00:30:00", "2024-03-10 01:30:00.000001"]
     first, second, third = evaluate(epoch_seconds("x"), "TIMESTAMP_NTZ", times)
     assert (str(second - first), str(third - second)) == ("3600.000000", "3600.000001")
+
+
+def test_no_month_is_lost_where_its_first_midnight_does_not_exist(spark):
+    with session_settings(spark, {"spark.sql.session.timeZone": "America/Asuncion"}):
+        found = evaluate(months_after("x", F.lit(day("2023-11-01"))), "DATE", ["2023-09-30", "2023-11-01", None])
+    assert found == [[day("2023-10-01"), day("2023-11-01")], None, None]
