@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames, each over all tickers, baskets and months at once."""
+"""Transformations from DataFrames to DataFrames, each over all tickers, baskets and months at once.
+
+None touches a store. Most are lazy, but those that need an intermediate result twice write it to scratch space.
+"""

@@ -58,6 +58,7 @@ class Store:
     # Derived from the history.
     month_ends = _Table(schemas.CLOSES)
     last_logged = _Table(schemas.RETURN_SNAPSHOTS)
+    last_changes = _Table(schemas.RETURN_SNAPSHOTS)
     monthly_returns = _Table(schemas.MONTHLY_RETURNS, dated_by="report_month")
     day_versions = _Table(schemas.DAY_VERSIONS, dated_by="snap_date")
     monthly_bars = _Table(schemas.MONTHLY_BARS, dated_by="month")

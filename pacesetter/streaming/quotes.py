@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pacesetter.operators import quotes, ranking
 from pacesetter.operators.baskets import members
+from pacesetter.plans.summaries import last_changes
 from pacesetter.storage.store import Store
 from pacesetter.streaming.base import StoreStream
 
@@ -14,15 +15,14 @@ from pacesetter.streaming.base import StoreStream
 class SnapshotChanges(StoreStream):
     """Appends an event to `snapshot_changes` whenever a fund's figure differs from its last. Pulls arrive in order.
 
-    A ticker's last value is that of its last event, so output and memory are one table and can't fall out of step.
+    A ticker's last value is that of its last event, so the stream's memory can't fall out of step with its output.
     """
 
     name = "snapshot-changes"
     input_name = "return_snapshots"
 
     def write(self, batch: DataFrame, label: str) -> None:
-        events = self.store.snapshot_changes
-        events.append(quotes.snapshot_changes(batch, known=quotes.latest_snapshots(events.read())))
+        self.store.snapshot_changes.append(quotes.snapshot_changes(batch, known=last_changes(self.store)))
 
 
 class PageLeaders(StoreStream):
