@@ -43,14 +43,14 @@ def salted_join(
     copied. The salt is a hash of the row, so a retried task sends every row where its first attempt did. Exact
     copies therefore share a salt, but as both sides are shuffled for this join, adaptive execution can split those.
 
-    It is a plain join if `few` is small enough for Spark to broadcast, or `many` too small to overload a task.
+    It is a plain join if a side that Spark may broadcast is small enough for that.
 
     Args:
         keys_from: a cheaper DataFrame with the same keys as `many`, to count instead of it.
     """
     on = list(on)
     counted = many if keys_from is None else keys_from
-    if is_small(counted) or is_small(few):
+    if is_small(few) or (how == "inner" and is_small(counted)):
         return many.join(few, on, how)
 
     most_salts = 4 * shuffle_partitions(many.sparkSession)

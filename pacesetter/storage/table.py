@@ -13,7 +13,6 @@ goes on showing the table as it was. A table takes one writer at a time.
 from __future__ import annotations
 
 import datetime as dt
-import math
 import re
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
@@ -23,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pacesetter.functions.dates import month_of
-from pacesetter.session import shuffle_partitions
 from pacesetter.storage.folder import Folder
 
 APPEND, REPLACE, REPLACE_MONTHS = "append", "replace", "replace-months"
@@ -34,9 +32,8 @@ Months = Collection[dt.date] | None
 _PARTITION = "stored_month"
 _LABEL = re.compile(r"[A-Za-z0-9_-]*")
 
-# Rows of a few months are written where they are. For more, tasks are shared out as if over three years of history.
+# Rows of up to this many months are written without a shuffle.
 _FEW_MONTHS = 6
-_USUAL_MONTHS = 36
 
 # The types that a column may have besides its declared one, because they widen to it without loss.
 _WIDENS_FROM = {"bigint": {"tinyint", "smallint", "int"}, "double": {"tinyint", "smallint", "int", "float"}}
@@ -186,17 +183,16 @@ class StoredTable:
         return self._scan([batch.name])
 
     def _by_month(self, rows: DataFrame, months: Months) -> DataFrame:
-        """Every task writes a file for each month that it sees, so rows of many months are first brought together.
+        """Every task writes a file for each month that it sees, so rows of many months are first cut into ranges.
 
-        On a cluster a month is spread over buckets of tickers, and rebalancing splits any that is still too large.
-        Files are sorted, which keeps a ticker's month together for the aggregates that read it.
+        Ranges are sampled to be of equal size, and a row's source task breaks ties, so even the copies of one key
+        are spread. Files are sorted, which keeps a ticker's month together for the aggregates that read it.
         """
+        order = [_PARTITION, "ticker", self.dated_by]
         rows = rows.withColumn(_PARTITION, month_of(self.dated_by))
         if months is None or len(months) > _FEW_MONTHS:
-            buckets = math.ceil(shuffle_partitions(self.spark) / _USUAL_MONTHS)
-            bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64("ticker"), buckets))
-            rows = bucketed.hint("rebalance", _PARTITION, "bucket").drop("bucket")
-        return rows.sortWithinPartitions(_PARTITION, "ticker", self.dated_by)
+            rows = rows.withColumn("source", F.spark_partition_id()).repartitionByRange(*order, "source").drop("source")
+        return rows.sortWithinPartitions(*order)
 
     def _partitions(self, batch: Batch) -> list[str]:
         return self.folder.glob(f"{batch.name}/{_PARTITION}=*")

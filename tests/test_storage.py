@@ -82,6 +82,14 @@ def test_only_folders_without_current_rows_are_superseded(store):
     ]
 
 
+def test_the_copies_of_one_key_are_written_by_several_tasks(spark, store):
+    copies = spark.range(0, 8_000, numPartitions=8).selectExpr("'A' ticker", "DATE '2024-01-15' snap_date", "1D amount")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        stored = store.dividends.append(copies)
+    sizes = [size for _, size in rows_of(stored.groupBy(F.input_file_name()).count())]
+    assert sum(sizes) == 8_000 and max(sizes) <= 2_000
+
+
 def test_reading_a_month_opens_only_its_files(store):
     store.dividends.append(dividends(JANUARY, FEBRUARY, UNDATED))
     (file,) = store.dividends.read([day("2024-02-01")]).inputFiles()
