@@ -31,7 +31,7 @@ def unpack_files(archive: DataFrame, target: Folder) -> None:
     """
     if target.glob("*"):
         raise FileExistsError(f"{target.path} is not empty")
-    system, root = _arrow_location(target)
+    system, root = arrow_location(target)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -50,7 +50,7 @@ def unpack_files(archive: DataFrame, target: Folder) -> None:
 
 def list_files(folder: Folder) -> DataFrame:
     """The `name` of every file directly in a folder, including the empty ones that Spark's file sources leave out."""
-    system, root = _arrow_location(folder)
+    system, root = arrow_location(folder)
 
     def names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = system.get_file_info(fs.FileSelector(root, allow_not_found=True))
@@ -68,7 +68,8 @@ def _escape_path(path: Column) -> Column:
     return path
 
 
-def _arrow_location(folder: Folder) -> tuple[fs.FileSystem, str]:
+def arrow_location(folder: Folder) -> tuple[fs.FileSystem, str]:
+    """The PyArrow file system and path by which tasks reach a folder."""
     scheme, _, rest = folder.uri().partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), rest
