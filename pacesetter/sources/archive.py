@@ -5,8 +5,12 @@ The task functions are nested so that they travel by value, and executors need o
 
 from __future__ import annotations
 
+import os
 import uuid
+import zlib
 from collections.abc import Iterator
+from functools import cache
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -19,6 +23,8 @@ from pacesetter.storage.folder import Folder
 # Hadoop's names for file systems that PyArrow calls otherwise.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+_LISTING_TASKS = 8
+
 # An empty part, `.` or `..`: such a path doesn't name a file inside the folder.
 _STRAY_PATH = r"(\A|/)[.]{0,2}(/|\z)"
 
@@ -34,11 +40,12 @@ def unpack_files(archive: DataFrame, target: Folder) -> None:
     system, root = arrow_location(target)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        create_once = cache(system.create_dir)
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
                 folder = f"{root}/{path}".rpartition("/")[0]
                 partial = f"{folder}/.{uuid.uuid4().hex}.partial"
-                system.create_dir(folder)
+                create_once(folder)
                 with system.open_output_stream(partial) as stream:
                     stream.write(content.as_buffer())
                 system.move(partial, f"{root}/{path}")
@@ -49,15 +56,29 @@ def unpack_files(archive: DataFrame, target: Folder) -> None:
 
 
 def list_files(folder: Folder) -> DataFrame:
-    """The `name` of every file directly in a folder, including the empty ones that Spark's file sources leave out."""
-    system, root = arrow_location(folder)
-
-    def names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = system.get_file_info(fs.FileSelector(root, allow_not_found=True))
-        found = pa.array((entry.base_name for entry in entries if entry.is_file), pa.string())
-        yield from pa.table({"name": found}).to_batches(max_chunksize=100_000)
+    """The `name` of every file directly in a folder, including the empty ones that Spark's file sources leave out.
 
-    return folder.spark.range(0, 1, numPartitions=1).mapInArrow(names, "name STRING")
+    On a mounted disk several tasks each stream through the entries, and inspect and pass on their own share. PyArrow
+    can list a folder of HDFS or an object store only as a whole, which takes one task.
+    """
+    system, root = arrow_location(folder)
+    is_mounted = isinstance(system, fs.LocalFileSystem)
+    shares = _LISTING_TASKS if is_mounted else 1
+
+    def own_names(share: int) -> Iterator[str]:
+        if not is_mounted:
+            listing = system.get_file_info(fs.FileSelector(root, allow_not_found=True))
+            yield from (entry.base_name for entry in listing if entry.is_file)
+        elif os.path.isdir(root):
+            with os.scandir(root) as listing:
+                own = (entry for entry in listing if zlib.crc32(os.fsencode(entry.name)) % shares == share)
+                yield from (entry.name for entry in own if entry.is_file())
+
+    def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (name for batch in batches for share in batch["id"].to_pylist() for name in own_names(share))
+        return (pa.record_batch({"name": some}) for some in batched(found, 10_000))
+
+    return folder.spark.range(0, shares, numPartitions=shares).mapInArrow(names, "name STRING")
 
 
 def _escape_path(path: Column) -> Column:

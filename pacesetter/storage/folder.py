@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import re
+from collections.abc import Iterator
+
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+_SCHEME_AND_HOST = "^[^/]*(//[^/]*)?"
 
 
 class Folder:
@@ -51,6 +57,27 @@ class Folder:
         found = (status.getPath().toString() for status in system.globStatus(path) or [])
         return sorted("/".join(match.split("/")[-depth:]) for match in found)
 
+    def names_descending(self, pattern: str) -> Iterator[str]:
+        """The names directly in the folder that match a pattern, last first. Each is fetched only when asked for."""
+        system, path = self._locate(pattern)
+        return (status.getPath().getName() for status in reversed(system.globStatus(path) or []))
+
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        system, path = self._locate()
+        return system.getContentSummary(path).getLength()
+
+    def directly_holds(self, file_uri: Column) -> Column:
+        """Whether a file that was found at or below this folder lies in the folder itself."""
+        depth = re.sub(_SCHEME_AND_HOST, "", self.uri()).rstrip("/").count("/") + 1
+        return F.regexp_replace(file_uri, _SCHEME_AND_HOST, "").rlike(f"^(/[^/]*){{{depth}}}$")
+
+    def remove_if_empty(self) -> None:
+        """Take back a folder that the caller has just made, if nothing was put in it."""
+        system, path = self._locate()
+        if not self.glob("*"):
+            system.delete(path, False)
+
     def move_to(self, target: Folder) -> None:
         """Rename the folder. The target must not exist."""
         system, path = self._locate()

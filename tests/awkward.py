@@ -191,6 +191,8 @@ class AwkwardTables:
         strays = ["history/old/AA.XQ.csv", "history/AA.XQ.csv.bak", "History/AA.XQ.csv", "AA.XQ.csv", "history/a.gz"]
         for stray in strays:
             yield stray, self.csv(6, 5)
+        yield "history/year=2023/B.csv", "Date\n2023-01-02,1,1,1,1,1,1"
+        yield "published/v=1/notes.txt", "notes"
 
     def csv(self, numbers: int, count: int, date_format: str | None = None) -> str:
         date_format = date_format or self.pick(["%Y-%m-%d", "%Y/%m/%d", "%-m/%-d/%Y", "%m/%d/%Y"])

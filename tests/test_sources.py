@@ -43,6 +43,14 @@ def test_a_large_file_is_split_over_tasks_and_keeps_its_line_numbers(spark, fold
         assert_same_rows(found.drop("path"), [*expected, ("SMALL", 2, "x")])
 
 
+@pytest.mark.parametrize("whole_file_bytes", [1, 1_000])
+def test_a_subfolder_named_like_a_partition_hides_no_file(folder, whole_file_bytes):
+    unpack(folder, dict.fromkeys(["history/A.csv", "history/year=2023/B.csv", "history/history/C.csv"], "Date\nx"))
+    assert rows_of(downloads.read_lines(folder, downloads.PRICE_FILES, whole_file_bytes)) == [
+        ("history/A.csv", "A", 2, "x")
+    ]
+
+
 def test_unpacking_keeps_every_byte_and_stays_inside_its_folder(folder, tmp_path):
     content = "﻿Date\r\né😀\n"
     unpack(folder, {"history/A.csv.gz": content, "../escaped.csv": "x", f"{tmp_path}/absolute.csv": "x"})
