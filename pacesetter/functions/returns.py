@@ -1,7 +1,9 @@
 """The total-return formula, and the two ways in which dividends reach it.
 
-A *mark* is a struct of `snap_date`, `close` and `paid`, the fund's dividends up to and including that day in
-millionths. The return between two days needs only their marks, so no series is ever range-joined to its dividends.
+A *mark* is a struct of `snap_date`, `close` and the fund's dividends up to and including that day. The return between
+two days needs only their marks, so no series is ever range-joined to its dividends. Ordinary amounts are summed
+exactly, as the whole millionths `paid`. Those too large for that are listed as `outsized`, and only added up within a
+period. So no amount has any effect on a period that it doesn't lie in.
 
 A *schedule* is an array of one fund's payouts in date order, each with its `snap_date`. It serves arbitrary periods.
 """
@@ -10,18 +12,30 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from pacesetter.functions.numbers import from_micros, to_micros
 
+# Amounts up to this, on every day of the calendar, still fit a 64-bit sum of millionths.
+ORDINARY_AMOUNT = 1e6
+
 
 def total_return_pct(start: Column, end: Column, dividends: Column | float = 0.0) -> Column:
     """The return in percent, with dividends taken off the start price. Null if nothing is left of that price."""
     return (F.try_divide(end, start - dividends) - 1) * 100
 
 
+def running_totals(amount: Column, days: WindowSpec) -> list[Column]:
+    """The `paid` and `outsized` of a mark, over a fund's days. The amount may be null."""
+    paid = F.sum(to_micros(_ordinary(amount)).cast("bigint")).over(days)
+    outsized = F.collect_list(F.when(F.abs(amount) > ORDINARY_AMOUNT, amount)).over(days)
+    return [paid.alias("paid"), outsized.alias("outsized")]
+
+
 def paid_between(start: Column, end: Column) -> Column:
     """The dividends after one mark and through another."""
-    return from_micros(end["paid"] - start["paid"])
+    outsized = F.slice(end["outsized"], F.array_size(start["outsized"]) + 1, F.array_size(end["outsized"]))
+    return F.aggregate(outsized, from_micros(end["paid"] - start["paid"]), lambda total, amount: total + amount)
 
 
 def return_between(start: Column, end: Column) -> Column:
@@ -52,4 +66,13 @@ def payouts_through(schedule: str, day: str) -> Column:
 
 def payout_total(schedule: Column | str) -> Column:
     """The sum of a schedule's amounts, to six decimals."""
-    return F.aggregate(schedule, F.lit(0.0), lambda total, payout: total + to_micros(payout["amount"]), from_micros)
+
+    def add(totals: Column, payout: Column) -> Column:
+        ordinary = _ordinary(payout["amount"])
+        return F.array(totals[0] + to_micros(ordinary), totals[1] + (payout["amount"] - ordinary))
+
+    return F.aggregate(schedule, F.expr("array(0D, 0D)"), add, lambda totals: from_micros(totals[0]) + totals[1])
+
+
+def _ordinary(amount: Column) -> Column:
+    return F.when(F.abs(amount) <= ORDINARY_AMOUNT, amount).otherwise(0.0)

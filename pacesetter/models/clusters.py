@@ -20,6 +20,7 @@ ASSET_CLASSES = 4
 
 # K-means can settle on a poor grouping, so it is started several times and the tightest result is kept.
 RESTARTS = 6
+MAX_STEPS = 100
 
 
 def movement_profiles(prices: DataFrame) -> DataFrame:
@@ -50,9 +51,12 @@ def cluster_funds(prices: DataFrame, classes: int = ASSET_CLASSES) -> DataFrame:
         return profiles.selectExpr("ticker", "0L AS cluster", "0D AS distance")
 
     # The row solver copes with fewer distinct profiles than classes, and the block solver doesn't.
-    kmeans = partial(KMeans, k=classes, solver="row", maxIter=100, tol=1e-5, predictionCol="cluster")
+    kmeans = partial(KMeans, k=classes, solver="row", maxIter=MAX_STEPS, tol=1e-5, predictionCol="cluster")
     models = concurrently(prices.sparkSession, *(partial(kmeans(seed=seed).fit, profiles) for seed in range(RESTARTS)))
-    assigned = min(models, key=lambda model: model.summary.trainingCost).transform(profiles)
+    settled = [model for model in models if model.summary.numIter < MAX_STEPS]
+    if not settled:
+        raise RuntimeError(f"the clusters did not converge in {MAX_STEPS} steps")
+    assigned = min(settled, key=lambda model: model.summary.trainingCost).transform(profiles)
 
     mean_profile = ", ".join(f"avg(profile[{month}])" for month in range(YEAR_MONTHS))
     one_per_class = assigned.groupBy("cluster").agg(F.expr(f"array({mean_profile}) AS centre"))

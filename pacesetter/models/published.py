@@ -12,9 +12,11 @@ from pacesetter.models.holdout import split_by_month
 from pacesetter.operators.study import MONTH_KEY, dividend_treatments
 from pacesetter.storage.scratch import materialize
 
-# The share of training examples that the fit uses. The rest are taken for slips in the figure or in a price.
-TRUSTED_SHARE = 0.9
+# An example has half the weight where its figure lies this many times further from the formula than the median one.
+HALF_WEIGHT_AT = 3
 
+# Figures are published to this many percentage points.
+_PRECISION = 0.01
 _RIDGE = 1e-3
 
 
@@ -23,8 +25,8 @@ def predict_published(prices: DataFrame, dividends: DataFrame, published: DataFr
 
     Issuers reinvest dividends, so the model starts from the reinvested return. It learns a linear correction from the
     year's price return, its dividends and the effect of reinvesting them, all of which lie within the year itself.
-    Figures are copied by hand and prices have bad ticks, so it is a trimmed least-squares fit. Without training data
-    the correction is 0.
+    Figures are copied by hand and prices have bad ticks, so every example trains, but with a weight that falls
+    with the square of its distance from the formula. Without training data the correction is 0.
     """
     price = F.coalesce(finite_or_null("price_pct"), F.lit(0.0))
     subtracted = F.coalesce(finite_or_null("subtracted_pct"), price)
@@ -39,10 +41,10 @@ def predict_published(prices: DataFrame, dividends: DataFrame, published: DataFr
     examples = materialize(examples, "examples").withColumn("features", array_to_vector("terms"))
     training, held_out = split_by_month(examples.withColumn("oddness", F.abs("correction")), "month")
 
-    limits = training.approxQuantile("oddness", [TRUSTED_SHARE], 0.001)
-    if limits:
-        regression = LinearRegression(labelCol="correction", solver="normal", regParam=_RIDGE)
-        predicted = regression.fit(training.where(F.col("oddness") <= limits[0])).transform(held_out)
+    if median := training.approxQuantile("oddness", [0.5], 0.001):
+        weight = 1 / (1 + (F.col("oddness") / (HALF_WEIGHT_AT * max(*median, _PRECISION))) ** 2)
+        regression = LinearRegression(labelCol="correction", weightCol="weight", solver="normal", regParam=_RIDGE)
+        predicted = regression.fit(training.withColumn("weight", weight)).transform(held_out)
     else:
         predicted = held_out.withColumn("prediction", F.lit(0.0))
     return predicted.selectExpr(

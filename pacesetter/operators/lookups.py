@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacesetter.functions.dates import month_of
-from pacesetter.functions.numbers import from_micros, to_micros
-from pacesetter.functions.returns import paid_between, payouts_through, return_between
+from pacesetter.functions.returns import paid_between, payouts_through, return_between, running_totals
 from pacesetter.operators import series
 from pacesetter.operators.skew import salted_join
 
+_NOTHING_PAID = "named_struct('snap_date', start_date, 'paid', 0L, 'outsized', array())"
+
 
 def as_of_join(
     requests: DataFrame, days: DataFrame, value: Column, cutoffs: Mapping[str, str], *, forward: bool = False
@@ -73,17 +74,18 @@ def period_dividends(requests: DataFrame, dividends: DataFrame, *, include_start
 
     Both come from two places in a schedule of running totals, so a fund that pays daily costs little more than others.
     """
-    paid = F.sum(to_micros(F.col("amount"))).over(series.by_day())
-    totals = series.daily_dividends(dividends).select("ticker", "snap_date", paid.alias("paid"))
+    running = running_totals(F.col("amount"), series.by_day())
+    totals = series.daily_dividends(dividends).select("ticker", "snap_date", *running)
     before = payouts_through("schedule", "start_date - 1" if include_start else "start_date")
-    micros = F.expr("schedule[through - 1].paid - coalesce(get(schedule, before - 1).paid, 0)")
+    opening = F.expr(f"coalesce(get(schedule, before - 1), {_NOTHING_PAID})")
+    paid = paid_between(opening, F.expr("get(schedule, through - 1)"))
     return (
         salted_join(requests, series.payout_schedules(totals), ["ticker"], "left")
         .withColumns({"before": before, "through": payouts_through("schedule", "end_date")})
         .select(
             "request_id",
             F.expr("greatest(through - before, 0L) AS payments"),
-            F.when(F.expr("through > before"), from_micros(micros)).alias("total_amount"),
+            F.when(F.expr("through > before"), paid).alias("total_amount"),
         )
     )
 

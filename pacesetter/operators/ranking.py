@@ -101,6 +101,32 @@ def leader_outcomes(listed: DataFrame, returns_with_outcome: DataFrame) -> DataF
     )
 
 
+def backtest(listed: DataFrame, returns_with_outcome: DataFrame) -> DataFrame:
+    """What 1 grew to by the end of each month from a basket's first with a leader through its last, without costs.
+
+    `rotation_value` moves into each month's leader, its `holding`, and stays put in a month without one. `hold_value`
+    is spread evenly over the funds that had a return in the first month, and never moved.
+    """
+    basket = Window.partitionBy("basket_id")
+    so_far, own = basket.orderBy("report_month"), Window.partitionBy("basket_id", "ticker").orderBy("report_month")
+    led_month = F.when(F.expr(_ranks("return_pct")), F.col("report_month"))
+    bought = F.max(led_month == F.col("first_month")).over(own)
+    return (
+        salted_join(listed, returns_with_outcome, ["ticker"])
+        .withColumns({"first_month": F.min(led_month).over(basket), "last_month": F.max(led_month).over(basket)})
+        .where("report_month BETWEEN first_month AND last_month")
+        .withColumn("held_value", F.when(bought, F.product("growth").over(own)))
+        .withColumn("best", leading("return_pct").over(Window.partitionBy(REPORT_KEY)))
+        .withColumn("holding", F.last("best.leader", ignorenulls=True).over(so_far))
+        .groupBy(*REPORT_KEY, "holding")
+        .agg(F.expr("max(IF(ticker = holding, growth, NULL)) AS growth"), F.expr("avg(held_value) AS hold_value"))
+        .withColumns({"rotation_value": F.product("growth").over(so_far), "before": F.lag("holding").over(so_far)})
+        .withColumn("peak_value", F.greatest(F.max("rotation_value").over(so_far), F.lit(1.0)))
+        .withColumn("switches", F.expr("count_if(holding <> before)").over(so_far))
+        .select(*REPORT_KEY, "holding", "rotation_value", "hold_value", "peak_value", "switches")
+    )
+
+
 def leader_agreement(entries: DataFrame) -> DataFrame:
     """The leader by computed `return_pct` beside the leader by `quoted_pct`, among entries that have both.
 

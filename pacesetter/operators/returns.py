@@ -17,6 +17,7 @@ YEAR_MONTHS = 12
 _DAYS_PER_YEAR = 365
 _NEWTON_STEPS = 64
 _NEWTON_TOLERANCE = 1e-13
+_UNSOLVED = 1e-9
 
 
 def month_marks(prices: DataFrame, dividends: DataFrame, through: Column | None = None, ahead: int = 0) -> DataFrame:
@@ -88,9 +89,12 @@ def returns_with_outcome(prices: DataFrame, dividends: DataFrame) -> DataFrame:
     """Each ticker's trailing `return_pct` for a report month, beside what that month then brought.
 
     `forward_pct` is the total return to the month's last close. `forward_change` is the change in price alone, as a
-    fraction of a positive starting price. Each of the three is null where it doesn't exist.
+    fraction of a positive starting price. Each of the three is null where it doesn't exist. `growth` is the factor
+    by which money in the fund grew, and 1 unless both closes and the start less the dividends are positive.
     """
     mark, outcome = F.col("mark"), F.expr("IF(next.snap_date >= report_month, next, NULL)")
+    invested = mark["close"] - paid_between(mark, outcome)
+    growth = F.when((mark["close"] > 0) & (outcome["close"] > 0) & (invested > 0), outcome["close"] / invested)
     return (
         month_marks(prices, dividends, ahead=1)
         .withColumns({"start": mark_at(-YEAR_MONTHS), "next": mark_at(1)})
@@ -101,6 +105,7 @@ def returns_with_outcome(prices: DataFrame, dividends: DataFrame) -> DataFrame:
             return_between(F.col("start"), mark).alias("return_pct"),
             return_between(mark, outcome).alias("forward_pct"),
             F.when(mark["close"] > 0, outcome["close"] / mark["close"] - 1).alias("forward_change"),
+            growth.otherwise(1.0).alias("growth"),
         )
     )
 
@@ -226,5 +231,5 @@ def _solve_log_rate(flows: str) -> Column:
                 (sums, flow) -> struct(
                     sums.value + {discounted} AS value, sums.slope + {discounted} * flow.years AS slope),
                 sums -> struct(guess.rate + ln(sums.value) * sums.value / sums.slope AS rate, ln(sums.value) AS gap))),
-            guess -> guess.rate)"""
+            guess -> IF(guess.gap < {_UNSOLVED}, guess.rate, raise_error('a rate of return did not converge')))"""
     )

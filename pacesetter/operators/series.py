@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from pacesetter.functions.dates import month_of
-from pacesetter.functions.numbers import finite_or_null, is_finite, to_micros
+from pacesetter.functions.numbers import finite_or_null, is_finite
+from pacesetter.functions.returns import running_totals
 from pacesetter.operators.skew import lowest_by
 from pacesetter.schemas import DAY_KEY
 
@@ -84,8 +85,7 @@ def interleave(closes: DataFrame, dividends: DataFrame) -> DataFrame:
 
 def running_mark() -> Column:
     """Over an interleaved series, each close's mark (see `functions.returns`), and null on other rows."""
-    paid = F.sum(to_micros(F.expr("coalesce(amount, 0D)"))).over(by_day())
-    return F.when(F.isnotnull("close"), F.struct("snap_date", "close", paid.alias("paid")))
+    return F.when(F.isnotnull("close"), F.struct("snap_date", "close", *running_totals(F.col("amount"), by_day())))
 
 
 def with_marks(closes: DataFrame, dividends: DataFrame) -> DataFrame:

@@ -59,6 +59,12 @@ def leader_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.leader_outcomes(members(baskets), returns.returns_with_outcome(prices, dividends))
 
 
+def rotation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How money would have grown in each basket's leader of the month, and in all its funds bought once and held."""
+    baskets, prices, dividends = _inputs(spark, data_dir)
+    return ranking.backtest(members(baskets), returns.returns_with_outcome(prices, dividends))
+
+
 def lookback_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each basket's leader by the last 1, 3, 6 and 12 months, to show how much the choice of period matters."""
     baskets, prices, dividends = _inputs(spark, data_dir)

@@ -30,18 +30,25 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def samples_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_dir(samples_dir: str) -> str:
+    return f"{samples_dir}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def large_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def medium_dir(samples_dir: str) -> str:
+    return f"{samples_dir}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_dir(samples_dir: str) -> str:
+    return f"{samples_dir}/sf0.1"
 
 
 @pytest.fixture(scope="session")
