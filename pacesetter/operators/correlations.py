@@ -11,12 +11,15 @@ from pacesetter.operators.baskets import members
 from pacesetter.operators.market import correlation
 from pacesetter.operators.skew import salted_join
 from pacesetter.session import shuffle_partitions
+from pacesetter.storage.scratch import materialize
 
 MIN_COMMON_MONTHS = 12
 
 # A basket's list is cut into blocks of this many tickers, and each pair of blocks is a unit of work.
 BLOCK_TICKERS = 32
 
+_PAIR = ["ticker_a", "ticker_b"]
+
 
 def monthly_changes(month_end_closes: DataFrame) -> DataFrame:
     """Each ticker's `growth` factor from one month's positive last close to the next's, by `month_number`."""
@@ -34,7 +37,7 @@ def basket_correlations(baskets: DataFrame, prices: DataFrame) -> DataFrame:
     """The correlation of monthly changes for each two funds of a basket that have a year of them in common.
 
     The result itself has a row per pair. To keep that from weighing on one task, a wide basket is spread by pairs of
-    blocks. A fund's changes travel as one array, and pairs are formed and reduced without being shuffled.
+    blocks. A pair is measured once, however many baskets have it, and a fund's changes travel as one array.
     """
     histories = (
         monthly_changes(series.month_end_closes(prices))
@@ -49,30 +52,34 @@ def basket_correlations(baskets: DataFrame, prices: DataFrame) -> DataFrame:
             "ticker", "first_month", "transform(sequence(first_month, last_month), month -> by_month[month]) AS changes"
         )
     )
-    placed = (
-        members(baskets)
-        .withColumn("block", F.expr(f"ordinal DIV {BLOCK_TICKERS}"))
-        .withColumn("last_block", F.max("block").over(Window.partitionBy("basket_id")))
-    )
-    funds = salted_join(placed, histories, ["ticker"]).selectExpr(
-        "basket_id",
-        "block",
-        "explode(sequence(0, last_block)) AS other",
-        "struct(ticker, first_month, changes) AS fund",
-    )
-    tile = ["basket_id", "block_a", "block_b"]
-    firsts = funds.selectExpr("basket_id", "block AS block_a", "other AS block_b", "fund AS a")
-    seconds = funds.selectExpr("basket_id", "other AS block_a", "block AS block_b", "fund AS b")
-    # The work lies in the join's output, so its small input must not be coalesced into few tasks.
-    return (
-        firsts.repartition(shuffle_partitions(baskets.sparkSession), *tile)
-        .join(seconds, tile)
-        .where("a.ticker < b.ticker")
-        .selectExpr("*", "posexplode(a.changes) AS (position, change_a)")
+    histories = materialize(histories, "histories")
+    pairs = materialize(_pairs(salted_join(members(baskets), histories, ["ticker"], "left_semi")), "pairs")
+    filled = pairs.select(_PAIR).distinct()
+    for side in "ab":
+        fund = histories.selectExpr(f"ticker AS ticker_{side}", f"struct(first_month, changes) AS {side}")
+        filled = salted_join(filled, fund, [f"ticker_{side}"], keys_from=pairs)
+    measured = (
+        filled.selectExpr("*", "posexplode(a.changes) AS (position, change_a)")
         .withColumn("change_b", F.expr("get(b.changes, a.first_month + position - b.first_month)"))
         .where("change_a IS NOT NULL AND change_b IS NOT NULL")
-        .groupBy(*tile, F.expr("a.ticker AS ticker_a"), F.expr("b.ticker AS ticker_b"))
+        .groupBy(_PAIR)
         .agg(F.expr("count(*) AS months"), correlation("change_a", "change_b").alias("correlation"))
         .where(F.col("months") >= MIN_COMMON_MONTHS)
-        .drop("block_a", "block_b")
+    )
+    return salted_join(pairs, measured, _PAIR).select("basket_id", *_PAIR, "months", "correlation")
+
+
+def _pairs(listed: DataFrame) -> DataFrame:
+    """Each two tickers of a basket in code-point order. Each pair of blocks is formed once."""
+    placed = listed.withColumn("block", F.expr(f"ordinal DIV {BLOCK_TICKERS}"))
+    placed = placed.withColumn("last_block", F.max("block").over(Window.partitionBy("basket_id")))
+    fund, tile = "struct(ordinal, ticker)", ["basket_id", "earlier", "later"]
+    firsts = placed.selectExpr("basket_id", "block earlier", "explode(sequence(block, last_block)) later", f"{fund} a")
+    seconds = placed.selectExpr("basket_id", "explode(sequence(0, block)) earlier", "block later", f"{fund} b")
+    # The work lies in the join's output, so its small input must not be coalesced into few tasks.
+    return (
+        firsts.repartition(shuffle_partitions(listed.sparkSession), *tile)
+        .join(seconds, tile)
+        .where("a.ordinal < b.ordinal")
+        .selectExpr("basket_id", "least(a.ticker, b.ticker) AS ticker_a", "greatest(a.ticker, b.ticker) AS ticker_b")
     )
