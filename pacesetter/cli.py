@@ -15,7 +15,7 @@ from pacesetter.plans.notices import read_notices, utc_now
 from pacesetter.queries.catalog import all_queries
 from pacesetter.session import build_session
 from pacesetter.sources.baskets import read_baskets
-from pacesetter.sources.tables import read_landed, read_table, stream_landed
+from pacesetter.sources.tables import read_landed, read_table
 from pacesetter.storage.folder import Folder
 from pacesetter.storage.store import Store
 from pacesetter.streaming.fetch_sessions import FetchSessions
@@ -81,8 +81,8 @@ def run_study(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def run_refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the feed and report on baskets that have entered a new month."""
-    baskets, feed = read_baskets(spark, args.baskets), read_landed(spark, args.feed, "market_feed")
-    return daily_refresh.refresh(Store(spark, args.store), baskets, feed, args.run_id or f"{utc_now():%Y%m%dT%H%M%S}")
+    baskets, run_id = read_baskets(spark, args.baskets), args.run_id or f"{utc_now():%Y%m%dT%H%M%S}"
+    return daily_refresh.refresh(Store(spark, args.store), baskets, args.feed, run_id)
 
 
 def run_catch_up(spark: SparkSession, args: Namespace) -> None:
@@ -119,17 +119,22 @@ def run_compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def run_repair_splits(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Find unrecorded unit splits and restate the history before them."""
+    """Restate the history before the unrecorded unit splits that published figures confirm."""
     return repairs.repair_splits(Store(spark, args.store), read_landed(spark, args.published, "published_returns"))
 
 
+def run_retire(spark: SparkSession, args: Namespace) -> None:
+    """Archive the history of the funds that no basket lists any more."""
+    repairs.retire_tickers(Store(spark, args.store), read_baskets(spark, args.baskets))
+
+
 def run_stream(spark: SparkSession, args: Namespace) -> None:
     """Run a stream on the files that have landed."""
     kind, store = _STREAMS[args.stream], Store(spark, args.store)
     if kind in _BASKET_STREAMS and not args.baskets:
         raise SystemExit(f"the {kind.name} stream needs --baskets")
     stream = kind(store, read_baskets(spark, args.baskets)) if kind in _BASKET_STREAMS else kind(store)
-    stream.start(stream_landed(spark, args.landing, stream.input_name), args.interval).awaitTermination()
+    stream.start(args.landing, args.interval).awaitTermination()
 
 
 def run_read(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -171,6 +176,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("correct", run_correct, "--store --feed", "--output")
     add("compact", run_compact, "--store")
     add("repair-splits", run_repair_splits, "--store --published", "--output")
+    add("retire", run_retire, "--store --baskets")
     add("stream", run_stream, "stream --store --landing", "--baskets --interval")
     add("read", run_read, "table --store", "--output")
     add("superseded", run_superseded, "--store")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacesetter import schemas
-from pacesetter.functions.dates import date_of, month_of
+from pacesetter.functions.dates import date_of, month_of, time_literal
 from pacesetter.functions.numbers import from_micros, is_finite, round_cents, to_micros
 from pacesetter.operators.series import counted
 from pacesetter.operators.skew import first_per_key, latest, salted_join, with_previous
@@ -20,6 +21,11 @@ from pacesetter.storage.scratch import materialize
 _SKETCH_BITS = 14
 
 
+def fetched_before(time: dt.datetime) -> Column:
+    """Whether a feed row was fetched before a time."""
+    return F.col("fetched_at") < time_literal(time)
+
+
 def price_rows(feed: DataFrame) -> DataFrame:
     """Every feed row as a price row in cents, with its fetch time."""
     rounded = feed.withColumns({name: round_cents(name) for name in schemas.PRICE_COLUMNS})

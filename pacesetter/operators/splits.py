@@ -1,6 +1,7 @@
 """Unit splits that nobody recorded: finding them in the prices, and restating the history before them.
 
 A split's `factor` is the new price over the old one: 0.5 where one unit became two, 4 where four became one.
+Ratios are compared by their logarithms throughout.
 """
 
 from __future__ import annotations
@@ -11,106 +12,144 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacesetter import schemas
+from pacesetter.functions.dates import month_number
 from pacesetter.functions.returns import paid_between
 from pacesetter.operators import series
 from pacesetter.operators.skew import salted_join
-from pacesetter.operators.study import MONTH_KEY, published_years
+from pacesetter.operators.study import MONTH_KEY, earlier_month, published_figures
 from pacesetter.storage.scratch import materialize
 
-# The ratios in which funds split or merge their units.
-SPLIT_RATIOS = (1.5, 2, 2.5, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 25, 30, 40, 50)
+CONFIRMED, CANDIDATE = "published", "unconfirmed"
 
-# A close this many times above or below the median of the five around it is a bad tick.
-BAD_TICK_RATIO = 1.25
+# Closes further apart than this lie on different levels. Eleven units for ten is the smallest split that shows.
+LEVEL = math.log(1.08)
 
-# How far an ordinary day's move may take a step from its split ratio.
-RATIO_TOLERANCE = 0.06
+# How far a step may lie from its factor, and how much more for each square root of a day between its two closes.
+TOLERANCE, DAILY_MOVE = 0.03, 0.02
 
-# Markets can move this much by themselves, or anything during a longer halt, so such steps need the issuer's word.
-UNAIDED_MIN_RATIO = 2
-UNAIDED_MAX_GAP_DAYS = 7
+# A history that starts this early in a month stands in for the end of the month before.
+START_SLACK_DAYS = 7
+
+# A split's ratio is a multiple of one of these fractions. The coarser, the likelier.
+_GRAINS = [(100, 1), (10, 1), (5, 1), *((1, parts) for parts in range(1, 11))]
+_GRAIN_ODDS, _RATIO_NOISE = 3, 0.01
 
 
 def find_splits(prices: DataFrame, dividends: DataFrame, published: DataFrame) -> DataFrame:
-    """The splits in the stored prices, each with the `evidence` that it rests on.
+    """The splits in the stored prices, and the steps that might be splits, told apart by their `evidence`.
 
-    A split shows as a lasting step by one of the usual ratios that no payout explains. So can a crash, but issuers'
-    published returns include a crash and not a split. Where published years span a step they decide, by majority
-    (`published`). Otherwise only a large overnight step is taken for a split (`ratio`).
+    A split shows as a lasting step by a simple fraction that no payout explains, anywhere in a history. So can a
+    crash, and the prices can't tell which it is. But an issuer's published return includes a crash and not a split.
+    A step is `CONFIRMED` if most published years across it differ from the prices by just that step, and they then
+    give its factor. A step that no published year speaks to is only a `CANDIDATE`.
     """
-    steps = materialize(_split_like_steps(prices, dividends), "steps")
-    unaided = f"greatest(factor, 1 / factor) >= {UNAIDED_MIN_RATIO} AND gap_days <= {UNAIDED_MAX_GAP_DAYS}"
+    levels = materialize(_steps_and_month_ends(prices, dividends), "levels")
+    steps = levels.where(f"abs(step) > {LEVEL}").selectExpr("ticker", "snap_date AS split_date", "step", "gap_days")
     return (
-        steps.join(_issuer_votes(steps, published_years(prices, published)), ["ticker", "split_date"], "left")
-        .where(f"coalesce(support > 0.5, {unaided})")
-        .withColumn("evidence", F.expr("IF(support IS NULL, 'ratio', 'published')"))
+        steps.join(_issuer_votes(steps, _misfits(levels, published)), ["ticker", "split_date"], "left")
+        .where("support IS NULL OR support > 0.5")
+        .withColumn("estimate", F.coalesce("implied", "step"))
+        .withColumn("factor", _simple_fraction("estimate"))
+        .where(f"abs(estimate - ln(factor)) <= {TOLERANCE} AND factor <> 1")
+        .withColumn("observed_ratio", F.exp("step"))
+        .withColumn("evidence", F.when(F.isnull("support"), CANDIDATE).otherwise(CONFIRMED))
         .selectExpr(*schemas.UNIT_SPLITS.names)
     )
 
 
-def restate_prices(prices: DataFrame, splits: DataFrame) -> DataFrame:
-    """All price rows, with the prices and volumes of those before a split expressed in today's units."""
-    scale = F.col("scale")
-    restated = {name: F.col(name) * scale for name in schemas.PRICE_COLUMNS}
-    restated["volume"] = F.expr("IF(scale = 1, volume, try_cast(rint(volume / scale) AS BIGINT))")
-    return _with_scale(prices, splits).withColumns(restated).selectExpr(*prices.columns)
+def confirmed(splits: DataFrame) -> DataFrame:
+    """The part of `find_splits` that is safe to restate."""
+    return splits.where(F.col("evidence") == CONFIRMED)
 
 
-def restate_dividends(dividends: DataFrame, splits: DataFrame) -> DataFrame:
-    """All dividend rows, with the amounts of those before a split expressed per unit of today."""
-    return _with_scale(dividends, splits).withColumn("amount", F.expr("amount * scale")).selectExpr(*dividends.columns)
+def restate(rows: DataFrame, splits: DataFrame) -> DataFrame:
+    """All price or dividend rows, with the prices, volumes and amounts of those before a split in today's units."""
+    restated = {name: F.col(name) * F.col("scale") for name in (*schemas.PRICE_COLUMNS, "amount")}
+    restated["volume"] = F.expr("IF(scale = 1, volume, try_cast(rint(volume / scale) AS BIGINT))")
+    return _with_scale(rows, splits).select(*(restated.get(name, F.col(name)).alias(name) for name in rows.columns))
 
 
-def _split_like_steps(prices: DataFrame, dividends: DataFrame) -> DataFrame:
-    """Steps near a split ratio. A running median drops bad ticks but keeps any level that lasts three days."""
-    by_day = series.by_day()
-    around = [F.lead("close", offset).over(by_day) for offset in range(-2, 3)]
-    steady = (
-        series.with_marks(series.daily_closes(prices.where("close > 0")), dividends)
-        .withColumn("around", F.sort_array(F.array(*around)))
-        .where(f"around[0] IS NOT NULL AND close BETWEEN around[2] / {BAD_TICK_RATIO} AND around[2] * {BAD_TICK_RATIO}")
-    )
-    before, mark = F.col("before"), F.col("mark")
+def _steps_and_month_ends(prices: DataFrame, dividends: DataFrame) -> DataFrame:
+    """The closes that start a history, end a month or follow a `step`, with the `worth` of a unit and its payouts.
+
+    Bad ticks are left out first: a close needs two of its six neighbours on its level. Beyond either end of a
+    history its first or last close is taken to go on, so that a step may lie right at an end.
+    """
+    by_day, close = series.by_day(), F.col("close")
+    whole = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ends = {-1: F.first(close).over(whole), 1: F.last(close).over(whole)}
+    around = (F.coalesce(F.lead(close, side * n).over(by_day), end) for side, end in ends.items() for n in (1, 2, 3))
+    alike = sum((F.abs(F.log(other) - F.log(close)) <= LEVEL).cast("int") for other in around)
+    marked = series.with_marks(series.daily_closes(prices.where("close > 0")), dividends.where("amount > 0"))
     return (
-        steady.withColumn("before", F.lag("mark").over(by_day))
-        .where(f"abs(ln(close / before.close)) > {math.log(BAD_TICK_RATIO)}")
-        .withColumn("observed_ratio", (mark["close"] + paid_between(before, mark)) / before["close"])
-        .withColumn("factor", _nearest_factor(F.col("observed_ratio")))
-        .where(f"abs(ln(observed_ratio / factor)) <= {RATIO_TOLERANCE}")
-        .selectExpr(
-            "ticker",
-            "snap_date AS split_date",
-            "factor",
-            "observed_ratio",
-            "datediff(snap_date, before.snap_date) AS gap_days",
-        )
+        marked.withColumn("alike", alike)
+        .where("alike >= 2")
+        .withColumns({"before": F.lag("mark").over(by_day), "next_date": F.lead("snap_date").over(by_day)})
+        .withColumn("reinvested", F.coalesce(F.log1p(paid_between(F.col("before"), F.col("mark")) / close), F.lit(0)))
+        .withColumn("worth", F.log(close) + F.sum("reinvested").over(by_day))
+        .withColumn("step", F.expr("ln(close) + reinvested - ln(before.close)"))
+        .where(f"before IS NULL OR abs(step) > {LEVEL} OR (next_date <= last_day(snap_date)) IS NOT TRUE")
+        .selectExpr("ticker", "snap_date", "worth", "step", "datediff(snap_date, before.snap_date) AS gap_days")
     )
 
 
-def _nearest_factor(ratio: Column) -> Column:
-    factors = F.expr(f"array({', '.join(f'{usual}D, 1D / {usual}D' for usual in SPLIT_RATIOS)})")
-    ranked = F.transform(factors, lambda factor: F.struct(F.abs(F.log(ratio / factor)), factor.alias("factor")))
-    return F.array_min(ranked)["factor"]
+def _misfits(levels: DataFrame, published: DataFrame) -> DataFrame:
+    """For each published year, its `start` and `end`, and the `misfit` by which the prices exceed the figure."""
+    stand_ins = levels.where(f"step IS NULL AND day(snap_date) <= {START_SLACK_DAYS}")
+    return (
+        levels.withColumn("month", F.trunc("snap_date", "month"))
+        .unionByName(stand_ins.withColumn("month", F.expr("add_months(trunc(snap_date, 'month'), -1)")))
+        .groupBy(MONTH_KEY)
+        .agg(F.expr("max(struct(snap_date, worth)) AS end"))
+        .withColumn("month_number", month_number("month"))
+        .withColumn("start", earlier_month("end", 12, 12))
+        .join(published_figures(published), MONTH_KEY)
+        .selectExpr(*MONTH_KEY, "start", "end", "end.worth - start.worth - ln(1 + published_pct / 100) AS misfit")
+        .where("misfit IS NOT NULL")
+    )
 
 
 def _issuer_votes(steps: DataFrame, years: DataFrame) -> DataFrame:
-    """For each step, as `support`, the share of published years that fit better once it is undone.
+    """For each step, the `support` for its being a split, and the size `implied` by the years that say so.
 
-    Years that span several steps can't tell them apart, so only those that span the fewest have a vote.
+    A year's misfit is the sum of its splits. It votes for the reading of this step and of its other steps that
+    comes closest to that, and not at all if none is close, as after a slip in the figure. A year that spans several
+    steps counts for less.
     """
     year = Window.partitionBy(MONTH_KEY)
+    readings = ", ".join(
+        f"struct(abs({rest} - IF({is_split}, step, 0)) AS error, {is_split} AS is_split, {rest} AS implied)"
+        for is_split in ("false", "true")
+        for rest in ("misfit", "misfit - (all_steps - step)")
+    )
+    spanned = {"steps": F.count("*"), "all_steps": F.sum("step"), "all_gaps": F.sum("gap_days")}
     return (
         years.join(steps, "ticker")
-        .where("split_date > start.snap_date AND split_date <= end.snap_date AND published_pct > -100")
-        .withColumns({"steps": F.count("*").over(year), "all_steps": F.sum(F.log("factor")).over(year)})
-        .withColumn("misfit", F.expr("ln(end.close / start.close) - all_steps - ln(1 + published_pct / 100)"))
-        .groupBy("ticker", "split_date", "steps")
-        .agg(F.expr("avg(int(abs(misfit) < abs(misfit + ln(factor)))) AS support"))
+        .where("split_date > start.snap_date AND split_date <= end.snap_date")
+        .withColumns({name: total.over(year) for name, total in spanned.items()})
+        .withColumn("vote", F.expr(f"least({readings})"))
+        .where(f"vote.error <= {TOLERANCE} + {DAILY_MOVE} * sqrt(all_gaps)")
+        .withColumn("fewest", F.min("steps").over(Window.partitionBy("ticker", "split_date", "vote.is_split")))
         .groupBy("ticker", "split_date")
-        .agg(F.expr("min_by(support, steps) AS support"))
+        .agg(
+            F.expr("sum(int(vote.is_split) / steps / steps) / sum(1 / steps / steps) AS support"),
+            F.expr("median(vote.implied) FILTER (WHERE vote.is_split AND steps = fewest) AS implied"),
+        )
     )
 
 
+def _simple_fraction(log_ratio: str) -> Column:
+    """The fraction that best trades closeness to a ratio against simplicity."""
+    ratio = f"exp(abs({log_ratio}))"
+
+    def candidate(units: int, parts: int) -> str:
+        more = f"greatest(rint({ratio} * {parts} / {units}), 1) * {units}"
+        cost = f"pow(ln({more} / {parts} / {ratio}) / {_RATIO_NOISE}, 2) + {_GRAIN_ODDS * math.log(parts / units)}D"
+        return f"struct({cost} AS cost, IF({log_ratio} > 0, {more} / {parts}, {parts} / ({more})) AS factor)"
+
+    return F.expr(f"least({', '.join(candidate(*grain) for grain in _GRAINS)}).factor")
+
+
 def _with_scale(rows: DataFrame, splits: DataFrame) -> DataFrame:
     """Add `scale`, the product of the factors of all later splits. It is 1 for undated rows."""
     of_tickers = splits.groupBy("ticker").agg(F.expr("sort_array(collect_list(struct(split_date, factor))) AS splits"))

@@ -16,14 +16,17 @@ from pacesetter.plans import loading, summaries
 from pacesetter.plans.notices import notice_on_failure
 from pacesetter.plans.reporting import write_monthly_reports
 from pacesetter.schemas import REPORT_KEY
+from pacesetter.sources.tables import list_landed, read_landed
 from pacesetter.storage.scratch import materialize
 from pacesetter.storage.store import Store
 
 
-def refresh(store: Store, baskets: DataFrame, feed: DataFrame, run_id: str) -> DataFrame:
+def refresh(store: Store, baskets: DataFrame, feed: DataFrame | str, run_id: str) -> DataFrame:
     """Run the refresh, and return for each basket its watermarks and, if it got a report, its leader.
 
     Args:
+        feed: the folder in which the feed lands, or its rows. Given the folder, a run skips the files that the last
+            finished one has read, unless a ticker is new or has to be read from further back.
         run_id: the scheduler's name for this run, such as its date. Repeating a finished run changes nothing.
     """
     with notice_on_failure(store, "daily refresh"):
@@ -33,17 +36,18 @@ def refresh(store: Store, baskets: DataFrame, feed: DataFrame, run_id: str) -> D
         return store.refresh_outcomes.append(report(store, baskets), run_id)
 
 
-def load(store: Store, baskets: DataFrame, feed: DataFrame, run_id: str) -> None:
+def load(store: Store, baskets: DataFrame, feed: DataFrame | str, run_id: str) -> None:
     """Stage the feed and merge it into the history."""
     stage(store, baskets, feed, run_id)
     loading.for_each_target(store, merge)
 
 
-def stage(store: Store, baskets: DataFrame, feed: DataFrame, run_id: str) -> None:
+def stage(store: Store, baskets: DataFrame, feed: DataFrame | str, run_id: str) -> None:
     """Clear what earlier runs left in staging, and stage the first version of each bar and payout since the overlap."""
     if all(target.staging.written(run_id) is not None for target in loading.targets(store).values()):
         return
-    recent = loading.recent_feed(feed, baskets, _opening(store))
+    starts = store.refresh_starts.replace(watermarks.read_starts(baskets, _opening(store)), run_id)
+    recent = _unread_feed(store, feed, starts, run_id) if isinstance(feed, str) else loading.recent_feed(feed, starts)
 
     def restage(target: loading.Target) -> None:
         loading.set_undated_aside(target)
@@ -55,7 +59,7 @@ def stage(store: Store, baskets: DataFrame, feed: DataFrame, run_id: str) -> Non
 
 def merge(target: loading.Target) -> None:
     """Insert what `stage` left for one table."""
-    loading.insert_missing(target.table, target.staging.read())
+    loading.insert_missing(target, target.staging.read())
 
 
 def report(store: Store, baskets: DataFrame) -> DataFrame:
@@ -67,6 +71,22 @@ def report(store: Store, baskets: DataFrame) -> DataFrame:
     return moves.join(store.monthly_reports.read(), REPORT_KEY, "left").select(*schemas.REFRESH_OUTCOMES.names)
 
 
+def _unread_feed(store: Store, landing: str, starts: DataFrame, run_id: str) -> DataFrame:
+    """The landed rows from the tickers' starts on, but for those that the last finished run had on offer already."""
+    spark, finished = store.spark, store.refresh_outcomes.last_label()
+    files = store.refresh_files.replace(list_landed(spark, landing), run_id)
+    read_files, read_starts = store.refresh_files.written(finished), store.refresh_starts.written(finished)
+    everything = read_landed(spark, landing, "market_feed")
+    if read_files is None:
+        return loading.recent_feed(everything, starts)
+
+    new_paths = [file.path for file in files.join(read_files, files.columns, "left_anti").collect()]
+    compared = starts.join(read_starts.selectExpr("ticker", "read_from AS former", "true AS known"), "ticker", "left")
+    moved_back = compared.where("known IS NULL OR coalesce(read_from < former, former IS NOT NULL)")
+    reopened = loading.recent_feed(everything, materialize(moved_back.select(starts.columns), "starts"))
+    return loading.recent_feed(read_landed(spark, new_paths, "market_feed"), starts).unionByName(reopened)
+
+
 def _opening(store: Store) -> DataFrame:
     """Each ticker's last date as it was when the first run since the last finished one began."""
     label = f"after-{store.refresh_outcomes.version()}"

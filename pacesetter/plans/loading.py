@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from bisect import bisect_right
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 from itertools import accumulate
 from typing import NamedTuple, TypeVar
@@ -12,13 +12,11 @@ from typing import NamedTuple, TypeVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacesetter.functions.dates import month_of
-from pacesetter.operators import watermarks
+from pacesetter.operators import splits, watermarks
 from pacesetter.operators.feed import dividend_rows, price_rows
 from pacesetter.operators.merges import missing_rows
 from pacesetter.operators.skew import salted_join
 from pacesetter.session import concurrently
-from pacesetter.storage.scratch import materialize
 from pacesetter.storage.store import Store
 from pacesetter.storage.table import StoredTable, no_rows
 
@@ -30,6 +28,9 @@ STAGING_CUTOFF = dt.date(2000, 1, 1)
 # A merge broadcasts the tickers of at most this many rows of its batch.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# A scan is told the tickers that it is after if they are no more than this. Otherwise only the join picks them.
+MAX_PUSHED_TICKERS = 500
+
 
 class Target(NamedTuple):
     """A history table, with the way from the feed into it."""
@@ -38,13 +39,19 @@ class Target(NamedTuple):
     staging: StoredTable
     undated: StoredTable
     table: StoredTable
+    splits: StoredTable
+
+    def in_stored_units(self, rows: DataFrame) -> DataFrame:
+        """Incoming rows, which are as traded on their day, restated for the splits that have been repaired."""
+        return splits.restate(rows, self.splits.read()) if self.splits.version() else rows
 
 
 def targets(store: Store) -> dict[str, Target]:
     """The two tables that a load fills, by name."""
+    repaired = store.unit_splits
     return {
-        "prices": Target(price_rows, store.load_prices, store.undated_prices, store.prices),
-        "dividends": Target(dividend_rows, store.load_dividends, store.undated_dividends, store.dividends),
+        "prices": Target(price_rows, store.load_prices, store.undated_prices, store.prices, repaired),
+        "dividends": Target(dividend_rows, store.load_dividends, store.undated_dividends, store.dividends, repaired),
     }
 
 
@@ -54,55 +61,88 @@ def for_each_target(store: Store, step: Callable[[Target], Result]) -> dict[str,
     return dict(zip(named, concurrently(store.spark, *(partial(step, target) for target in named.values()))))
 
 
-def recent_feed(feed: DataFrame, baskets: DataFrame, last_dates: DataFrame) -> DataFrame:
-    """The part of the landed feed that the baskets need, given how far each ticker reaches.
+def recent_feed(feed: DataFrame, starts: DataFrame) -> DataFrame:
+    """`watermarks.feed_since` for a written table of starts, with filters that let the scan skip most of the feed.
 
-    The start dates are written out first. The earliest then goes into the feed's scan, which skips older files, and
-    the feed isn't shuffled if they are few enough to broadcast.
+    One dead or unstored ticker would void a bound on the date. So the feed is read in two parts: from the usual
+    start on for all tickers, and before it for the few that lag.
     """
-    starts = materialize(watermarks.read_starts(baskets, last_dates), "starts")
-    earliest, all_bounded = starts.selectExpr("min(read_from)", "every(read_from IS NOT NULL)").first()
-    return watermarks.feed_since(feed.where(F.col("snap_date") >= earliest) if all_bounded else feed, starts)
-
-
-def insert_missing(table: StoredTable, batch: DataFrame) -> DataFrame:
+    usual, earliest, all_bounded = starts.selectExpr(
+        "approx_percentile(read_from, 0.25)", "min(read_from)", "every(read_from IS NOT NULL)"
+    ).first()
+    day = F.col("snap_date")
+    recent = watermarks.feed_since(feed.where(day >= usual), starts)
+    lagging = starts.where(F.isnull("read_from") | (F.col("read_from") < usual))
+    tickers = [row.ticker for row in lagging.take(MAX_PUSHED_TICKERS + 1)]
+    older = feed.where((day < usual) | day.isNull()) if usual else feed
+    if all_bounded:
+        older = older.where(day >= earliest)
+    if len(tickers) <= MAX_PUSHED_TICKERS:
+        older = older.where(F.col("ticker").isin(tickers))
+    return recent.unionByName(watermarks.feed_since(older, lagging))
+
+
+def insert_missing(target: Target, batch: DataFrame, days: Mapping[dt.date, int] | None = None) -> DataFrame:
     """Insert the batch's first offer for each key that the table lacks, and return those rows as stored.
 
-    Stored rows never change, so the first write wins and doing this twice is harmless. An empty batch isn't written.
-    The batch is read several times, so it should be a written table.
+    Stored rows never change, so the first write wins and doing this twice is harmless. If no row is missing, the
+    table stays as it is. The batch is read several times, so it should be a written table.
+
+    Args:
+        days: the batch's `rows_by_day`, if that is at hand.
     """
-    sizes = table.rows_by_month(batch)
-    return _insert(table, batch, rows_near(table, batch, sizes), list(sizes))
+    days = rows_by_day(batch) if days is None else days
+    if not days:
+        return no_rows(target.table.spark, target.table.schema)
+    return target.table.append(unstored(target, batch, days).drop("fetched_at"), months=months_of(days))
 
 
 def load_feed(store: Store, feed: DataFrame) -> dict[str, DataFrame]:
-    """Do `insert_missing` for the bars and the payouts of feed rows. Returns the inserted rows by table name.
+    """Do `insert_missing` for the bars and the payouts of feed rows. Returns the inserted rows by table name."""
+    days = rows_by_day(feed)
+    return for_each_target(store, lambda target: insert_missing(target, target.offers(feed), days))
+
+
+def rows_by_day(rows: DataFrame) -> dict[dt.date, int]:
+    """How many dated rows each day has. The calendar bounds the result."""
+    return dict(rows.groupBy("snap_date").count().dropna().collect())
 
-    A feed has nearly all tickers, so the months that it touches are compared whole.
-    """
-    months = store.prices.months_of(feed)
-    return for_each_target(store, lambda to: _insert(to.table, to.offers(feed), to.table.read(months), months))
 
+def months_of(days: Collection[dt.date]) -> list[dt.date]:
+    """The months in which some days lie."""
+    return sorted({day.replace(day=1) for day in days})
 
-def rows_near(table: StoredTable, batch: DataFrame, sizes: Mapping[dt.date, int]) -> DataFrame:
-    """The stored rows that could share a key with a batch, whose number of rows in each month is `sizes`.
 
-    A few new or lagging funds reach into every month, and shouldn't make a merge shuffle the whole history. So in the
-    months in which the batch is thinnest, only its own tickers get past the scan.
+def unstored(target: Target, batch: DataFrame, days: Mapping[dt.date, int]) -> DataFrame:
+    """What `insert_missing` would insert, with its fetch times."""
+    return target.in_stored_units(missing_rows(batch, rows_near(target.table, batch, days)))
+
+
+def rows_near(table: StoredTable, batch: DataFrame, days: Mapping[dt.date, int]) -> DataFrame:
+    """The stored rows that could share a key with a batch, whose number of rows on each day is `days`.
+
+    A few new, late or lagging funds reach far back, and shouldn't make a merge shuffle the whole history. So only the
+    batch's days get past the scan, and on the days on which it is thinnest only its own tickers.
     """
-    thinnest_first = sorted(sizes, key=sizes.get)
-    thin_count = bisect_right(list(accumulate(map(sizes.get, thinnest_first))), MAX_BROADCAST_ROWS)
+
+    def on(rows: DataFrame, some: Sequence[dt.date]) -> DataFrame:
+        listed = ", ".join(f"DATE '{day}'" for day in some)
+        return rows.where(f"snap_date IN ({listed})" if some else "false")
+
+    thinnest_first = sorted(days, key=days.get)
+    thin_count = bisect_right(list(accumulate(map(days.get, thinnest_first))), MAX_BROADCAST_ROWS)
     thin, thick = thinnest_first[:thin_count], thinnest_first[thin_count:]
-    tickers = batch.where(month_of("snap_date").isin(thin)).select("ticker").distinct()
-    return table.read(thin).join(F.broadcast(tickers), "ticker", "left_semi").unionByName(table.read(thick))
+    tickers = F.broadcast(on(batch, thin).select("ticker").distinct())
+    near = on(table.read(months_of(thin)), thin).join(tickers, "ticker", "left_semi")
+    return near.unionByName(on(table.read(months_of(thick)), thick)) if thick else near
 
 
 def upsert(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> None:
-    """Store rows, one per key, in place of all that have their keys. Only their months are rewritten, in one write."""
+    """Store rows, one per key, in place of all that have their keys. Only their tickers' months are rewritten."""
     months = table.months_of(rows)
     if months:
-        kept = salted_join(table.read(months), rows.select(*key), key, "left_anti")
-        table.replace_months(kept.unionByName(rows.select(*table.schema.names)), months=months)
+        kept = salted_join(table.read_keys(rows, months), rows.select(*key), key, "left_anti")
+        table.replace_keys(kept.unionByName(rows.select(*table.schema.names)), months=months)
 
 
 def after_clearing(staged: DataFrame) -> DataFrame:
@@ -117,17 +157,11 @@ def purge_staging(store: Store) -> dict[str, DataFrame]:
 
 def set_undated_aside(target: Target) -> None:
     """Copy the staged rows that can't be merged, for want of a date, to where someone can look at them."""
-    undated = target.staging.read().where("snap_date IS NULL")
-    target.undated.append(undated, label=f"staging-{target.staging.version()}")
+    if (version := target.staging.version()) or target.staging.origin:
+        target.undated.append(target.staging.read().where("snap_date IS NULL"), label=f"staging-{version}")
 
 
 def merge_staged(target: Target) -> DataFrame:
     """Merge a staging table into its history table, insert only. Returns the inserted rows."""
     set_undated_aside(target)
-    return insert_missing(target.table, target.staging.read())
-
-
-def _insert(table: StoredTable, batch: DataFrame, stored: DataFrame, months: Sequence[dt.date]) -> DataFrame:
-    if not months:
-        return no_rows(table.spark, table.schema)
-    return table.append(missing_rows(batch, stored).drop("fetched_at"), months=months)
+    return insert_missing(target, target.staging.read())

@@ -37,13 +37,13 @@ def notice_on_failure(store: Store, job: str) -> Iterator[None]:
     try:
         yield
     except Exception as error:
-        subject = f"There was an error with the {job} run"
+        subject = f"Failed: {job}"
         notice = {
             "job": job,
             "failed_at": utc_now().isoformat(),
             "cause": f"{type(error).__name__}: {error}",
             "subject": subject,
-            "body": f"{subject}:<pre>{html.escape(traceback.format_exc())}</pre>",
+            "body": f"<h3>{subject}</h3><pre>{html.escape(traceback.format_exc())}</pre>",
         }
         try:
             (store.folder / _FOLDER).write_text(f"{uuid.uuid4().hex}.json", json.dumps(notice))

@@ -1,4 +1,4 @@
-"""Upkeep of the history, for what insert-only loading leaves wrong: repeats, corrections, holes and unit splits."""
+"""Upkeep of the history, for what insert-only loads leave: repeats, corrections, holes, splits, dead funds."""
 
 from __future__ import annotations
 
@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacesetter.operators import merges, splits
+from pacesetter.operators.baskets import tracked_tickers
 from pacesetter.operators.feed import latest_bars
 from pacesetter.operators.returns import trailing_returns
-from pacesetter.plans.loading import load_feed, upsert
+from pacesetter.operators.skew import salted_join
+from pacesetter.plans.loading import Target, for_each_target, load_feed, targets, upsert
 from pacesetter.plans.notices import notice_on_failure
 from pacesetter.plans.summaries import month_ends
 from pacesetter.schemas import DAY_KEY
@@ -38,7 +40,8 @@ def apply_corrections(store: Store, feed: DataFrame) -> DataFrame:
     """Bring stored bars to the feed's latest version and insert missing ones. Returns the bars that changed."""
     with notice_on_failure(store, "price correction"):
         stored = store.prices.read(store.prices.months_of(feed))
-        corrections = materialize(merges.price_corrections(latest_bars(feed), stored), "corrections")
+        incoming = targets(store)["prices"].in_stored_units(latest_bars(feed))
+        corrections = materialize(merges.price_corrections(incoming, stored), "corrections")
         upsert(store.prices, corrections, DAY_KEY)
         return corrections
 
@@ -59,7 +62,9 @@ def backfill(store: Store, feed: DataFrame) -> DataFrame:
 
 
 def repair_splits(store: Store, published: DataFrame) -> DataFrame:
-    """Find unrecorded unit splits and restate the prices and dividends before them. Returns the splits.
+    """Restate the prices and dividends before every unit split that published figures confirm. Returns the splits.
+
+    Only the affected tickers' earlier months are written. Later loads restate what they bring in by the same splits.
 
     Restating twice would be wrong. So the splits are first stored as pending, under a label that then marks each table
     as done, and go into `unit_splits` last. A restart finishes pending splits instead of looking for new ones.
@@ -68,13 +73,35 @@ def repair_splits(store: Store, published: DataFrame) -> DataFrame:
         label = f"split-repair-after-{store.unit_splits.version()}"
         found = store.pending_splits.written(label)
         if found is None:
-            found = materialize(splits.find_splits(store.prices.read(), store.dividends.read(), published), "splits")
+            found = splits.find_splits(store.prices.read(), store.dividends.read(), published)
+            found = materialize(splits.confirmed(found), "splits")
             if found.isEmpty():
                 return found
             store.pending_splits.replace(found, label)
-        concurrently(
-            store.spark,
-            lambda: store.prices.replace(splits.restate_prices(store.prices.read(), found), label),
-            lambda: store.dividends.replace(splits.restate_dividends(store.dividends.read(), found), label),
-        )
+        last_changed = found.groupBy("ticker").agg(F.expr("last_day(max(split_date) - 1) AS through"))
+
+        def restate(target: Target) -> None:
+            rows = salted_join(target.table.read(), last_changed, ["ticker"]).where("snap_date <= through")
+            target.table.replace_keys(splits.restate(rows.drop("through"), found), label)
+
+        for_each_target(store, restate)
         return store.unit_splits.append(found, label)
+
+
+def retire_tickers(store: Store, baskets: DataFrame) -> None:
+    """Move all rows of the tickers that no basket lists to the archive tables, unchanged.
+
+    The rows are archived first, under the version of the table that they come from. So a restart after a stop only
+    removes them, and a run that finds none writes nothing.
+    """
+    with notice_on_failure(store, "retirement"):
+        listed = materialize(tracked_tickers(baskets).select("ticker"), "listed")
+
+        def retire(target: Target) -> None:
+            live, archive = target.table, store.table(f"archived_{target.table.folder.name}")
+            label, unlisted = f"from-{live.version()}", salted_join(live.read(), listed, ["ticker"], "left_anti")
+            if archive.written(label) is not None or not unlisted.isEmpty():
+                archived = archive.append(unlisted, label).select("ticker").distinct()
+                live.replace(salted_join(live.read(), archived, ["ticker"], "left_anti"))
+
+        for_each_target(store, retire)

@@ -19,9 +19,18 @@ from pacesetter.storage.scratch import materialize
 from pacesetter.storage.store import Store
 
 
+def unreported(store: Store, months: DataFrame) -> DataFrame:
+    """The rows whose `basket_id` and `report_month` have neither a report nor a line in the log.
+
+    Every job and stream asks this before it writes a report, so that none repeats another's.
+    """
+    reported = store.monthly_reports.read().select(REPORT_KEY).union(store.report_log.read().select(REPORT_KEY))
+    return months.join(reported.distinct(), REPORT_KEY, "left_anti")
+
+
 def write_monthly_reports(store: Store, baskets: DataFrame, due: DataFrame) -> None:
     """Write the report for each due `basket_id` and `report_month` that has a leader and no report yet."""
-    unwritten = materialize(due.join(store.monthly_reports.read(), REPORT_KEY, "left_anti"), "due")
+    unwritten = materialize(unreported(store, due), "due")
     last_month = unwritten.agg(F.max("report_month")).first()[0]
     if last_month is None:
         return

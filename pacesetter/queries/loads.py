@@ -14,7 +14,8 @@ from pacesetter.operators.unions import labelled_union
 from pacesetter.plans import daily_refresh, loading, repairs, reporting, setup, summaries
 from pacesetter.queries.trials import added_history, trial_store
 from pacesetter.schemas import DAY_KEY, REPORT_KEY
-from pacesetter.sources.tables import read_table, read_tables
+from pacesetter.sources.tables import read_table, table_paths
+from pacesetter.storage.scratch import materialize
 from pacesetter.storage.store import Store
 
 _RUN_ID = "trial"
@@ -53,7 +54,7 @@ def merge_dividends(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily refresh from empty staging, retry it, and return each basket's watermarks and leader."""
     store = trial_store(spark, data_dir, "prices", "dividends")
-    baskets, feed = read_tables(spark, data_dir, "baskets", "market_feed")
+    baskets, (feed,) = read_table(spark, data_dir, "baskets"), table_paths(data_dir, "market_feed").values()
     daily_refresh.refresh(store, baskets, feed, _RUN_ID)
     return daily_refresh.refresh(store, baskets, feed, _RUN_ID)
 
@@ -64,7 +65,7 @@ def daily_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     The stop comes after the prices are merged. That is the harder case, as the watermarks have moved by then.
     """
     store = trial_store(spark, data_dir, "prices", "dividends", "load_prices", "load_dividends")
-    baskets, feed = read_tables(spark, data_dir, "baskets", "market_feed")
+    baskets, (feed,) = read_table(spark, data_dir, "baskets"), table_paths(data_dir, "market_feed").values()
     daily_refresh.stage(store, baskets, feed, _RUN_ID)
     daily_refresh.merge(loading.targets(store)["prices"])
 
@@ -124,6 +125,26 @@ def repair_split_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def retire_tickers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive unlisted funds twice, and return where each ticker's rows are and by how long it held the watermark."""
+    store, baskets = trial_store(spark, data_dir, "prices", "dividends"), read_table(spark, data_dir, "baskets")
+    repairs.retire_tickers(store, baskets)
+    repairs.retire_tickers(store, baskets)
+    names = ("live_prices", "live_dividends", "archived_prices", "archived_dividends")
+    tickers = (
+        labelled_union("place", {name: store.table(name.removeprefix("live_")).read() for name in names})
+        .groupBy("ticker")
+        .agg(
+            F.expr("bool_or(startswith(place, 'archived')) AS retired"),
+            *(F.expr(f"count_if(place = '{name}') AS {name}") for name in names),
+            F.expr("max(snap_date) FILTER (WHERE endswith(place, 'prices')) AS last_date"),
+        )
+    )
+    tickers = materialize(tickers, "tickers")
+    behind = F.datediff(tickers.where("NOT retired").agg(F.min("last_date")).scalar(), "last_date").cast("bigint")
+    return tickers.withColumn("held_back_days", F.when(behind < 0, 0).otherwise(behind))
+
+
 def _copy_tables(store: Store, data_dir: str, *names: str) -> Store:
     setup.append_batches(store, {name: read_table(store.spark, data_dir, name) for name in names})
     return store

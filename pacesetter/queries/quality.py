@@ -29,5 +29,5 @@ def price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unit_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unrecorded splits that a repair would restate, with the evidence for each."""
+    """The unrecorded splits that a repair would restate, and the unconfirmed steps that someone should look at."""
     return splits.find_splits(*read_tables(spark, data_dir, "prices", "dividends", "published_returns"))

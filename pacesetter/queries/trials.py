@@ -1,11 +1,19 @@
-"""Stores for trial runs on a data folder."""
+"""Stores for trial runs on a data folder, and a trial of an edit to the baskets."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pacesetter.operators.baskets import members
+from pacesetter.operators.feed import fetched_before
+from pacesetter.operators.unions import labelled_union
 from pacesetter.sources.tables import table_paths
 from pacesetter.storage.store import Store
+from pacesetter.streaming.ingest import FeedIngest
+from pacesetter.streaming.replay import replay, resume
 
 
 def trial_store(spark: SparkSession, data_dir: str, *tables: str) -> Store:
@@ -16,3 +24,27 @@ def trial_store(spark: SparkSession, data_dir: str, *tables: str) -> Store:
 def added_history(store: Store) -> dict[str, DataFrame]:
     """The prices and dividends that loads have inserted into a trial store, read back, by table name."""
     return {"prices": store.prices.appended(), "dividends": store.dividends.appended()}
+
+
+def try_basket_edit(store: Store, before: DataFrame, after: DataFrame, feed: DataFrame, at: dt.datetime) -> DataFrame:
+    """Stream a feed with one set of baskets, restart with another at some time, and once more at the end.
+
+    Returns each ticker that either lists: its `change`, where its loading starts, what it gained and its last date.
+    """
+    replay(FeedIngest(store, before), feed.where(fetched_before(at)), "fetched_at", deliveries=2)
+    edited = FeedIngest(store, after)
+    replay(edited, feed.where(~fetched_before(at)), "fetched_at", deliveries=2)
+    resume(edited)
+    facts = {"before": members(before), "after": members(after), "stored": store.prices.read(), **added_history(store)}
+    change = "CASE WHEN every(fact <> 'before') THEN 'added' WHEN every(fact <> 'after') THEN 'removed' ELSE 'kept' END"
+    tickers = (
+        labelled_union("fact", facts)
+        .groupBy("ticker")
+        .agg(
+            F.expr(f"{change} AS change"),
+            *(F.expr(f"count_if(fact = '{name}') AS {name}_added") for name in ("prices", "dividends")),
+            F.expr("max(snap_date) FILTER (WHERE fact = 'stored') AS last_date"),
+        )
+    )
+    listed = tickers.join(edited.read_starts.read(), "ticker")
+    return listed.select("ticker", "change", "read_from", "prices_added", "dividends_added", "last_date")

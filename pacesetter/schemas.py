@@ -44,6 +44,8 @@ STAGED_DIVIDENDS = columns(DIVIDENDS, fetched_at=TIME)
 # Results that jobs and streams keep.
 LAST_DATES = columns(ticker=TEXT, last_date=DATE)
 READ_STARTS = columns(ticker=TEXT, read_from=DATE)
+BASKET_WATERMARKS = columns(basket_id=LONG, watermark=DATE)
+LANDED_FILES = columns(path=TEXT, bytes=LONG, modified_ms=LONG)
 CLOSES = columns(ticker=TEXT, snap_date=DATE, close=DOUBLE)
 REJECTED_LINES = columns(path=TEXT, line_number=LONG, reason=TEXT, line=TEXT)
 COMPACTED_KEYS = columns(ticker=TEXT, snap_date=DATE, source_rows=LONG)
@@ -84,8 +86,7 @@ CHANGE_REPORTS = columns(PAGE_REPORTS, pulled_at=TIME)
 PULL_COMPARISONS = columns(ticker=TEXT, current_frac=DOUBLE, logged_frac=DOUBLE, logged_at=TIME, changed=FLAG)
 SNAPSHOT_CHANGES = columns(RETURN_SNAPSHOTS, previous_frac=DOUBLE)
 PAGE_LEADERS = columns(basket_id=LONG, leader=TEXT, return_frac=DOUBLE, fetched_at=TIME, quoted_tickers=LONG)
-CLOSED_MONTHS = columns(basket_id=LONG, report_month=DATE, fired_at=TIME)
-MONTH_CLOSINGS = columns(CLOSED_MONTHS, leader=TEXT, return_pct=DOUBLE, subject=TEXT, body=TEXT)
+MONTH_CLOSINGS = columns(basket_id=LONG, report_month=DATE, fired_at=TIME, leader=TEXT, return_pct=DOUBLE)
 DAY_VERSIONS = columns(ticker=TEXT, snap_date=DATE, fetched_at=TIME, close=DOUBLE, dividend=DOUBLE)
 MONTHLY_BARS = columns(
     ticker=TEXT,

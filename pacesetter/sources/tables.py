@@ -21,15 +21,25 @@ INPUT_SCHEMAS = {
     "return_snapshots": schemas.RETURN_SNAPSHOTS,
 }
 
+# A stream works off a backlog in batches of about this size, oldest files first.
+MAX_BATCH_BYTES = 64 << 30
 
-def read_landed(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """All Parquet files at or below a path, as rows of the named input."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).option("recursiveFileLookup", True).parquet(path)
 
+def read_landed(spark: SparkSession, path: str | list[str], name: str) -> DataFrame:
+    """All Parquet files at or below one or more paths, as rows of the named input."""
+    return spark.read.load(path, "parquet", INPUT_SCHEMAS[name], recursiveFileLookup=True)
 
-def stream_landed(spark: SparkSession, path: str, name: str) -> DataFrame:
+
+def list_landed(spark: SparkSession, path: str) -> DataFrame:
+    """The files that `read_landed` would read, as `schemas.LANDED_FILES`. None of them is opened."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("path", "length AS bytes", "unix_millis(modificationTime) AS modified_ms")
+
+
+def stream_landed(spark: SparkSession, path: str, name: str, batch_bytes: int | None = MAX_BATCH_BYTES) -> DataFrame:
     """The Parquet files that land at or below a path, as a stream of rows of the named input."""
-    return spark.readStream.schema(INPUT_SCHEMAS[name]).option("recursiveFileLookup", True).parquet(path)
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.schema(INPUT_SCHEMAS[name]).options(recursiveFileLookup=True, **limit).parquet(path)
 
 
 def table_paths(data_dir: str, *names: str) -> dict[str, str]:

@@ -28,11 +28,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def _shared_root(spark: SparkSession) -> Folder:
+    """Only a session that runs in a single process may do without the setting."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return Folder(spark, configured)
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pacesetter-"))
-    return Folder(spark, context.getCheckpointDir())
+    return Folder(spark, f"file:{tempfile.gettempdir()}")

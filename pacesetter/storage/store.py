@@ -44,6 +44,10 @@ class Store:
     dividends = _Table(schemas.DIVIDENDS, dated_by="snap_date")
     return_snapshots = _Table(schemas.RETURN_SNAPSHOTS)
 
+    # The history of funds that no basket lists any more.
+    archived_prices = _Table(schemas.PRICES)
+    archived_dividends = _Table(schemas.DIVIDENDS)
+
     # Staging.
     load_prices = _Table(schemas.STAGED_PRICES)
     load_dividends = _Table(schemas.STAGED_DIVIDENDS)
@@ -76,6 +80,8 @@ class Store:
 
     # What runs found and did. Restarts go by these.
     refresh_openings = _Table(schemas.LAST_DATES)
+    refresh_starts = _Table(schemas.READ_STARTS)
+    refresh_files = _Table(schemas.LANDED_FILES)
     refresh_outcomes = _Table(schemas.REFRESH_OUTCOMES)
     pull_comparisons = _Table(schemas.PULL_COMPARISONS)
     compacted_keys = _Table(schemas.COMPACTED_KEYS)

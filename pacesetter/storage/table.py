@@ -1,37 +1,55 @@
 """A Parquet table whose writes take effect whole or not at all.
 
 Plain Parquet has no MERGE or DELETE, and Spark can't overwrite a folder that it is reading. So every write goes to
-a new numbered folder, and counts once Spark has put its `_SUCCESS` marker there:
+a new numbered folder, and counts once a manifest names it (see `manifest`):
 
     prices/000001.append/stored_month=2024-03-01/part-...parquet
     prices/000002.append.2024-04-29/stored_month=2024-04-01/part-...parquet
 
-Nothing is changed in place or deleted. A stop midway loses no row, and a DataFrame that was read before a write
-goes on showing the table as it was. A table takes one writer at a time.
+No row is changed in place or deleted. A stop midway loses none, and a DataFrame that was read before a write goes
+on showing the table as it was. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import re
-from collections.abc import Collection, Sequence
-from typing import NamedTuple
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pacesetter.functions.dates import month_of
+from pacesetter.operators.skew import salted_join
+from pacesetter.operators.unions import union_all
 from pacesetter.storage.folder import Folder
+from pacesetter.storage.manifest import (
+    APPEND,
+    MERGE,
+    MERGE_ALL,
+    PARTITION,
+    REPLACE,
+    REPLACE_KEYS,
+    REPLACE_MONTHS,
+    Batch,
+    Manifest,
+    Manifests,
+)
 
-APPEND, REPLACE, REPLACE_MONTHS = "append", "replace", "replace-months"
 SCHEMA_FILE = "_schema.txt"
 
+# A partition that has grown to more folders than this is merged.
+MAX_FOLDERS = 8
+
 Months = Collection[dt.date] | None
 
-_PARTITION = "stored_month"
 _LABEL = re.compile(r"[A-Za-z0-9_-]*")
 
+# Spark's name for the partition of rows without a date.
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
+
 # Rows of up to this many months are written without a shuffle.
 _FEW_MONTHS = 6
 
@@ -43,28 +61,6 @@ class SchemaMismatch(ValueError):
     """Rows or stored files don't have the columns that their table declares."""
 
 
-class Batch(NamedTuple):
-    """One completed write, as the name of its folder describes it."""
-
-    number: int
-    mode: str
-    label: str = ""
-
-    @classmethod
-    def parse(cls, name: str) -> Batch:
-        number, mode, *label = name.split(".")
-        return cls(int(number), mode, *label)
-
-    @property
-    def name(self) -> str:
-        return f"{self.number:06d}.{self.mode}.{self.label}".rstrip(".")
-
-
-def _since_last_replace(batches: Sequence[Batch]) -> list[Batch]:
-    replaced_at = max((batch.number for batch in batches if batch.mode == REPLACE), default=0)
-    return [batch for batch in batches if batch.number >= replaced_at]
-
-
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
@@ -79,7 +75,7 @@ class StoredTable:
 
     Args:
         folder: where the table lies.
-        schema: its columns.
+        schema: its columns. The key that `replace_keys` goes by is the `ticker`, or else the `basket_id`.
         dated_by: in a table of tickers, a date column by whose month the files are partitioned.
         origin: an existing Parquet dataset that the table starts from. It is read in place and never changed.
     """
@@ -90,59 +86,72 @@ class StoredTable:
         self.schema = schema
         self.dated_by = dated_by
         self.origin = origin
+        self._manifests = Manifests(folder)
 
     def create(self) -> None:
         """Create the table unless it exists, in which case it must have the declared columns."""
         declared, stored = self.schema.simpleString(), self.folder.read_text(SCHEMA_FILE)
         if stored is None:
+            self._manifests.folder.create()
             self.folder.write_text(SCHEMA_FILE, declared)
         elif stored != declared:
             raise SchemaMismatch(f"{self.folder.path} holds {stored}, not {declared}")
 
-    def batches(self) -> list[Batch]:
-        """The completed writes, oldest first."""
-        return sorted(Batch.parse(marker.split("/")[0]) for marker in self.folder.glob("[0-9]*/_SUCCESS"))
-
     def version(self) -> int:
         """The number of the latest completed write, or 0."""
-        return max((batch.number for batch in self.batches()), default=0)
+        return self._manifests.latest().batch.number
+
+    def last_label(self) -> str:
+        """The label of the latest write that has one, or ""."""
+        return next((manifest.batch.label for manifest in self._manifests.since(0) if manifest.batch.label), "")
 
     def written(self, label: str) -> DataFrame | None:
         """The rows that were written under a label, or None if no such write was completed."""
-        batch = next((batch for batch in self.batches() if label and batch.label == label), None)
+        batch = label and self._manifests.labelled(label)
         return self._scan([batch.name]) if batch else None
 
     def appended(self, since: int = 0) -> DataFrame | None:
-        """The rows that were added after a version, or None if rows have also been replaced since then."""
-        later = [batch for batch in self.batches() if batch.number > since]
-        return self._scan([batch.name for batch in later]) if all(batch.mode == APPEND for batch in later) else None
+        """The rows that were added after a version, or None if they can't be told any more.
 
-    def rows_by_month(self, rows: DataFrame) -> dict[dt.date, int]:
-        """How many of some dated rows belong to each partition of this table. The calendar bounds the result."""
-        return dict(rows.groupBy(month_of(self.dated_by)).count().dropna().collect())
+        That is so if rows have also been replaced since then, or if superseded folders have been deleted.
+        """
+        later = [entry.batch for entry in self._manifests.since(since) if entry.batch.mode not in (MERGE, MERGE_ALL)]
+        if all(batch.mode == APPEND and (self.folder / batch.name).exists() for batch in later):
+            return self._scan([batch.name for batch in later])
+        return None
+
+    def months_changed(self, since: int) -> list[dt.date] | None:
+        """The months that were written to after a version, or None if the table is undated or was replaced whole."""
+        partitions = set()
+        for batch, _, folders, _ in self._manifests.since(since):
+            if batch.mode == REPLACE or not self.dated_by:
+                return None
+            partitions.update(part for part, own in folders.items() if Batch.parse(own[-1]) == batch)
+        return sorted(map(dt.date.fromisoformat, partitions - {_UNDATED}))
 
     def months_of(self, rows: DataFrame) -> list[dt.date]:
-        """The partitions of this table that some dated rows belong to."""
-        return sorted(self.rows_by_month(rows))
+        """The partitions of this table that some dated rows belong to. The calendar bounds the result."""
+        return sorted(month for (month,) in rows.select(month_of(self.dated_by)).dropna().distinct().collect())
 
     def read(self, months: Months = None) -> DataFrame:
         """The table's current rows. With `months`, only the files of those months are opened."""
-        live = _since_last_replace(self.batches())
-        folders, rewritten = self._live_folders(live, months)
-        if self.origin is None or any(batch.mode == REPLACE for batch in live):
-            return self._scan(folders)
-        inherited = self._read_origin(months, rewritten)
-        return inherited.unionByName(self._scan(folders)) if folders else inherited
+        return self._read(self._manifests.latest(), None if months is None else list(map(str, months)))
+
+    def read_keys(self, rows: DataFrame, months: Months = None) -> DataFrame:
+        """The current rows that `replace_keys` would replace by some rows, which lie in `months` if that is given."""
+        keys = self._with_partition(rows).select(self._key).distinct()
+        return salted_join(self._with_partition(self.read(months)), keys, self._key, "left_semi").drop(PARTITION)
 
     def superseded(self) -> list[str]:
         """The paths of folders whose rows have all been replaced. They may be deleted while no job is unfinished."""
-        batches = self.batches()
-        live = _since_last_replace(batches)
-        outdated = [batch.name for batch in batches[: len(batches) - len(live)]]
-        if self.dated_by:
-            current = set(self._live_folders(live, None)[0])
-            outdated += [folder for batch in live for folder in self._partitions(batch) if folder not in current]
-        return [(self.folder / folder).path for folder in outdated]
+        current = {folder for own in self._manifests.latest().folders.values() for folder in own}
+        in_use, last_label, outdated = set(map(Batch.parse, current)), self.last_label(), []
+        for batch, *_ in self._manifests.since(0):
+            if batch in in_use:
+                outdated += set(self.folder.glob(f"{batch.name}/{PARTITION}=*")) - current
+            elif not batch.label or batch.label != last_label:
+                outdated += self.folder.glob(batch.name)
+        return [(self.folder / folder).path for folder in sorted(outdated)]
 
     def check(self, rows: DataFrame) -> DataFrame:
         """Rows in the table's column order and types. Raises `SchemaMismatch` if they don't fit."""
@@ -169,6 +178,13 @@ class StoredTable:
             raise ValueError(f"{self.folder.path} is not partitioned by month")
         return self._write(rows, REPLACE_MONTHS, label, months)
 
+    def replace_keys(self, rows: DataFrame, label: str = "", months: Months = None) -> DataFrame:
+        """Like `append`, but the rows take the place of all that have their key and, in a dated table, their month.
+
+        Nothing else is written. The older rows are left out when the table is read, until their partition is merged.
+        """
+        return self._write(rows, REPLACE_KEYS, label, months)
+
     def _write(self, rows: DataFrame, mode: str, label: str, months: Months) -> DataFrame:
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label may hold only letters, digits, '-' and '_': {label!r}")
@@ -176,54 +192,103 @@ class StoredTable:
             return earlier
         rows = self.check(rows)
         self.create()
-        attempts = [Batch.parse(name).number for name in self.folder.glob("[0-9]*")]
-        batch = Batch(max(attempts, default=0) + 1, mode, label)
-        writer = self._by_month(rows, months).write.partitionBy(_PARTITION) if self.dated_by else rows.write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet((self.folder / batch.name).path)
-        return self._scan([batch.name])
-
-    def _by_month(self, rows: DataFrame, months: Months) -> DataFrame:
+        before = self._merge_crowded(self._manifests.latest())
+        after = self._add_batch(before, rows, mode, label, spread=months is None or len(months) > _FEW_MONTHS)
+        return self._scan([] if after is before else [after.batch.name])
+
+    def _add_batch(
+        self, before: Manifest, rows: DataFrame, mode: str, label: str, spread: bool, merged: Collection[str] = ()
+    ) -> Manifest:
+        """An unlabelled write that changes no partition leaves the table as it was."""
+        batch = Batch(before.batch.number + 1, mode, label)
+        while (self.folder / batch.name).exists():
+            batch = batch._replace(number=batch.number + 1)
+        target = self.folder / batch.name
+        writer = self._by_month(rows, spread).write.partitionBy(PARTITION) if self.dated_by else rows.write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(target.path)
+        written = self.folder.glob(f"{batch.name}/{PARTITION}=*") if self.dated_by else [batch.name]
+        if not (written or label or mode == REPLACE):
+            target.remove_if_empty()
+            return before
+        after = before.after(batch, written, merged)
+        self._manifests.commit(after)
+        return after
+
+    def _merge_crowded(self, manifest: Manifest) -> Manifest:
+        """Join the smaller appends of each full partition. One with replaced keys has to be rewritten whole."""
+        crowded = {part: own for part, own in manifest.folders.items() if len(own) >= MAX_FOLDERS}
+        whole = [part for part, own in crowded.items() if any(map(_replaces_keys, own))]
+        smaller = [
+            folder
+            for part in crowded.keys() - whole
+            for folder in sorted(crowded[part], key=lambda name: -(self.folder / name).size())[MAX_FOLDERS // 2 :]
+        ]
+        if whole:
+            manifest = self._add_batch(manifest, self._read(manifest, whole), MERGE_ALL, "", spread=True)
+        if smaller:
+            rows = self._scan(smaller) if self.dated_by else self._scan(smaller).hint("rebalance")
+            manifest = self._add_batch(manifest, rows, MERGE, "", spread=True, merged=smaller)
+        return manifest
+
+    def _by_month(self, rows: DataFrame, spread: bool) -> DataFrame:
         """Every task writes a file for each month that it sees, so rows of many months are first cut into ranges.
 
         Ranges are sampled to be of equal size, and a row's source task breaks ties, so even the copies of one key
         are spread. Files are sorted, which keeps a ticker's month together for the aggregates that read it.
         """
-        order = [_PARTITION, "ticker", self.dated_by]
-        rows = rows.withColumn(_PARTITION, month_of(self.dated_by))
-        if months is None or len(months) > _FEW_MONTHS:
+        order = [PARTITION, "ticker", self.dated_by]
+        rows = rows.withColumn(PARTITION, month_of(self.dated_by))
+        if spread:
             rows = rows.withColumn("source", F.spark_partition_id()).repartitionByRange(*order, "source").drop("source")
         return rows.sortWithinPartitions(*order)
 
-    def _partitions(self, batch: Batch) -> list[str]:
-        return self.folder.glob(f"{batch.name}/{_PARTITION}=*")
+    def _read(self, manifest: Manifest, partitions: Sequence[str] | None) -> DataFrame:
+        """A folder's layer is the number of times that keys of its partition had been replaced when it was written."""
+        layers, replacing = defaultdict(list), defaultdict(list)
+        for part in manifest.folders if partitions is None else partitions:
+            layer = 0
+            for folder in manifest.folders.get(part, []):
+                if _replaces_keys(folder):
+                    layer += 1
+                    replacing[layer].append(folder)
+                layers[layer].append(folder)
+        rows = {layer: self._scan(folders) for layer, folders in layers.items()}
+        if self.origin is not None and manifest.rewritten is not None:
+            rows[-1] = self._read_origin(partitions, manifest.rewritten)
+        if not replacing:
+            return union_all(rows.values()) if rows else self._scan([])
+        replacements = self._layered({layer: self._scan(folders) for layer, folders in replacing.items()})
+        newest = replacements.groupBy(self._key).agg(F.max("layer").alias("newest"))
+        current = salted_join(self._layered(rows), newest, self._key, "left").where("(layer < newest) IS NOT TRUE")
+        return current.select(*self.schema.names)
 
-    def _live_folders(self, live: Sequence[Batch], months: Months) -> tuple[list[str], set[str]]:
-        """The folders that hold current rows, and the months that a write has replaced."""
-        if self.dated_by is None:
-            return [batch.name for batch in live], set()
-        folders: dict[str, list[str]] = {}
-        rewritten: set[str] = set()
-        for batch in live:
-            for folder in self._partitions(batch):
-                month = folder.rpartition("=")[2]
-                if batch.mode == REPLACE_MONTHS:
-                    rewritten.add(month)
-                    folders.pop(month, None)
-                folders.setdefault(month, []).append(folder)
-        wanted = folders if months is None else map(str, months)
-        return [folder for month in wanted for folder in folders.get(month, [])], rewritten
-
-    def _read_origin(self, months: Months, rewritten: Collection[str]) -> DataFrame:
+    @property
+    def _key(self) -> list[str]:
+        return ["ticker" if "ticker" in self.schema.names else "basket_id", PARTITION]
+
+    def _partition(self) -> Column:
+        return F.coalesce(month_of(self.dated_by).cast("string"), F.lit(_UNDATED)) if self.dated_by else F.lit("")
+
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(PARTITION, self._partition())
+
+    def _layered(self, layers: Mapping[int, DataFrame]) -> DataFrame:
+        return self._with_partition(union_all(rows.withColumn("layer", F.lit(n)) for n, rows in layers.items()))
+
+    def _read_origin(self, partitions: Sequence[str] | None, rewritten: Sequence[str]) -> DataFrame:
         rows = self.spark.read.schema(self.schema).parquet(self.origin)
-        if months is not None:
-            earliest = min(months, default=dt.date.max)
-            rows = rows.where((F.col(self.dated_by) >= earliest) & month_of(self.dated_by).isin(*months))
-        if rewritten:
-            rows = rows.where(~month_of(self.dated_by).cast("string").isin(*rewritten) | F.isnull(self.dated_by))
-        return rows
+        if partitions is not None:
+            rows = rows.where(self._partition().isin(*partitions))
+            if self.dated_by and partitions and _UNDATED not in partitions:
+                rows = rows.where(f"{self.dated_by} >= DATE '{min(partitions)}'")
+        return rows.where(~self._partition().isin(*rewritten)) if rewritten else rows
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(*((self.folder / folder).path for folder in folders))
+
+
+def _replaces_keys(folder: str) -> bool:
+    return Batch.parse(folder).mode == REPLACE_KEYS

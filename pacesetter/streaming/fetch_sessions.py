@@ -2,66 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pacesetter import schemas
-from pacesetter.functions.dates import epoch_seconds
-from pacesetter.storage.table import no_rows
+from pacesetter.functions.dates import date_of, epoch_seconds
+from pacesetter.storage.scratch import materialize
 from pacesetter.streaming.base import StoreStream
 
-# Fetches at most this far apart belong to one session.
-SESSION_GAP = "36 hours"
-
-# A session is kept open this long after its gap has run out.
-GRACE = "1 hour"
-
-# Spark keeps a session as its grouping columns and then its aggregates in order, but not under their names.
-_STATE_ROW = """STRUCT<ticker: STRING, window: STRUCT<start: TIMESTAMP, end: TIMESTAMP>,
-                       first_fetch: TIMESTAMP_NTZ, last_fetch: TIMESTAMP_NTZ, feed_rows: BIGINT, newest_bar: DATE>"""
+# Fetches at most this far apart belong to one session. It must be a day or more.
+SESSION_GAP_SECONDS = 36 * 3600
 
 
 class FetchSessions(StoreStream):
-    """Groups fetches in session windows, and appends each session to `fetch_sessions` when it has ended.
+    """Keeps `fetch_sessions` up to date from a feed that may arrive in any order. A ticker's last may still grow.
 
-    The feed must arrive in order of fetch time.
+    Spark's session windows drop a fetch that lands after their watermark. Here the sessions live in a table, so a
+    fetch joins or bridges them however late it is. A batch rewrites the sessions of its own tickers only.
     """
 
     name = "fetch-sessions"
     input_name = "market_feed"
-    keeps_state = True
-    # Each task merges its own rows into sessions first, so a hot ticker's fetches aren't shuffled one by one.
-    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        return (
-            rows.withColumn("event_time", F.timestamp_seconds(epoch_seconds("fetched_at")))
-            .withWatermark("event_time", GRACE)
-            .groupBy("ticker", F.session_window("event_time", SESSION_GAP))
-            .agg(
-                F.expr("min(fetched_at) AS first_fetch"),
-                F.expr("max(fetched_at) AS last_fetch"),
-                F.expr("count(*) AS feed_rows"),
-                F.expr("max(snap_date) AS newest_bar"),
-            )
-            .drop("session_window")
-        )
 
     def write(self, batch: DataFrame, label: str) -> None:
-        if self.store.fetch_sessions.written(label) is None:
-            self.store.fetch_sessions.append(batch, label)
-        else:
-            # The state moves on only if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-
-    def open_sessions(self) -> DataFrame:
-        """The sessions that haven't ended, read from the stream's state."""
-        spark = self.store.spark
-        if not self.checkpoint.glob("commits/[0-9]*"):
-            return no_rows(spark, schemas.FETCH_SESSIONS)
-        state = spark.read.format("statestore").load(self.checkpoint.path)
-        return state.select(F.col("value").cast(_STATE_ROW)).select("value.*").drop("window")
-
-    def all_sessions(self) -> DataFrame:
-        """Ended and open sessions together, as of a stream that has stopped."""
-        return self.store.fetch_sessions.read().unionByName(self.open_sessions())
+        fetches = batch.selectExpr(
+            "ticker", "fetched_at first_fetch", "fetched_at last_fetch", "1L feed_rows", "snap_date newest_bar"
+        )
+        # A day's fetches share a session, so a hot ticker is down to a row per day before it meets in one task.
+        days = materialize(_combined(fetches.withColumn("session", date_of("first_fetch"))), "fetch-days")
+        stored = self.store.fetch_sessions
+        stored.replace_keys(_joined_up(stored.read_keys(days).unionByName(days)), label)
+
+
+def _joined_up(stretches: DataFrame) -> DataFrame:
+    """Join a ticker's stretches that overlap or lie within the gap of each other."""
+    in_order = Window.partitionBy("ticker").orderBy("first_fetch")
+    reached = F.max(epoch_seconds("last_fetch")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = stretches.withColumn("after_break", epoch_seconds("first_fetch") - reached > SESSION_GAP_SECONDS)
+    return _combined(marked.withColumn("session", F.count_if("after_break").over(in_order)))
+
+
+def _combined(stretches: DataFrame) -> DataFrame:
+    sessions = stretches.groupBy("ticker", "session").agg(
+        F.expr("min(first_fetch) AS first_fetch"),
+        F.expr("max(last_fetch) AS last_fetch"),
+        F.expr("sum(feed_rows) AS feed_rows"),
+        F.expr("max(newest_bar) AS newest_bar"),
+    )
+    return sessions.drop("session")

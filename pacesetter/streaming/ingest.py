@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame
 
 from pacesetter import schemas
 from pacesetter.operators import watermarks
-from pacesetter.plans.loading import load_feed
+from pacesetter.operators.baskets import tracked_tickers
+from pacesetter.operators.skew import is_small
+from pacesetter.plans import loading, summaries
+from pacesetter.storage.scratch import materialize
 from pacesetter.storage.store import Store
 from pacesetter.storage.table import StoredTable
 from pacesetter.streaming.base import StoreStream
@@ -19,7 +22,9 @@ from pacesetter.streaming.base import StoreStream
 class FeedIngest(StoreStream):
     """Inserts tracked tickers' new bars and payouts. The feed must arrive in order of fetch time.
 
-    Rows are accepted from the overlap before the watermarks that the baskets had when the stream first started.
+    The baskets' lists are read anew at every start. A ticker's rows are accepted from the overlap before the
+    watermarks that its baskets had when it was first listed. An added ticker is caught up from all that has landed,
+    and a removed one is no longer loaded.
     """
 
     name = "ingest"
@@ -29,18 +34,34 @@ class FeedIngest(StoreStream):
         super().__init__(store)
         self.baskets = baskets
         self.read_starts = StoredTable(self.folder / "read_starts", schemas.READ_STARTS)
+        self.tracked = StoredTable(self.folder / "tracked", schemas.READ_STARTS)
 
-    def prepare(self) -> None:
-        if not self.read_starts.version():
-            self.read_starts.replace(watermarks.read_starts(self.baskets, self.take_opening()))
+    def prepare(self, landed: DataFrame) -> None:
+        """`tracked` is written last, so a stop before that repeats the catching up."""
+        listed, has_started = tracked_tickers(self.baskets).select("ticker"), self.read_starts.version()
+        changed = listed.union(self.tracked.read().select("ticker")).groupBy("ticker").count().where("count = 1")
+        if has_started and changed.isEmpty():
+            return
+        starts = watermarks.read_starts(self.baskets, self.last_dates())
+        self.read_starts.append(starts.join(self.read_starts.read(), "ticker", "left_anti"))
+        tracked = self.read_starts.read()
+        if has_started:
+            tracked = tracked.join(listed, "ticker", "left_semi")
+            added = materialize(tracked.join(self.tracked.read(), "ticker", "left_anti"), "added")
+            loading.load_feed(self.store, materialize(loading.recent_feed(landed, added), "missed"))
+        self.tracked.replace(tracked)
 
-    def take_opening(self) -> DataFrame:
-        """Look at the history, once, before the first batch. Returns each ticker's last date."""
-        return watermarks.last_dates(self.store.prices.read())
+    def last_dates(self) -> DataFrame:
+        """How far each ticker's stored history reaches now."""
+        has_summary = self.store.month_ends.version()
+        return watermarks.last_dates(summaries.month_ends(self.store) if has_summary else self.store.prices.read())
 
     def accepted(self, batch: DataFrame) -> DataFrame:
-        """The rows of a batch that are tracked and not too old."""
-        return watermarks.feed_since(batch, self.read_starts.read())
+        """The rows of a batch that are tracked and not too old, written out so that its files are read only once."""
+        tracked = self.tracked.read()
+        # A join with many tickers would read the batch twice, first to find its hot ones.
+        rows = batch if is_small(tracked) else materialize(batch, "batch")
+        return materialize(watermarks.feed_since(rows, tracked), "accepted")
 
     def write(self, batch: DataFrame, label: str) -> None:
-        load_feed(self.store, self.accepted(batch))
+        loading.load_feed(self.store, self.accepted(batch))

@@ -6,70 +6,102 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacesetter import schemas
+from pacesetter.functions.dates import months_after, time_literal
 from pacesetter.operators import reports, series, watermarks
 from pacesetter.operators.baskets import universe
-from pacesetter.operators.merges import missing_rows
 from pacesetter.operators.returns import returns_as_known
+from pacesetter.operators.skew import salted_join
 from pacesetter.operators.unions import union_all
-from pacesetter.plans import loading
+from pacesetter.plans import loading, reporting, summaries
+from pacesetter.plans.notices import utc_now
 from pacesetter.schemas import DAY_KEY, REPORT_KEY
+from pacesetter.storage.scratch import materialize
 from pacesetter.storage.store import Store
-from pacesetter.storage.table import StoredTable
+from pacesetter.storage.table import StoredTable, no_rows
 from pacesetter.streaming.ingest import FeedIngest
 
+# The stream lets the stored month ends fall this many writes behind the prices before it rewrites them.
+SUMMARY_LAG = 32
+
 
 class MonthClose(FeedIngest):
-    """Loads the feed like `FeedIngest`, and appends each report to `month_closings` once.
+    """Loads the feed like `FeedIngest`, and records in `month_closings` when each basket's month closed.
+
+    The month's report goes to the same `monthly_reports` and `report_log` as those of the batch jobs, unless it has
+    no leader or is there already. Months close by what the stream itself has read, whoever stored the rows. A
+    report uses all that is stored, but for the rows of its own batch that were fetched after it fired.
 
-    A report uses only what had been fetched when it fired, even if its batch holds later rows. For that a batch's new
-    rows are first stored with their fetch times. The stream also keeps the month-end closes as they were before the
-    batch, and moves them on only after the reports are written. So a stop after the load loses no month, and the daily
-    history is read only once, at the first start.
+    A basket waits for the tickers that had a history when they were first listed. Months that close because a
+    lagging ticker was removed fire at the next start.
     """
 
     name = "month-close"
 
     def __init__(self, store: Store, baskets: DataFrame):
         super().__init__(store, baskets)
-        self.known_closes = StoredTable(self.folder / "known_closes", schemas.CLOSES)
-        self.awaited = StoredTable(self.folder / "awaited", schemas.LAST_DATES)
-        self.due = StoredTable(self.folder / "due", schemas.CLOSED_MONTHS)
+        self.reached = StoredTable(self.folder / "reached", schemas.LAST_DATES)
+        self.openings = StoredTable(self.folder / "openings", schemas.BASKET_WATERMARKS)
 
-    def take_opening(self) -> DataFrame:
-        known = self.known_closes.replace(series.month_end_rows(self.store.prices.read()))
-        return self.awaited.replace(watermarks.last_dates(known))
+    def prepare(self, landed: DataFrame) -> None:
+        summaries.month_ends(self.store, SUMMARY_LAG)
+        super().prepare(landed)
+        new = self.tracked.read().select("ticker").join(self.reached.read(), "ticker", "left_anti")
+        if not new.isEmpty():
+            self.reached.append(new.join(self.last_dates(), "ticker", "left"))
+
+        now = materialize(watermarks.basket_watermarks(self.baskets, self.reached.read()), "watermarks")
+        passed = now.join(self.openings.read().withColumnRenamed("watermark", "opening"), "basket_id").select(
+            "basket_id",
+            F.explode(months_after("opening", "watermark")).alias("report_month"),
+            time_literal(utc_now()).alias("fired_at"),
+        )
+        spark = self.store.spark
+        self._close(passed, no_rows(spark, schemas.STAGED_PRICES), no_rows(spark, schemas.STAGED_DIVIDENDS))
+        self.openings.replace(now)
 
     def write(self, batch: DataFrame, label: str) -> None:
-        arrived = self._load(batch, label)
-        known = self.known_closes.read()
-        self._report(known, arrived["prices"], arrived["dividends"], label)
-        self.known_closes.replace(series.month_end_rows(union_all([known, arrived["prices"]])), label)
+        """`reached` moves on last, so a stop after the load loses no month."""
+        accepted, reached = self.accepted(batch), self.reached.read()
+        arrived = self._load(accepted, label)
+        self._close(watermarks.closed_months(self.baskets, reached, accepted), arrived["prices"], arrived["dividends"])
+        further = watermarks.last_dates(accepted).join(reached.withColumnRenamed("last_date", "former"), "ticker")
+        self.reached.replace_keys(further.where("last_date > last_day(former)").drop("former"), label)
 
-    def _load(self, batch: DataFrame, label: str) -> dict[str, DataFrame]:
-        """Insert the batch's new rows. Returns them with their fetch times, by table name."""
-        accepted, months = self.accepted(batch), self.store.prices.months_of(batch)
+    def _load(self, accepted: DataFrame, label: str) -> dict[str, DataFrame]:
+        """Insert a batch's new rows. Returns them with their fetch times, by table name."""
+        days = loading.rows_by_day(accepted)
 
         def insert(target: loading.Target) -> DataFrame:
             arrivals = StoredTable(self.folder / f"arrived_{target.table.folder.name}", target.staging.schema)
-            rows = arrivals.replace(missing_rows(target.offers(accepted), target.table.read(months)), label)
-            target.table.append(rows.drop("fetched_at"), label, months)
+            rows = arrivals.replace(loading.unstored(target, target.offers(accepted), days), label)
+            if target.table.written(label) is None:
+                # Another load may have stored some of them since a first attempt at this batch.
+                stored = loading.rows_near(target.table, rows, days).select(DAY_KEY).distinct()
+                missing = rows.join(stored, DAY_KEY, "left_anti").drop("fetched_at")
+                target.table.append(missing, label, loading.months_of(days))
             return rows
 
         return loading.for_each_target(self.store, insert)
 
-    def _report(self, known: DataFrame, bars: DataFrame, payouts: DataFrame, label: str) -> None:
-        """Append the reports that a batch's new bars fire."""
-        awaited = watermarks.last_dates(known).join(self.awaited.read(), "ticker", "left_semi")
-        due = self.due.replace(watermarks.closed_months(self.baskets, awaited, bars), label)
+    def _close(self, months: DataFrame, bars: DataFrame, payouts: DataFrame) -> None:
+        """Report and record those of some baskets' months that haven't closed before. Only their funds are read."""
+        store = self.store
+        due = materialize(months.join(store.month_closings.read(), REPORT_KEY, "left_anti"), "due")
         if due.isEmpty():
             return
-        closes = series.counted(union_all([known, bars]), "close")
-        # The new payouts are stored by now, so each meets its own copy here and lends it the fetch time.
-        payouts = (
-            series.counted(union_all([self.store.dividends.read(), payouts]), "amount")
-            .groupBy(DAY_KEY)
-            .agg(F.expr("min(amount) AS amount"), F.expr("max(fetched_at) AS fetched_at"))
-        )
-        entries = returns_as_known(universe(self.baskets).join(due, "basket_id"), closes, payouts, "fired_at")
-        rendered = reports.monthly_reports(entries, [*REPORT_KEY, "fired_at"])
-        self.store.month_closings.append(rendered.select(*schemas.MONTH_CLOSINGS.names), label)
+        contenders = materialize(universe(self.baskets).join(due, "basket_id"), "contenders")
+
+        def known(value: str, *parts: DataFrame) -> DataFrame:
+            # The batch's rows are stored by now, so each meets its own copy here and lends it the fetch time.
+            rows = series.counted(union_all(parts), value).select(*DAY_KEY, value, "fetched_at")
+            own = salted_join(rows, contenders.select("ticker").distinct(), ["ticker"], "left_semi")
+            return own.groupBy(DAY_KEY).agg(F.min(value).alias(value), F.max("fetched_at").alias("fetched_at"))
+
+        batch_months = store.prices.read(store.prices.months_of(bars))
+        closes = known("close", summaries.month_ends(store, SUMMARY_LAG), batch_months, bars)
+        entries = returns_as_known(contenders, closes, known("amount", store.dividends.read(), payouts), "fired_at")
+        rendered = materialize(reports.monthly_reports(entries, [*REPORT_KEY, "fired_at"]), "reports")
+        unsent = reporting.unreported(store, rendered.where("leader IS NOT NULL"))
+        store.monthly_reports.append(unsent.drop("fired_at"))
+        reporting.log_written_reports(store, utc_now())
+        store.month_closings.append(rendered.select(*schemas.MONTH_CLOSINGS.names))

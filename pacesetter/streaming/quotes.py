@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pacesetter.operators import quotes, ranking
 from pacesetter.operators.baskets import members
+from pacesetter.operators.skew import salted_join
 from pacesetter.plans.summaries import last_changes
 from pacesetter.storage.store import Store
 from pacesetter.streaming.base import StoreStream
@@ -28,13 +29,12 @@ class SnapshotChanges(StoreStream):
 class PageLeaders(StoreStream):
     """Keeps `current_quotes` and `page_leaders` up to date from pages that may come late or be unreadable.
 
-    The state is each ticker's newest readable page, without its HTML.
+    The state is each ticker's newest readable page, without its HTML. A batch ranks only its tickers' baskets.
     """
 
     name = "page-leaders"
     input_name = "quote_pages"
-    keeps_state = True
-    output_mode = "complete"
+    output_mode = "update"
 
     def __init__(self, store: Store, baskets: DataFrame):
         super().__init__(store)
@@ -44,10 +44,12 @@ class PageLeaders(StoreStream):
         return quotes.newest_pages(quotes.page_returns(rows).where("return_frac IS NOT NULL"))
 
     def write(self, batch: DataFrame, label: str) -> None:
-        current = self.store.current_quotes.replace(batch)
+        changed = self.store.current_quotes.replace_keys(batch)
+        affected = salted_join(members(self.baskets), changed, ["ticker"], "left_semi")
+        listed = members(self.baskets.join(affected, "basket_id", "left_semi"))
         leaders = (
-            ranking.entries(members(self.baskets), current, "return_frac")
+            ranking.entries(listed, self.store.current_quotes.read(), "return_frac")
             .groupBy("basket_id")
             .agg(ranking.leading("return_frac", "fetched_at").alias("best"), F.expr("count(*) AS quoted_tickers"))
         )
-        self.store.page_leaders.replace(leaders.select("basket_id", "best.*", "quoted_tickers"))
+        self.store.page_leaders.replace_keys(leaders.select("basket_id", "best.*", "quoted_tickers"))

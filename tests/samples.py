@@ -29,6 +29,7 @@ def treated_as_large(spark: SparkSession) -> Iterator[None]:
     with (
         patch.object(skew, "ROWS_PER_SALT", 3),
         patch.object(loading, "MAX_BROADCAST_ROWS", 50),
+        patch.object(loading, "MAX_PUSHED_TICKERS", 1),
         session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
     ):
         yield

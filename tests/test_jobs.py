@@ -1,6 +1,7 @@
 """Whole jobs on small stores, most of them stopped before each of their writes and restarted."""
 
 import itertools
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,18 +63,37 @@ def test_a_merge_inserts_the_lowest_offer_once_and_never_updates(stocked):
     stocked.load_prices.append(staged(*offers))
     target = loading.targets(stocked)["prices"]
     assert [loading.merge_staged(target).count() for _ in range(2)] == [1, 0]
+    assert stocked.prices.folder.glob("0*") == ["000001.append", "000002.append"]
     assert_same_rows(closes(stocked.prices), [*STORED, ("A.XQ", "2024-04-29", 12.0)])
     assert closes(stocked.undated_prices) == [("A.XQ", None, 2.0)]
 
 
-def test_a_merge_looks_at_other_tickers_only_in_months_too_full_to_broadcast(stocked, monkeypatch):
+def test_a_merge_looks_only_at_its_days_and_at_other_tickers_only_on_those_too_full_to_broadcast(stocked, monkeypatch):
     monkeypatch.setattr(loading, "MAX_BROADCAST_ROWS", 2)
-    stocked.prices.append(prices(("A.XQ", "2023-06-30", 1.0)))
-    batch = prices(*(("A.XQ", date, 1.0) for date in ("2023-01-02", "2024-04-01", "2024-04-02")))
-    near = loading.rows_near(stocked.prices, batch, stocked.prices.rows_by_month(batch))
+    stocked.prices.append(prices(("A.XQ", "2023-06-30", 1.0), ("A.XQ", "2023-01-30", 1.0), ("B.XQ", "2024-04-25", 1.0)))
+    batch = prices(*(("A.XQ", date, 1.0) for date in ("2023-01-31", "2024-04-26", "2024-04-26")))
+    near = loading.rows_near(stocked.prices, batch, loading.rows_by_day(batch))
     assert_same_rows(near, prices(STORED[0], STORED[1], STORED[3]))
 
 
+def test_a_refresh_reopens_old_feed_files_only_for_a_ticker_that_needs_them(stocked, tmp_path):
+    landing = tmp_path / "the landing"
+    first_day = feed(*((ticker, "2024-04-29", 13.0, 0.0, "2024-04-29") for ticker in ("A.XQ", "B.XQ")))
+    first_day.coalesce(1).write.parquet(str(landing / "day=1"))
+    daily_refresh.refresh(stocked, baskets(["A.XQ"], ["NEVER STORED"]), str(landing), "first")
+
+    feed(("A.XQ", "2024-04-30", 14.0, 0.0, "2024-04-30")).write.parquet(str(landing / "day=2"))
+    # The old file is made unreadable for a while, but keeps its size and time.
+    (old,) = landing.glob("day=1/*.parquet")
+    content, times = old.read_bytes(), (old.stat().st_atime_ns, old.stat().st_mtime_ns)
+    for run_id, listed, written in ("second", ["A.XQ"], bytes(len(content))), ("third", ["A.XQ", "B.XQ"], content):
+        old.write_bytes(written)
+        os.utime(old, ns=times)
+        daily_refresh.refresh(stocked, baskets(listed, ["NEVER STORED"]), str(landing), run_id)
+    loaded = [("A.XQ", "2024-04-29", 13.0), ("A.XQ", "2024-04-30", 14.0), ("B.XQ", "2024-04-29", 13.0)]
+    assert_same_rows(closes(stocked.prices), STORED + loaded)
+
+
 @pytest.mark.parametrize("retry", ["under the same id", "as a new run"])
 def test_the_daily_refresh_survives_a_stop_anywhere(stocked, interruptions, retry):
     stocked.load_prices.append(staged(("A.XQ", "2024-04-29", 1.0), ("A.XQ", "1970-01-01", 2.0), ("A.XQ", None, 3.0)))
@@ -104,7 +124,7 @@ def test_the_daily_refresh_survives_a_stop_anywhere(stocked, interruptions, retr
     assert set(rows_of(read_notices(stocked).select("job", "cause"))) == {("daily refresh", f"RuntimeError: {STOP}")}
 
 
-def test_the_month_ends_follow_appends_without_reading_the_history_and_start_over_after_a_rewrite(stocked, monkeypatch):
+def test_the_month_ends_follow_appends_and_rewrites_without_reading_the_whole_history(stocked, monkeypatch):
     assert_same_rows(summaries.month_ends(stocked), prices(*STORED).select("ticker", "snap_date", "close"))
     added = [("A.XQ", "2024-04-29", 13.0), ("A.XQ", "2024-04-30", None), ("B.XQ", "2024-04-25", 1.0)]
     stocked.prices.append(prices(*added))
@@ -115,6 +135,7 @@ def test_the_month_ends_follow_appends_without_reading_the_history_and_start_ove
     assert_same_rows(closes(stocked.month_ends), [STORED[0], *STORED[2:], *added[:2]])
 
     stocked.prices.replace_months(prices(added[2]))
+    assert not any("2023-01" in file for file in summaries.month_ends(stocked, lag=1).inputFiles())
     summaries.month_ends(stocked)
     assert_same_rows(closes(stocked.month_ends), [STORED[0], STORED[2], added[2]])
 
@@ -221,3 +242,19 @@ def test_a_backfill_that_stops_after_loading_still_restates_the_returns(stocked,
         (day("2024-04-01"), "update", 0.0, 50.0)
     ]
     assert_same_rows(stocked.monthly_returns.read().select("return_pct"), [(0.0,)] * 5 + [(50.0,)])
+
+
+def test_retiring_moves_every_row_of_unlisted_funds_once(stocked, interruptions):
+    odd = [("B.XQ", None, NAN), STORED[2], ("a.xq", "2024-01-02", None)]
+    stocked.prices.append(prices(*odd))
+    stocked.dividends.append(dividends(("A.XQ", "2024-01-02", 1.0), ("ONLY PAYS", "2024-01-02", 2.0)))
+    tracked = baskets(["A.XQ"])
+    interruptions.restart_until_done(lambda: repairs.retire_tickers(stocked, tracked))
+    version = stocked.prices.version()
+    repairs.retire_tickers(stocked, tracked)
+
+    assert stocked.prices.version() == version
+    assert_same_rows(closes(stocked.prices), STORED[:2])
+    assert_same_rows(closes(stocked.archived_prices), STORED[2:] + odd)
+    assert rows_of(stocked.dividends.read().select("ticker")) == [("A.XQ",)]
+    assert rows_of(stocked.archived_dividends.read().select("ticker")) == [("ONLY PAYS",)]

@@ -24,6 +24,9 @@ EAGER = [
     "published_return_model",
     "refresh_groups",
     "repair_split_history",
+    "report_handover_job",
+    "retire_tickers_job",
+    "scan_feed_since",
     "seed_manifest",
     "snapshot_job",
     "stream_fetch_sessions",

@@ -9,9 +9,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from pacesetter import schemas
 from pacesetter.operators import correlations, groups, market, skew
+from pacesetter.plans.loading import recent_feed
 from pacesetter.queries.catalog import all_queries
 from pacesetter.session import session_settings
+from pacesetter.sources.tables import read_table
 from pacesetter.storage.scratch import materialize
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.samples import day, frame
@@ -47,6 +50,16 @@ def test_monthly_returns_read_three_columns_and_filter_them_in_the_scan(spark, s
     assert all(re.search(r"PushedFilters: .*IsNotNull\(snap_date\).*LessThanOrEqual\(close", scan) for scan in scans)
 
 
+def test_dead_and_unstored_tickers_do_not_keep_a_date_bound_from_the_feed_scan(spark, small_dir):
+    usual = [(f"T{number}", "2024-04-19") for number in range(20)]
+    starts = materialize(frame(schemas.READ_STARTS, [*usual, ("DEAD", "2022-01-03"), ("UNSTORED", None)]), "starts")
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(recent_feed(read_table(spark, small_dir, "market_feed"), starts))
+    recent, older = re.findall(r"market_feed\.parquet.*PushedFilters: (.*)", plan)
+    assert "GreaterThanOrEqual(snap_date,2024-04-19)" in recent
+    assert "LessThan(snap_date,2024-04-19)" in older and "In(ticker, [DEAD,UNSTORED])" in older
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_gives_what_a_plain_one_does(how):

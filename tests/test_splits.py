@@ -3,12 +3,13 @@ import datetime as dt
 import pytest
 
 from pacesetter import schemas
-from pacesetter.operators.splits import find_splits
-from pacesetter.plans.repairs import repair_splits
+from pacesetter.operators.splits import confirmed, find_splits, restate
+from pacesetter.operators.study import dividend_treatments
+from pacesetter.plans.repairs import apply_corrections, backfill, repair_splits
 from pacesetter.queries.loads import repair_split_history
 from pacesetter.queries.quality import unit_splits
 from tests.comparing import assert_same_rows, rows_of
-from tests.samples import day, dividends, frame, prices
+from tests.samples import day, dividends, feed, frame, prices
 
 DAYS = [day("2023-01-01") + dt.timedelta(offset) for offset in range(430)]
 STEP, SECOND_STEP = day("2023-06-15"), day("2023-09-15")
@@ -50,14 +51,60 @@ def test_splits_are_told_from_crashes_payouts_bad_ticks_and_halts():
         find_splits(closes, dividends(("PAYOUT", STEP, 30.0)), figures).drop("observed_ratio"),
         [
             ("SPLIT", STEP, 1 / 3, "published"),
-            ("MERGED", STEP, 4.0, "ratio"),
+            ("MERGED", STEP, 4.0, "unconfirmed"),
+            ("FALL", STEP, 2 / 3, "unconfirmed"),
+            ("HALT", STEP, 0.5, "unconfirmed"),
+            ("BAD LAST TICK", DAYS[-1], 10.0, "unconfirmed"),
             ("SMALL SPLIT", STEP, 2 / 3, "published"),
-            ("SPLIT ON A BAD TICK", STEP, 0.5, "ratio"),
+            ("SPLIT ON A BAD TICK", STEP, 0.5, "unconfirmed"),
             ("SPLIT IN A HALT", STEP, 0.5, "published"),
         ],
     )
 
 
+def test_published_figures_confirm_any_simple_fraction_right_up_to_the_ends_of_a_history():
+    first, last = day("2023-01-31"), day("2024-01-31")
+    planted = [(STEP, factor) for factor in (4 / 5, 3 / 4, 1 / 9, 100.0, 10 / 11, 7 / 5)]
+    planted += [(first + dt.timedelta(offset), 0.5) for offset in (1, 2, 364, 365)]
+    rows = [row for fund, (date, factor) in enumerate(planted) for row in history(str(fund), {date: 60.3 * factor})]
+    figures = published({str(fund): 0.5 for fund in range(len(planted))})
+    found = find_splits(prices(*(row for row in rows if first <= row[1] <= last)), dividends(), figures)
+    assert_same_rows(found.drop("observed_ratio"), [(str(n), *split, "published") for n, split in enumerate(planted)])
+
+
+def test_a_crash_in_the_same_year_as_a_split_is_left_alone():
+    closes = prices(*history("A", {STEP: 20.0, SECOND_STEP: 10.0}))
+    found = find_splits(closes, dividends(), published({"A": -50.0}))
+    assert_same_rows(found.drop("observed_ratio"), [("A", STEP, 1 / 3, "published")])
+
+
+def test_a_repair_writes_only_confirmed_funds_and_later_loads_do_not_undo_it(store):
+    hole, corrected = day("2023-02-01"), day("2023-01-31")
+    split = [row for row in history("A", {STEP: 30.0}) if row[1] != hole]
+    store.prices.append(prices(*split, *history("CRASH", {STEP: 31.2})))
+    assert rows_of(repair_splits(store, published({"A": 0.0})).select("ticker")) == [("A",)]
+    assert store.prices.written(store.prices.last_label()).count() == sum(row[1] < day("2023-07-01") for row in split)
+
+    apply_corrections(store, feed(("A", corrected, 61.0, 0.0, "2023-02-01")))
+    backfill(store, feed(("A", hole, 60.0, 1.0, "2023-02-01")))
+    levels = [("A", 30.0), ("A", 30.5), ("CRASH", 60.0), ("CRASH", 31.2)]
+    assert_same_rows(store.prices.read().select("ticker", "close").distinct(), levels)
+    assert rows_of(store.dividends.read()) == [("A", hole, 0.5)]
+
+
+def test_restated_legacy_histories_meet_their_published_returns(spark, large_dir):
+    names = ("prices", "dividends", "published_returns")
+    closes, payouts, figures = (spark.read.parquet(f"{large_dir}/legacy_{name}.parquet") for name in names)
+
+    def share_far_off(*history) -> float:
+        compared = dividend_treatments(*history, figures)
+        return compared.selectExpr("avg(int(abs(reinvested_pct - published_pct) > 10))").first()[0]
+
+    found = confirmed(find_splits(closes, payouts, figures))
+    assert share_far_off(closes, payouts) > 0.2
+    assert share_far_off(restate(closes, found), restate(payouts, found)) < 0.02
+
+
 def test_two_splits_are_restated_exactly_once_despite_stops(store, interruptions):
     store.prices.append(prices(*history("A", {STEP: 30.0, SECOND_STEP: 10.0}), ("A", None, 7.0), ("B", STEP, 5.0)))
     store.dividends.append(dividends(("A", "2023-03-01", 0.6), ("A", "2023-07-01", 0.3), ("A", "2023-12-01", 0.1)))
@@ -73,7 +120,7 @@ def test_two_splits_are_restated_exactly_once_despite_stops(store, interruptions
 
 def test_repaired_returns_meet_the_published_ones(spark, medium_dir):
     repaired = repair_split_history(spark, medium_dir).toArrow().to_pandas()
-    assert set(repaired.ticker) == {row.ticker for row in unit_splits(spark, medium_dir).collect()} != set()
+    assert set(repaired.ticker) == {row.ticker for row in confirmed(unit_splits(spark, medium_dir)).collect()} != set()
     for _, months in repaired.groupby("ticker"):
         assert (months.stored_pct - months.published_pct).abs().median() > 30
         assert (months.repaired_pct - months.published_pct).median() == pytest.approx(0, abs=1)

@@ -1,13 +1,12 @@
-from pathlib import Path
-
 import pytest
 from pyspark.sql import functions as F
 
 from pacesetter import schemas
 from pacesetter.session import session_settings
 from pacesetter.storage.folder import Folder
+from pacesetter.storage.manifest import Batch, Manifests
 from pacesetter.storage.scratch import materialize
-from pacesetter.storage.table import SchemaMismatch, StoredTable
+from pacesetter.storage.table import MAX_FOLDERS, SchemaMismatch, StoredTable
 from tests.comparing import assert_same_rows, rows_of
 from tests.interruptions import losing_first_attempts
 from tests.samples import day, dividends, snapshots
@@ -62,13 +61,63 @@ def test_a_task_that_is_lost_and_retried_writes_its_rows_once(store):
     assert_same_rows(store.return_snapshots.append(losing_first_attempts(rows)), rows)
 
 
-def test_files_without_a_success_marker_are_not_read(store):
-    store.dividends.append(dividends(JANUARY), "run-1")
-    (marker,) = Path(store.dividends.folder.path.removeprefix("file:")).glob("*/_SUCCESS")
-    marker.unlink()
+def test_files_without_a_manifest_are_not_read(store, monkeypatch):
+    store.dividends.create()
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Folder, "write_text", lambda *_: 1 / 0)
+        store.dividends.append(dividends(JANUARY), "run-1")
     assert rows_of(store.dividends.read()) == []
+    store.dividends.append(dividends(UNDATED), "run-2")
     store.dividends.append(dividends(FEBRUARY), "run-1")
-    assert rows_of(store.dividends.read()) == [FEBRUARY]
+    assert_same_rows(store.dividends.read(), [FEBRUARY, UNDATED])
+
+
+def test_a_table_from_before_manifests_is_still_read(spark, tmp_path):
+    for name, rows in {"000001.append.run-1": [JANUARY, FEBRUARY], "000003.replace-months": [CORRECTED]}.items():
+        by_month = dividends(*rows).withColumn("stored_month", F.trunc("snap_date", "month"))
+        by_month.write.partitionBy("stored_month").parquet(str(tmp_path / name))
+    table = StoredTable(Folder(spark, str(tmp_path)), schemas.DIVIDENDS, "snap_date")
+    table.append(dividends(UNDATED), "run-1")
+    assert_same_rows(table.read(), [JANUARY, CORRECTED])
+
+
+def test_replacing_keys_writes_nothing_else_and_survives_merges(table, monkeypatch):
+    monkeypatch.setattr("pacesetter.storage.table.MAX_FOLDERS", 4)
+    other = ("B", day("2024-02-01"), 5.0)
+    table.append(dividends(other))
+    for amount in range(6):
+        replacing = [(*CORRECTED[:2], float(amount)), ("A", None, -1.0)]
+        assert_same_rows(table.replace_keys(dividends(*replacing)), replacing)
+        assert_same_rows(table.read(), [JANUARY, other, *replacing])
+    table.append(dividends(FEBRUARY))
+    assert_same_rows(table.read_keys(dividends(FEBRUARY)), [FEBRUARY, replacing[0]])
+
+
+def test_a_read_costs_no_more_after_many_writes_than_after_few(store, monkeypatch):
+    table, locate, calls = store.return_snapshots, Folder._locate, []
+
+    def calls_of_a_read() -> int:
+        calls.clear()
+        with monkeypatch.context() as patch:
+            patch.setattr(Folder, "_locate", lambda *arguments: calls.append(1) or locate(*arguments))
+            table.read()
+        return len(calls)
+
+    costs = set()
+    for number in range(30):
+        table.append(snapshots(("A", "2024-01-01", float(number))).coalesce(1))
+        costs.add(calls_of_a_read())
+    assert len(costs) == 1 and len(table.read().inputFiles()) <= MAX_FOLDERS
+    assert_same_rows(table.read().select("return_frac"), [(float(number),) for number in range(30)])
+    assert_same_rows(table.appended(), table.read())
+
+
+def test_the_latest_manifest_is_found_across_their_folders(store):
+    manifests = Manifests(store.folder)
+    for number in (99, 100, 10_001):
+        manifests.commit(manifests.latest().after(Batch(number, "append"), []))
+    (manifests.folder / "00/02/00").create()
+    assert [manifest.batch.number for manifest in manifests.since(0)] == [10_001, 100, 99]
 
 
 def test_only_folders_without_current_rows_are_superseded(store):

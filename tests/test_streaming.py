@@ -1,10 +1,14 @@
 """Streams that are fed delivery by delivery, and fail inside their batches."""
 
 import shutil
+from contextlib import nullcontext
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from pacesetter.sources.tables import read_tables, stream_landed, table_paths
+from pacesetter.plans.reporting import catch_up_reports
+from pacesetter.sources.tables import read_tables, table_paths
 from pacesetter.storage.store import Store
 from pacesetter.streaming.fetch_sessions import FetchSessions
 from pacesetter.streaming.ingest import FeedIngest
@@ -14,11 +18,11 @@ from pacesetter.streaming.quotes import PageLeaders, SnapshotChanges
 from pacesetter.streaming.replay import replay
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.interruptions import STOP
-from tests.samples import NAN, baskets, day, feed, pages, prices, snapshots, time
+from tests.samples import NAN, baskets, day, feed, pages, prices, snapshots, time, treated_as_large
 
 
 @pytest.fixture
-def deliver(spark, tmp_path, interruptions, monkeypatch):
+def deliver(tmp_path, interruptions, monkeypatch):
     """Land rows and run a stream on them. If `rough`, it stops before each write, and once more after the last."""
 
     def land_and_run(stream, rows, rough: bool = False) -> None:
@@ -32,7 +36,7 @@ def deliver(spark, tmp_path, interruptions, monkeypatch):
                 raise RuntimeError(STOP)
 
         def run() -> None:
-            stream.start(stream_landed(spark, str(tmp_path / "landing"), stream.input_name)).awaitTermination()
+            stream.start(str(tmp_path / "landing")).awaitTermination()
 
         if not rough:
             return run()
@@ -57,18 +61,93 @@ def test_ingest_keeps_the_first_version_and_its_opening_watermark(store, deliver
     assert_same_rows(store.dividends.read(), [("A", day("2024-04-19"), 0.5), ("A", day("2024-05-20"), 0.5)])
 
 
+@pytest.mark.parametrize("kind", [FeedIngest, MonthClose])
+def test_an_edit_of_the_lists_takes_effect_at_the_next_start(store, deliver, kind):
+    def bars(date: str):
+        return feed(*((ticker, date, 1.0, 0.0, date) for ticker in ("KEPT", "OLD", "NEW")))
+
+    deliver(kind(store, baskets(["KEPT", "OLD"])), bars("2024-05-01"))
+    deliver(kind(store, baskets(["KEPT", "NEW"])), bars("2024-05-02"), rough=kind is FeedIngest)
+    assert_same_rows(
+        store.prices.read().selectExpr("ticker", "day(snap_date)"),
+        [("KEPT", 1), ("KEPT", 2), ("OLD", 1), ("NEW", 1), ("NEW", 2)],
+    )
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_ingest_reads_each_landed_row_once(spark, store, tmp_path, is_large):
+    feed(*(("A", f"2024-05-{n}", 1.0, 0.1, "2024-06-01") for n in range(10, 20))).write.parquet(f"{tmp_path}/in")
+    with treated_as_large(spark) if is_large else nullcontext():
+        query = FeedIngest(store, baskets(["A"])).start(f"{tmp_path}/in")
+        query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == store.prices.read().count() == 10
+
+
+@pytest.mark.parametrize("first", ["stream", "catch-up"])
+def test_the_stream_and_the_catch_up_report_a_month_once_between_them(store, deliver, first):
+    store.prices.append(prices(("A", "2023-04-28", 10.0), ("A", "2024-04-26", 11.0)))
+    tracked = baskets(["A"])
+    stream = MonthClose(store, tracked)
+    if first == "catch-up":
+        deliver(stream, feed())
+        store.prices.append(prices(("A", "2024-05-02", 12.0)))
+        catch_up_reports(store, tracked)
+    deliver(stream, feed(("A", "2024-05-02", 12.0, 0.0, "2024-05-02")))
+    catch_up_reports(store, tracked)
+    for table in (store.monthly_reports, store.report_log, store.month_closings):
+        assert rows_of(table.read().select("basket_id", "report_month")) == [(1, day("2024-05-01"))]
+
+
+def test_removing_a_lagging_fund_closes_the_months_that_it_held_up(store, deliver):
+    store.prices.append(prices(*((ticker, date, 10.0) for ticker in "AB" for date in ("2023-04-28", "2024-04-26"))))
+    deliver(MonthClose(store, baskets(["A", "B"])), feed(("A", "2024-06-03", 11.0, 0.0, "2024-06-03")))
+    deliver(MonthClose(store, baskets(["A"])), feed())
+    assert_same_rows(store.monthly_reports.read().selectExpr("month(report_month)", "leader"), [(5, "A"), (6, "A")])
+
+
+def test_a_batch_of_one_ticker_writes_nothing_about_the_others(spark, store, tmp_path):
+    store.prices.append(prices(*((ticker, date, 10.0) for ticker in "AB" for date in ("2023-04-28", "2024-04-26"))))
+    tracked, root = baskets(["A"], ["B"]), Path(store.folder.path.removeprefix("file:"))
+    streams = [MonthClose(store, tracked), MonthlyBars(store), FetchSessions(store), PageLeaders(store, tracked)]
+
+    def land(date: str, *tickers: str) -> None:
+        feed(*((one, date, 11.0, 0.1, date) for one in tickers)).write.parquet(f"{tmp_path}/market_feed/{date}")
+        pages(*((one, date, "0.1") for one in tickers)).write.parquet(f"{tmp_path}/quote_pages/{date}")
+
+    def files_once_caught_up() -> set[Path]:
+        for query in queries:
+            query.processAllAvailable()
+        return set(root.rglob("*.parquet"))
+
+    land("2024-04-29", "A", "B")
+    queries = [stream.start(f"{tmp_path}/{stream.input_name}", "1 second") for stream in streams]
+    try:
+        before = files_once_caught_up()
+        land("2024-04-30", "A")
+        land("2024-05-01", "A")
+        written = [row for file in files_once_caught_up() - before for row in pq.ParquetFile(file).read().to_pylist()]
+    finally:
+        for query in queries:
+            query.stop()
+    assert {row.get("ticker") or row.get("basket_id") for row in written} == {"A", 1}
+
+
 def test_a_month_closes_once_with_the_slowest_fund_and_on_what_was_known_then(store, deliver):
     store.prices.append(prices(*((ticker, date, 10.0) for ticker in "AB" for date in ("2023-04-28", "2024-04-26"))))
     stream = MonthClose(store, baskets(["A", "B"]))
     deliver(stream, feed(("A", "2024-04-30", 11.0, 0.0, "2024-06-03"), ("A", "2024-06-03", 11.0, 0.0, "2024-06-03")))
     assert rows_of(store.month_closings.read()) == []
-    (outdated,) = store.superseded()
-    shutil.rmtree(outdated.removeprefix("file:"))
+    deliver(stream, feed(("A", "2024-06-03", 12.0, 0.0, "2024-06-03 12:00")))
+    assert store.superseded()
+    for outdated in store.superseded():
+        shutil.rmtree(outdated.removeprefix("file:"))
 
     late_winner = ("B", "2024-04-30", 99.0, 1.0, "2024-06-05")
     deliver(stream, feed(("B", "2024-06-04", 10.0, 0.0, "2024-06-04"), late_winner), rough=True)
     assert_same_rows(
-        store.month_closings.read().select("report_month", "fired_at", "leader", "return_pct", "subject"),
+        store.month_closings.read()
+        .join(store.monthly_reports.read(), ["basket_id", "report_month", "leader", "return_pct"])
+        .select("report_month", "fired_at", "leader", "return_pct", "subject"),
         [(day(f"2024-0{month}-01"), time("2024-06-04"), "A", 10.0, "A has the highest returns") for month in (5, 6)],
     )
     assert (store.prices.read().count(), store.dividends.read().count()) == (8, 1)
@@ -78,7 +157,7 @@ def test_month_closings_are_the_same_from_a_single_batch(spark, awkward_dir):
     tracked, landed = read_tables(spark, awkward_dir, "baskets", "market_feed")
     stream = MonthClose(Store.in_scratch(spark, table_paths(awkward_dir, "prices", "dividends")), tracked)
     replay(stream, landed, "fetched_at", deliveries=1)
-    assert_matches_sql(stream.store.month_closings.read().drop("subject", "body"), "stream_month_close", awkward_dir)
+    assert_matches_sql(stream.store.month_closings.read(), "stream_month_close", awkward_dir)
 
 
 def test_monthly_bars_follow_the_latest_fetch_whenever_it_arrives(store, deliver):
@@ -93,7 +172,7 @@ def test_monthly_bars_follow_the_latest_fetch_whenever_it_arrives(store, deliver
     )
 
 
-def test_a_session_bridges_exactly_its_gap_and_no_more(store, deliver):
+def test_a_session_bridges_exactly_its_gap_and_takes_in_fetches_that_are_weeks_late(store, deliver):
     def fetch(ticker: str, fetched_at: str) -> tuple:
         return ticker, "2024-03-08", 1.0, 0.0, fetched_at
 
@@ -103,9 +182,11 @@ def test_a_session_bridges_exactly_its_gap_and_no_more(store, deliver):
     deliver(stream, feed(fetch("A", at_gap), fetch("B", past_gap), fetch("C", "2024-04-01")), rough=True)
     assert_same_rows(
         store.fetch_sessions.read().select("ticker", "last_fetch", "feed_rows"),
-        [("A", time(at_gap), 3), ("B", time(start), 1), ("B", time(past_gap), 1)],
+        [("A", time(at_gap), 3), ("B", time(start), 1), ("B", time(past_gap), 1), ("C", time("2024-04-01"), 1)],
     )
-    assert rows_of(stream.open_sessions()) == [("C", time("2024-04-01"), time("2024-04-01"), 1, day("2024-03-08"))]
+    deliver(stream, feed(fetch("B", "2024-03-10 00:00")))
+    bridged = store.fetch_sessions.read().where("ticker = 'B'")
+    assert rows_of(bridged) == [("B", time(start), time(past_gap), 3, day("2024-03-08"))]
 
 
 def test_the_last_value_is_remembered_across_restarts_and_old_pulls_are_ignored(store, deliver):
