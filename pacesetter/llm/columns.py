@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 MIN_LONG, MAX_LONG = -(2**63), 2**63 - 1
 
-# A word is a run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
+# A word is a run of anything but ASCII white space. Java tests a list of characters much faster than ranges.
+WORD = r"[^ \t\n\x0B\f\r]++"
 
 
 def or_empty(text: Column | str) -> Column:
@@ -43,5 +43,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def constant_array(values: Iterable[float], element_type: str) -> Column:
-    """A literal array of at least one number, sent to the JVM in one call and not element by element."""
+    """A constant array of at least one number, sent to the JVM in one call and not element by element.
+
+    Spark folds it into a literal, except over rows that were made in the session. So bind a large one with `let`
+    before it is used for every element of a long array.
+    """
     return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{element_type}>")

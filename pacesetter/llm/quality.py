@@ -9,7 +9,10 @@ Selection for Language Models via Importance Resampling" (2023), but a fixed thr
 from __future__ import annotations
 
 import math
+import re
+import string
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +28,7 @@ SYMBOL = "[#*$%&|<>]"
 THRESHOLD = -0.25
 
 # A run of punctuation is a token of its own, so that it is recognised whatever word it clings to.
-_TOKEN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+|\p{Punct}+"
+_TOKEN = f"[^{re.escape(string.punctuation + string.whitespace)}]++|[{re.escape(string.punctuation)}]++"
 
 
 def fit_log_ratios(
@@ -45,10 +48,11 @@ def fit_log_ratios(
     """
     ids = trusted.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
     flagged = docs.select("doc_id", "text").join(F.broadcast(ids.withColumn("trusted", F.lit(1))), "doc_id", "left")
-    pairs = let(_tokens(F.col("text")), lambda tokens: F.arrays_zip(tokens, _following(tokens)))
+    ngrams = _buckets(F.col("token"), F.get("tokens", F.col("at") + 1), buckets)
     counts = (
-        flagged.select("trusted", F.inline(pairs).alias("token", "following"))
-        .select("trusted", F.explode(F.array(*_buckets(F.col("token"), F.col("following"), buckets))).alias("bucket"))
+        flagged.select("trusted", F.explode(F.array(_tokens(F.col("text")))).alias("tokens"))
+        .select("*", F.posexplode("tokens").alias("at", "token"))
+        .select("trusted", F.explode(F.array(*ngrams)).alias("bucket"))
         .groupBy("bucket")
         .agg(F.count("trusted"), F.count("*"))
         .collect()
@@ -98,8 +102,12 @@ def keep_documents(docs: DataFrame, log_ratios: Sequence[float], threshold: floa
     return docs.where(~failed & (_score(text, log_ratios) >= threshold))
 
 
+def _hashed(strings: Column) -> Column:
+    return F.transform(strings, lambda one: F.xxhash64(one))
+
+
 def _tokens(text: Column) -> Column:
-    return matches(or_empty(text), _TOKEN)
+    return _hashed(matches(or_empty(text), _TOKEN))
 
 
 def _following(tokens: Column) -> Column:
@@ -107,22 +115,21 @@ def _following(tokens: Column) -> Column:
 
 
 def _buckets(token: Column, following: Column, buckets: int) -> tuple[Column, Column]:
-    """The buckets of a unigram and of the bigram that starts with it. The last token is followed by nothing."""
-    return F.pmod(F.hash(token), buckets), F.pmod(F.hash(token, or_empty(following)), buckets)
+    """The buckets of a hashed token and of the bigram that starts with it. The last token is followed by nothing."""
+    bigram = F.shiftright(token, 32).bitwiseXOR(F.coalesce(following, F.lit(0).cast("bigint")))
+    return F.pmod(token, buckets).cast("int"), F.pmod(bigram, buckets).cast("int")
 
 
 def _score(text: Column, log_ratios: Sequence[float]) -> Column:
-    ratios = constant_array(log_ratios, "double")
+    def mean(ratios: Column, tokens: Column) -> Column:
+        def evidence(token: Column, following: Column) -> Column:
+            unigram, bigram = _buckets(token, following, len(log_ratios))
+            return ratios[unigram] + ratios[bigram]
 
-    def evidence(token: Column, following: Column) -> Column:
-        unigram, bigram = _buckets(token, following, len(log_ratios))
-        return ratios[unigram] + ratios[bigram]
-
-    def mean(tokens: Column) -> Column:
         total = F.aggregate(F.zip_with(tokens, _following(tokens), evidence), F.lit(0.0), lambda sum_, one: sum_ + one)
         return total / F.greatest(F.size(tokens) * 2.0, F.lit(1.0))
 
-    return let(_tokens(text), mean)
+    return let(constant_array(log_ratios, "double"), lambda ratios: let(_tokens(text), partial(mean, ratios)))
 
 
 def _fails_base(n_words: Column, n_repeat_words: Column) -> Column:
@@ -152,6 +159,9 @@ def _repeat_words(words: Column) -> Column:
         any_repeat = F.size(F.array_distinct(hashes)) < F.size(hashes)
         return F.when(any_repeat, let(let(F.sort_array(windows), repeated_starts), covered))
 
-    starts = F.when(F.size(words) >= REPEAT_WINDOW, F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1))
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.array_join(F.slice(words, start, REPEAT_WINDOW), " ")))
-    return F.coalesce(let(hashes, count), F.lit(0)).cast("bigint")
+    def window_hashes(of_words: Column) -> Column:
+        # Not by `slice`, which copies the whole array for every window.
+        starts = F.when(F.size(words) >= REPEAT_WINDOW, F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW))
+        return F.transform(starts, lambda start: F.xxhash64(*(of_words[start + n] for n in range(REPEAT_WINDOW))))
+
+    return F.coalesce(let(let(_hashed(words), window_hashes), count), F.lit(0)).cast("bigint")
