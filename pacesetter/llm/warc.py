@@ -126,8 +126,7 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = 16 << 20) -
     """
     system, root = arrow_location(Folder(spark, path))
     listing = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
-    depth = Folder(spark, path).uri().count("/") + 2
-    files = listing.where(F.size(F.split("path", "/")) == depth).select("_metadata.file_name", "length")
+    files = listing.where(Folder(spark, path).directly_holds(F.col("path"))).select("_metadata.file_name", "length")
     starts = F.explode(F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(split_bytes)))
     splits = materialize(files.select("*", starts), "splits")
 
