@@ -12,7 +12,7 @@ furniture goes in any case, and the page's running text loses only what nearly e
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import compress, islice
+from itertools import accumulate, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from pacesetter.llm.arrays import bounded, bounds_of, run_bounds, run_numbers, spans, split_words
 from pacesetter.llm.columns import byte_size, or_empty
-from pacesetter.llm.markup import TextBlock, text_blocks
+from pacesetter.llm.markup import HEADING_TAGS, TextBlock, longest_block, text_blocks
 from pacesetter.llm.ranges import OVERFULL, plan_ranges
 
 # Running text is boilerplate only if this share of the host's distinct pages has it, and at least this many.
@@ -101,18 +101,31 @@ def pages_per_run(tokens: np.ndarray, page_of: np.ndarray, length: int) -> np.nd
 
 
 def _main_texts(host: Sequence[list[TextBlock]], min_run: int) -> Iterator[tuple[str, int]]:
-    identities: dict[str, int] = {}
-    distinct_page = np.array([identities.setdefault(_longest_text(page), len(identities)) for page in host])
-    n_blocks = sum(map(len, host))
-    comparable = n_blocks and len(identities) > 1
-    flags = iter(_boilerplate(host, distinct_page, min_run).tolist() if comparable else [False] * n_blocks)
+    numbers: dict[str | None, int] = {}
+    identities = (longest and longest.text for longest in map(longest_block, host))
+    distinct_page = np.array([numbers.setdefault(identity, len(numbers)) for identity in identities])
+    flags = iter(_boilerplate(host, distinct_page, min_run).tolist()) if len(numbers) > 1 else repeat(False)
     for page in host:
-        unique = list(compress(page, [not repeated for repeated in islice(flags, len(page))]))
-        yield "\n".join(block.text for block in unique if not block.is_furniture), len(page) - len(unique)
+        repeated = list(islice(flags, len(page)))
+        judged = [block._replace(is_furniture=True) if flag else block for block, flag in zip(page, repeated)]
+        yield "\n".join(block.text for block in _around_headline(judged)), sum(repeated)
 
 
-def _longest_text(page: list[TextBlock]) -> str:
-    return max((block.text for block in page if not block.is_furniture), key=len, default="")
+def _around_headline(page: list[TextBlock]) -> list[TextBlock]:
+    """A page's content, without unmarked side matter that is as unique as the article, such as readers' comments.
+
+    The smallest element that holds both the headline and the longest block is the article, and blocks elsewhere
+    stay only if they share a slot with it. A page without such a headline keeps all its content.
+    """
+    content = [at for at, block in enumerate(page) if not block.is_furniture]
+    longest = max(content, key=lambda at: len(page[at].text), default=0)
+    headline = next((at for at in content if at < longest and page[at].tag == "h1"), None)
+    if headline is None:
+        return [page[at] for at in content]
+    depth = min(block.shared_depth for block in page[headline + 1 : longest + 1])
+    element = list(accumulate(block.shared_depth < depth for block in page))
+    slots = {page[at].slot for at in content if element[at] == element[headline]}
+    return [page[at] for at in content if page[at].slot in slots]
 
 
 def _boilerplate(host: Sequence[list[TextBlock]], distinct_page: np.ndarray, min_run: int) -> np.ndarray:
@@ -122,7 +135,7 @@ def _boilerplate(host: Sequence[list[TextBlock]], distinct_page: np.ndarray, min
     text, which is its headings and its slot with the most unique words, must be covered by ubiquitous runs instead.
     """
     texts, *facts = zip(*(block for page in host for block in page))
-    slots, in_article, is_heading, is_furniture = map(np.array, facts)
+    tags, slots, _, in_article, is_furniture = map(np.array, facts)
     slot, page = np.unique(slots, return_inverse=True)[1], run_numbers(np.array([len(blocks) for blocks in host]))
     words = split_words(pa.array(texts, pa.large_string()))
 
@@ -143,7 +156,7 @@ def _boilerplate(host: Sequence[list[TextBlock]], distinct_page: np.ndarray, min
     is_repeated = (2 * covered >= words.counts) & slot_repeats[slot]
     is_ubiquitous = covered_words(max(UBIQUITOUS_SHARE * (distinct_page.max() + 1), UBIQUITOUS_PAGES)) == words.counts
     own_words = np.where(is_furniture, 0, np.where(in_article, words.counts, words.counts - covered))
-    is_running = _in_heaviest_slot(page, slot, own_words) | (is_heading & in_article)
+    is_running = _in_heaviest_slot(page, slot, own_words) | (np.isin(tags, list(HEADING_TAGS)) & in_article)
     return is_ubiquitous | (is_repeated & ~is_running)
 
 

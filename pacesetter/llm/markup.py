@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
+from collections.abc import Iterable
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -44,12 +45,18 @@ _ENDS = {
 
 
 class TextBlock(NamedTuple):
-    """A block's `text`, and its `slot`: a hash of the elements around it, which pages of one layout share."""
+    """A block of text and its place.
+
+    Attributes:
+        slot: a hash of the elements around it, which pages of one layout share.
+        shared_depth: how many of those elements also hold the block before it.
+    """
 
     text: str
+    tag: str
     slot: int
+    shared_depth: int
     in_article: bool
-    is_heading: bool
     is_furniture: bool
 
 
@@ -70,16 +77,24 @@ class _Element(NamedTuple):
 def text_blocks(html: str) -> list[TextBlock]:
     """The non-empty blocks of a page in order, with references decoded and white space collapsed.
 
-    Unclosed and stray tags are tolerated. If a page marks its article, everything outside it is furniture.
+    Unclosed and stray tags are tolerated. If a page marks its headline or its longest block as part of an
+    article, everything outside articles is furniture.
     """
     parser = _BlockParser()
     parser.feed(html)
     parser.close()
-    if any(block.in_article and not block.is_furniture for block in parser.blocks):
+    content = [block for block in parser.blocks if not block.is_furniture]
+    longest = longest_block(content)
+    if any(block.in_article and (block is longest or block.tag == "h1") for block in content):
         return [block if block.in_article else block._replace(is_furniture=True) for block in parser.blocks]
     return parser.blocks
 
 
+def longest_block(blocks: Iterable[TextBlock]) -> TextBlock | None:
+    """The first of the longest blocks that aren't furniture."""
+    return max((block for block in blocks if not block.is_furniture), key=lambda block: len(block.text), default=None)
+
+
 class _BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
@@ -87,7 +102,8 @@ class _BlockParser(HTMLParser):
         self._open = [_Element()]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._only_links = True
+        self._words_in_link: set[bool] = set()
+        self._shared_depth = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
@@ -107,8 +123,8 @@ class _BlockParser(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open[-1].unread:
             self._pieces.append(data)
-            if self._only_links and not self._open[-1].in_link:
-                self._only_links = not any(map(str.isalnum, data))
+            if any(map(str.isalnum, data)):
+                self._words_in_link.add(self._open[-1].in_link)
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers read `<![...` as a comment, where the inherited method may raise."""
@@ -127,18 +143,21 @@ class _BlockParser(HTMLParser):
                 self._end_block()
             closed = self._open.pop().tag
             self._open_tags[closed] -= 1
+            self._shared_depth = min(self._shared_depth, len(self._open))
 
     def _end_block(self) -> None:
         around = self._open[-1]
         if around.unread or not self._pieces:
             return
         if text := " ".join("".join(self._pieces).split()):
-            is_heading = around.block in HEADING_TAGS
-            is_headline = is_heading and around.in_article
-            is_menu = self._only_links and not is_headline and not (around.in_article and around.block == "p")
+            is_headline = around.in_article and around.block in HEADING_TAGS
+            is_prose = is_headline or (around.in_article and around.block == "p")
+            is_menu = self._words_in_link == {True} and not is_prose
             is_furniture = around.furniture or around.in_form or is_menu or (around.in_header and not is_headline)
-            self.blocks.append(TextBlock(text, around.slot, around.in_article, is_heading, is_furniture))
-        self._pieces, self._only_links = [], True
+            place = (around.block, around.slot, self._shared_depth, around.in_article)
+            self.blocks.append(TextBlock(text, *place, is_furniture))
+            self._shared_depth = len(self._open)
+        self._pieces, self._words_in_link = [], set()
 
 
 def _enter(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
