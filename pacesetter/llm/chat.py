@@ -1,4 +1,4 @@
-"""Conversations as training text, with a loss mask that is aligned by character offsets.
+"""Conversations as training text, with a loss mask that is aligned by the offsets of its tokens.
 
 A conversation is rendered whole and encoded once, so its tokens are those that a model will see. The spans of the
 turns to learn are then found among the tokens' spans by binary search. A turn is rendered as
@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Collection, Iterable, Iterator
-from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -23,15 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from pacesetter.llm.arrays import bounded, spans
+from pacesetter.llm.arrays import bounded, bounds_of, run_bounds, spans, to_blobs
 from pacesetter.llm.columns import byte_size, null_last, or_empty
-from pacesetter.llm.ranges import plan_ranges
-from pacesetter.llm.tokens import load_tokenizer
+from pacesetter.llm.ranges import OVERFULL, plan_ranges
+from pacesetter.llm.tokens import BulkEncoder, load_tokenizer
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 
 _TURN = re.compile("(.*?)".join(map(re.escape, (START, SEPARATOR, END))), re.DOTALL)
-_PARTS_PER_TASK = 4
 
 _FORMATTED = pa.schema(
     {
@@ -77,12 +75,12 @@ def format_conversations(
     trained_roles: Collection[str] = ("assistant",),
     train_on_end: bool = False,
     tokenizer_path: str | None = None,
-    part_bytes: int = 1 << 20,
+    part_bytes: int = 6 << 20,
 ) -> DataFrame:
     """Turn rows of `conv_id`, `turn`, `role` and `text` into each conversation's `text`, `ids` and `loss_mask`.
 
-    A conversation is one row, marked `whole`, unless it exceeds `part_bytes`. Then it is spread over tasks and comes
-    in several rows of whole turns. Joined in the order of `part`, they are exactly what the one row would have been.
+    A conversation is one row, marked `whole`, unless it is about `part_bytes` or more. Then it is spread over tasks
+    and comes in several rows of whole turns. Joined in the order of `part`, they equal the one row.
 
     A null role or text is empty. Turns without a number come last, and turns with one number are ordered by role and
     text. Repeated rows are all kept. Rows without a `conv_id` form one conversation. No rows give no rows, and other
@@ -92,7 +90,7 @@ def format_conversations(
         trained_roles: the roles whose texts are under the mask.
         train_on_end: whether the marker that ends such a turn is under the mask too.
     """
-    shared = turns.sparkSession.sparkContext.broadcast(chat_tokenizer(tokenizer_path))
+    encoder = BulkEncoder(turns.sparkSession, chat_tokenizer(tokenizer_path))
     records = turns.select(
         F.col("conv_id").cast("bigint"),
         or_empty("role").alias("role"),
@@ -101,47 +99,50 @@ def format_conversations(
         null_last("turn").alias("tie"),
         (byte_size("role") + byte_size("text") + len(START + SEPARATOR + END)).alias("size"),
     )
-    ranges = plan_ranges(records, _PARTS_PER_TASK * part_bytes)
+    ranges = plan_ranges(records, part_bytes)
     spread_keys = {key for number, (key, _) in enumerate(ranges.starts) if ranges.continues_key(number)}
 
-    def encode(conversation: Iterable[Turn]) -> dict:
-        text, trained = _render(conversation, trained_roles, train_on_end)
-        encoding = shared.value.encode(text, add_special_tokens=False)
-        return {"text": text, "ids": encoding.ids, "loss_mask": loss_mask(np.array(encoding.offsets), trained)}
-
     def format_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, (batch, cut_keys) in enumerate(_with_cut_keys(bounded(batches, "size", part_bytes, "key"))):
-            part, formatted = (batch["range"][0].as_py() << 32) + number, []
-            rows = zip(*(batch[name].to_pylist() for name in ("conv_id", "key", "role", "text")))
-            for (conv_id, key), own in groupby(rows, lambda row: row[:2]):
-                whole = key not in cut_keys and key not in spread_keys
-                place = {"conv_id": conv_id, "part": 0 if whole else part, "whole": whole}
-                formatted.append(place | encode(Turn(*row[2:]) for row in own))
-            yield pa.RecordBatch.from_pylist(formatted, _FORMATTED)
+        held = bounded(batches, "size", OVERFULL * part_bytes, together="key")
+        for number, (batch, cut_keys) in enumerate(_with_cut_keys(held)):
+            bounds = run_bounds(batch["key"].to_numpy())
+            firsts = batch.take(bounds[:-1])
+            whole = ~np.isin(firsts["key"], list(cut_keys | spread_keys))
+            part = np.where(whole, 0, (batch["range"][0].as_py() << 32) + number)
+            rows = map(Turn, batch["role"].to_pylist(), batch["text"].to_pylist())
+            content, turn_bounds, trained = _render(rows, trained_roles, train_on_end)
+
+            texts = to_blobs(content, turn_bounds[bounds]).cast(pa.string())
+            ids, counts, _ = encoder.encode(texts)
+            per_token = (ids.astype(np.int32), loss_mask(encoder.offsets(ids), trained))
+            lists = (pa.ListArray.from_arrays(bounds_of(counts), values) for values in per_token)
+            yield pa.record_batch([firsts["conv_id"], part, whole, texts, *lists], schema=_FORMATTED)
 
     return ranges.deal(records, "role", "text").mapInArrow(format_range, from_arrow_schema(_FORMATTED))
 
 
-def loss_mask(tokens: np.ndarray, trained: np.ndarray) -> np.ndarray:
-    """Which tokens overlap a trained span. Both are sorted rows of a start and an end in characters."""
-    first = np.searchsorted(tokens[:, 1], trained[:, 0], "right")
-    beyond = np.searchsorted(tokens[:, 0], trained[:, 1], "left")
-    mask = np.zeros(len(tokens), bool)
-    mask[spans(first, np.maximum(beyond - first, 0))] = True
+def loss_mask(offsets: np.ndarray, trained: np.ndarray) -> np.ndarray:
+    """Which tokens overlap a trained span. Tokens lie between adjacent `offsets`; a span is a row of start and end."""
+    first = np.searchsorted(offsets[1:], trained[:, 0], "right")
+    beyond = np.searchsorted(offsets[:-1], trained[:, 1], "left")
+    mask = np.zeros(len(offsets) - 1, bool)
+    mask[spans(first, beyond - first)] = True
     return mask
 
 
-def _render(turns: Iterable[Turn], trained_roles: Collection[str], train_on_end: bool) -> tuple[str, np.ndarray]:
-    """A conversation's text, and the spans in it that are trained on."""
-    rendered, trained, length = [], [], 0
+def _render(
+    turns: Iterable[Turn], trained_roles: Collection[str], train_on_end: bool
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of turns laid end to end, where each turn starts and the last ends, and the spans to train on."""
+    content, bounds, trained = bytearray(), [0], []
     for role, text in turns:
-        head, body = f"{START}{escape(role)}{SEPARATOR}", escape(text)
-        start = length + len(head)
-        length = start + len(body) + len(END)
-        rendered += (head, body, END)
+        content += f"{START}{escape(role)}{SEPARATOR}".encode()
+        start = len(content)
+        content += f"{escape(text)}{END}".encode()
+        bounds.append(len(content))
         if role in trained_roles:
-            trained.append((start, length if train_on_end else start + len(body)))
-    return "".join(rendered), np.array(trained, np.int64).reshape(-1, 2)
+            trained.append((start, len(content) - (0 if train_on_end else len(END))))
+    return np.frombuffer(content, np.uint8), np.array(bounds), np.array(trained, np.int64).reshape(-1, 2)
 
 
 def _with_cut_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, set[int]]]:

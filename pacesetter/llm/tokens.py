@@ -71,6 +71,11 @@ class BulkEncoder:
         counts = np.diff(lists.offsets.to_numpy()[bounds_of(words.counts)])
         return Encoded(lists.flatten().to_numpy(), counts, words)
 
+    def offsets(self, ids: np.ndarray) -> np.ndarray:
+        """The byte at which each token starts in the text that the ids spell, and at which the last one ends."""
+        _, widths = self._shared.value
+        return bounds_of(widths[ids])
+
     def _cut(self, texts: pa.Array) -> Words:
         """Cut before the space that leads a word, and between an ASCII letter and a stop, comma or line break."""
         content, lengths = from_blobs(texts, np.uint8)
@@ -90,9 +95,9 @@ class BulkEncoder:
     def _encode_each(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of pieces of text laid end to end, and where those of each piece start."""
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer, widths = self._shared.value
+        tokenizer, _ = self._shared.value
         spellings = pieces.to_numpy(zero_copy_only=False).tolist()
         calls = (spellings[start : start + _WORDS_PER_CALL] for start in range(0, len(spellings), _WORDS_PER_CALL))
         found = (tokenizer.encode_batch_fast([call], is_pretokenized=True, add_special_tokens=False) for call in calls)
         ids = np.fromiter(chain.from_iterable(encoding.ids for [encoding] in found), np.uint32)
-        return ids, np.searchsorted(bounds_of(widths[ids]), bounds_of(pc.binary_length(pieces).to_numpy()))
+        return ids, np.searchsorted(self.offsets(ids), bounds_of(pc.binary_length(pieces).to_numpy()))
