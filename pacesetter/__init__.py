@@ -4,4 +4,4 @@ Loads daily prices and dividends, computes each fund's trailing 12-month total r
 the pace in every basket.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
