@@ -49,14 +49,15 @@ class MonthClose(FeedIngest):
         if not new.isEmpty():
             self.reached.append(new.join(self.last_dates(), "ticker", "left"))
 
-        now = materialize(watermarks.basket_watermarks(self.baskets, self.reached.read()), "watermarks")
+        now = watermarks.basket_watermarks(self.baskets, self.reached.read())
         passed = now.join(self.openings.read().withColumnRenamed("watermark", "opening"), "basket_id").select(
             "basket_id",
             F.explode(months_after("opening", "watermark")).alias("report_month"),
             time_literal(utc_now()).alias("fired_at"),
         )
-        spark = self.store.spark
-        self._close(passed, no_rows(spark, schemas.STAGED_PRICES), no_rows(spark, schemas.STAGED_DIVIDENDS))
+        if self.openings.version():
+            spark = self.store.spark
+            self._close(passed, no_rows(spark, schemas.STAGED_PRICES), no_rows(spark, schemas.STAGED_DIVIDENDS))
         self.openings.replace(now)
 
     def write(self, batch: DataFrame, label: str) -> None:
