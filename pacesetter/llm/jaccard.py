@@ -24,7 +24,7 @@ from pacesetter.llm.arrays import bounded, bounds_of, from_blobs, run_bounds, ru
 from pacesetter.llm.incidence import ENTRY, reduced_rows
 from pacesetter.llm.links import LINK, as_stars, connect
 from pacesetter.llm.postings import pairs_across_sides
-from pacesetter.llm.tables import with_decisions
+from pacesetter.llm.tables import settle, with_decisions
 from pacesetter.operators.skew import salted_join
 from pacesetter.session import shuffle_partitions
 from pacesetter.storage.scratch import materialize
@@ -72,7 +72,7 @@ def jaccard_groups(
     if n < 1 or not 0 < threshold <= 1:
         raise ValueError(f"n must be positive and the threshold in (0, 1], not {n} and {threshold}")
     exact, load = Fraction(threshold).limit_denominator(10**6), tile_rows * _ROW_LOAD
-    rows = materialize(reduced_rows(docs, n, exact, block_bytes), "incidence")
+    rows = settle(reduced_rows(docs, n, exact, block_bytes), "incidence")
     viable = rows.where("probed > 0").withColumn("load", F.expr(f"length(entries) DIV {ENTRY.itemsize} + {_ROW_LOAD}"))
 
     groups = connect(_diagonal_links(viable, exact, load))

@@ -32,7 +32,7 @@ from pacesetter.llm.arrays import (
 )
 from pacesetter.llm.columns import byte_size, let, null_last, or_empty
 from pacesetter.llm.links import connect
-from pacesetter.llm.tables import with_decisions
+from pacesetter.llm.tables import settle, with_decisions
 from pacesetter.operators.skew import salted_join
 from pacesetter.storage.scratch import materialize
 
@@ -147,7 +147,7 @@ def _templates(shapes: DataFrame, lines: DataFrame, similarity: float, leaf_toke
     salted = salted_join(shapes, crowded, ["leaf"], "left", keys_from=lines).selectExpr(
         "xxhash64(leaf, pmod(shape, parts)) AS part", "leaf", "shape", "tokens", "parts IS NOT NULL AS crowded"
     )
-    parsed = materialize(_parse(salted, similarity, leaf_tokens), "parsed")
+    parsed = settle(_parse(salted, similarity, leaf_tokens), "parsed")
     links = parsed.where("child <> parent").select("child", "parent")
     if crowded.isEmpty():
         return links

@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacesetter.operators.skew import is_small
+from pacesetter.session import session_settings
 from pacesetter.storage.scratch import materialize
 
 SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
-    "labels": "doc_id BIGINT, quality INT, toxic INT",
+    "labels": "doc_id BIGINT, quality BIGINT, toxic BIGINT",
     "pages": "page_id BIGINT, url STRING, html STRING",
     "conversations": "conv_id BIGINT, turn BIGINT, role STRING, text STRING",
 }
@@ -23,6 +24,12 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def settle(rows: DataFrame, purpose: str) -> DataFrame:
+    """`materialize` rows that took a large shuffle, and have Spark free its files at once instead of later."""
+    with session_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return materialize(rows, purpose)
+
+
 def with_decisions(rows: DataFrame, key: Mapping[str, Column], decisions: DataFrame) -> DataFrame:
     """Each wide row as the struct `row`, beside the columns of its narrow decision, or nulls if it has none.
 
