@@ -53,7 +53,7 @@ def plan_mix(
     share: float = 1.0,
     max_copies: int = 2,
     seed: int = 0,
-    block_rows: int = 50_000,
+    block_rows: int = 4_000,
 ) -> DataFrame:
     """How many `copies` of each document (`doc_id`, `text`, `source`) the mix takes.
 
