@@ -68,8 +68,12 @@ class Words(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, which is the same in every task."""
+        return self.vocabulary_hashes()[self.codes]
+
+    def vocabulary_hashes(self) -> np.ndarray:
+        """That hash of each entry of the vocabulary."""
         spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[self.codes]
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
 
 
 def split_words(texts: pa.Array) -> Words:
@@ -104,3 +108,12 @@ def bounded(
         held = held[start:]
     if held:
         yield held
+
+
+def with_cut_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, set[int]]]:
+    """Each batch with the `key` of the rows next to it. A group of the batch that has such a key goes on outside it."""
+    current, before = next(batches, None), set()
+    while current is not None:
+        following = next(batches, None)
+        yield current, before | ({following["key"][0].as_py()} if following else set())
+        current, before = following, {current["key"][-1].as_py()}

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from pacesetter.llm.arrays import bounded, bounds_of, run_bounds, spans, to_blobs
+from pacesetter.llm.arrays import bounded, bounds_of, run_bounds, spans, to_blobs, with_cut_keys
 from pacesetter.llm.columns import byte_size, null_last, or_empty
 from pacesetter.llm.ranges import OVERFULL, plan_ranges
 from pacesetter.llm.tokens import BulkEncoder, load_tokenizer
@@ -100,11 +100,11 @@ def format_conversations(
         (byte_size("role") + byte_size("text") + len(START + SEPARATOR + END)).alias("size"),
     )
     ranges = plan_ranges(records, part_bytes)
-    spread_keys = {key for number, (key, _) in enumerate(ranges.starts) if ranges.continues_key(number)}
+    spread_keys = ranges.spread_keys()
 
     def format_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = bounded(batches, "size", OVERFULL * part_bytes, together="key")
-        for number, (batch, cut_keys) in enumerate(_with_cut_keys(held)):
+        for number, (batch, cut_keys) in enumerate(with_cut_keys(held)):
             bounds = run_bounds(batch["key"].to_numpy())
             firsts = batch.take(bounds[:-1])
             whole = ~np.isin(firsts["key"], list(cut_keys | spread_keys))
@@ -143,12 +143,3 @@ def _render(
         if role in trained_roles:
             trained.append((start, len(content) - (0 if train_on_end else len(END))))
     return np.frombuffer(content, np.uint8), np.array(bounds), np.array(trained, np.int64).reshape(-1, 2)
-
-
-def _with_cut_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, set[int]]]:
-    """Each batch with the keys next to it. A conversation of the batch that has such a key goes on outside it."""
-    current, before = next(batches, None), set()
-    while current is not None:
-        following = next(batches, None)
-        yield current, before | ({following["key"][0].as_py()} if following else set())
-        current, before = following, {current["key"][-1].as_py()}

@@ -7,27 +7,40 @@ unique runs between them are kept.
 Repetition alone misjudges three things, so the markup has a say too (see `markup`). Adverts and comments differ
 from page to page, a host may have a single page, and an article may quote another. So what a page marks as
 furniture goes in any case, and the page's running text loses only what nearly every page of the host has.
+
+A large host is dealt over parts, each with a suffix array of its own. A part decides nothing. It hands on the runs
+that it can't rule out, and these are counted over the whole host, so a notice on two pages of a million is found.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import accumulate, islice, repeat
+import math
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacesetter.llm.arrays import bounded, bounds_of, run_bounds, run_numbers, spans, split_words
+from pacesetter.llm.arrays import bounded, bounds_of, mix, run_bounds, run_numbers, spans, split_words, with_cut_keys
 from pacesetter.llm.columns import byte_size, or_empty
 from pacesetter.llm.markup import HEADING_TAGS, TextBlock, longest_block, text_blocks
 from pacesetter.llm.ranges import OVERFULL, plan_ranges
+from pacesetter.llm.tables import settle, with_decisions
+from pacesetter.operators.skew import salted_join
+from pacesetter.storage.scratch import materialize
 
 # Running text is boilerplate only if this share of the host's distinct pages has it, and at least this many.
 UBIQUITOUS_SHARE = 0.8
 UBIQUITOUS_PAGES = 4
 
+# The chance that a part passes over a ubiquitous run. Two runs are likelier to have the same 64-bit hash.
+_MISS_CHANCE = 1e-20
+
 # A tag counts as this many tokens, so that a one-word block between its neighbours' tags makes a long run.
 _TAG_TOKENS = 2
 
@@ -36,12 +49,25 @@ _ROW_BYTES = 256
 
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?([^/?#:]*)"
 
+# A block that isn't furniture. It `is_open` unless the markup shows it to be running text. Copies of a page share
+# an `identity`, and a run's `start` counts from the block's first word.
+_BLOCKS = (
+    "host BIGINT, page BIGINT, identity BIGINT, number BIGINT, slot BIGINT, n_words BIGINT, is_open BOOLEAN, "
+    "runs ARRAY<STRUCT<run: BIGINT, start: BIGINT>>"
+)
+
+
+class _Page(NamedTuple):
+    key: int
+    identity: int
+    blocks: list[TextBlock]
+
 
 def extract_main_text(pages: DataFrame, min_run: int = 8, part_bytes: int = 4 << 20) -> DataFrame:
-    """Each page's `page_id`, `url` and main `text`, and how many `repeated_blocks` of its `html` are boilerplate.
+    """Each page's `page_id`, `url` and main `text`, and how many `repeated_blocks` went besides its furniture.
 
-    The text is the kept blocks in page order, one to a line, with character references decoded and white space
-    collapsed. The result doesn't depend on the order or partitioning of `pages`.
+    The text is the kept blocks of the `html` in page order, one to a line, with character references decoded and
+    white space collapsed. The result doesn't depend on the order or partitioning of `pages`.
 
     A null html, or one without main text, gives an empty text, and a long one is read whole. Pages without a url
     form one host. Every row is returned, also one with a null or repeated id. Pages with the same longest block
@@ -49,28 +75,25 @@ def extract_main_text(pages: DataFrame, min_run: int = 8, part_bytes: int = 4 <<
 
     Args:
         min_run: the fewest tokens in a repeated run.
-        part_bytes: a host with more html is dealt evenly over parts of about this size, each with its own suffix
-            array. A task holds at most twice that at a time.
+        part_bytes: about how much html goes into one suffix array. A task holds at most twice that at a time.
     """
-    records = pages.select(
-        F.col("page_id").cast("bigint"),
-        "url",
-        or_empty("html").alias("html"),
-        F.xxhash64(F.lower(F.regexp_extract(or_empty("url"), _HOST, 1))).alias("key"),
-        F.xxhash64("page_id", "url", "html").alias("tie"),
-        (byte_size("html") + _ROW_BYTES).alias("size"),
-    )
-
+    if min_run < 1:
+        raise ValueError(f"a run must have at least one token, not {min_run}")
+    pages = pages.select(F.col("page_id").cast("bigint"), "url", or_empty("html").alias("html"))
+    host, page = F.xxhash64(F.lower(F.regexp_extract(or_empty("url"), _HOST, 1))), F.xxhash64(*pages.columns)
+    records = pages.select("html", host.alias("key"), page.alias("tie"), (byte_size("html") + _ROW_BYTES).alias("size"))
+    blocks = settle(_content_blocks(records, min_run, part_bytes), "blocks")
+
+    # Parsing a page again costs less than storing all its blocks.
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "size", OVERFULL * part_bytes, together="key"):
+        for batch in batches:
             parsed = (text_blocks(html.as_py()) for html in batch["html"])
-            hosts = (list(islice(parsed, size)) for size in np.diff(run_bounds(batch["key"].to_numpy())))
-            texts, repeated = zip(*(page for host in hosts for page in _main_texts(host, min_run)))
+            texts, repeated = zip(*map(_main_text, parsed, (covers.as_py() or [] for covers in batch["covers"])))
             found = {"text": pa.array(texts, pa.string()), "repeated_blocks": pa.array(repeated, pa.int64())}
             yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], **found})
 
-    dealt = plan_ranges(records, part_bytes).deal(records)
-    return dealt.mapInArrow(extract, "page_id BIGINT, url STRING, text STRING, repeated_blocks BIGINT")
+    covered = with_decisions(pages, {"page": page}, _covers(blocks, min_run)).select("row.*", "covers")
+    return covered.mapInArrow(extract, "page_id BIGINT, url STRING, text STRING, repeated_blocks BIGINT")
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -100,15 +123,141 @@ def pages_per_run(tokens: np.ndarray, page_of: np.ndarray, length: int) -> np.nd
     return counts
 
 
-def _main_texts(host: Sequence[list[TextBlock]], min_run: int) -> Iterator[tuple[str, int]]:
-    numbers: dict[str | None, int] = {}
-    identities = (longest and longest.text for longest in map(longest_block, host))
-    distinct_page = np.array([numbers.setdefault(identity, len(numbers)) for identity in identities])
-    flags = iter(_boilerplate(host, distinct_page, min_run).tolist()) if len(numbers) > 1 else repeat(False)
-    for page in host:
-        repeated = list(islice(flags, len(page)))
-        judged = [block._replace(is_furniture=True) if flag else block for block, flag in zip(page, repeated)]
-        yield "\n".join(block.text for block in _around_headline(judged)), sum(repeated)
+def _content_blocks(records: DataFrame, min_run: int, part_bytes: int) -> DataFrame:
+    """The `_BLOCKS` of all pages, but for those of a host that is seen to have one distinct page."""
+    ranges = plan_ranges(records, part_bytes)
+    spread_keys = ranges.spread_keys()
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, cut_keys in with_cut_keys(bounded(batches, "size", OVERFULL * part_bytes, together="key")):
+            for first, end in pairwise(run_bounds(batch["key"].to_numpy())):
+                host, part = batch["key"][first].as_py(), list(_pages_with_content(batch[first:end]))
+                is_whole = host not in cut_keys and host not in spread_keys
+                if len({page.identity for page in part}) >= (2 if is_whole else 1):
+                    yield _describe_part(host, part, is_whole, min_run)
+
+    return ranges.deal(records).mapInArrow(describe, _BLOCKS)
+
+
+def _pages_with_content(records: pa.RecordBatch) -> Iterator[_Page]:
+    for key, html in zip(records["tie"].to_pylist(), records["html"]):
+        blocks = text_blocks(html.as_py())
+        if longest := longest_block(blocks):
+            yield _Page(key, xxhash.xxh3_64_intdigest(longest.text.encode()) >> 1, blocks)
+
+
+def _describe_part(host: int, part: Sequence[_Page], is_whole: bool, min_run: int) -> pa.RecordBatch:
+    """Some pages of a host as `_BLOCKS`, each with those runs over its words that could be boilerplate."""
+    texts, _, *facts = zip(*(block for page in part for block in page.blocks))
+    slots, _, in_article, is_furniture = map(np.array, facts)
+    is_open = ~(in_article & np.concatenate([_running_text(page.blocks, {}) for page in part]))
+    keys, identities, per_page = np.array([(page.key, page.identity, len(page.blocks)) for page in part]).T
+    words, (known_slots, slot) = split_words(pa.array(texts, pa.large_string())), np.unique(slots, return_inverse=True)
+
+    lengths, page = words.counts + 2 * _TAG_TOKENS, run_numbers(per_page)
+    stream, page_of = np.repeat(len(words.vocabulary) + slot, lengths), np.repeat(page, lengths)
+    first_words = bounds_of(lengths)[:-1] + _TAG_TOKENS
+    stream[spans(first_words, words.counts)] = words.codes
+    spread = pages_per_run(stream, np.unique(identities, return_inverse=True)[1][page_of], min_run)
+    spread[np.append(page_of, np.full(min_run - 1, -1))[min_run - 1 :] != page_of] = 0
+
+    described = []
+    hashes = np.concatenate([words.vocabulary_hashes(), mix(known_slots)])
+    for kind, fewest_pages in zip((is_open, ~is_open), _fewest_pages(identities, is_whole)):
+        chosen, suspects = np.flatnonzero(kind & ~is_furniture), np.flatnonzero(spread >= fewest_pages)
+        firsts = np.searchsorted(suspects, first_words[chosen] - min_run + 1)
+        counts = np.searchsorted(suspects, first_words[chosen] + words.counts[chosen]) - firsts
+        starts = suspects[spans(firsts, counts)]
+        runs = mix(np.full(len(starts), host))
+        for step in range(min_run):
+            runs = mix(runs + hashes[stream[starts + step]])
+        fields = {"run": runs.view(np.int64), "start": starts - np.repeat(first_words[chosen], counts)}
+        entries = pa.record_batch(fields).to_struct_array()
+        columns = {
+            "host": np.full(len(chosen), host),
+            "page": keys[page[chosen]],
+            "identity": identities[page[chosen]],
+            "number": spans(0, per_page)[chosen],
+            "slot": slots[chosen],
+            "n_words": words.counts[chosen],
+            "is_open": is_open[chosen],
+            "runs": pa.ListArray.from_arrays(bounds_of(counts).astype(np.int32), entries),
+        }
+        described.append(pa.record_batch(columns))
+    return pa.concat_batches(described)
+
+
+def _fewest_pages(identities: np.ndarray, is_whole: bool) -> tuple[float, float]:
+    """On how many distinct pages of a part a run must be to be handed on: from an open block, and from running text.
+
+    Pages are dealt by a hash, so a part is a random sample of its host, and Hoeffding's inequality bounds how far a
+    ubiquitous run can fall short in it. Pages with copies in the part are drawn too often, and don't raise the bound.
+    """
+    copies = np.unique(identities, return_counts=True)[1]
+    if is_whole:
+        return 2, max(UBIQUITOUS_SHARE * len(copies), UBIQUITOUS_PAGES)
+    drawn = np.count_nonzero(copies == 1)
+    return 1, max(UBIQUITOUS_SHARE * drawn - math.sqrt(-math.log(_MISS_CHANCE) * drawn / 2), 1)
+
+
+def _covers(blocks: DataFrame, min_run: int) -> DataFrame:
+    """For each `page`, the `covers` of its blocks that have a run in common with another page of the host.
+
+    A cover has the block's `number`, and its words that are `covered` by runs in open blocks of distinct pages. It
+    `is_repeated` if that is most of the block and most of its slot across the host, and `is_ubiquitous` if ubiquitous
+    runs cover all its words.
+    """
+    place = ["host", "page", "number", "slot", "n_words"]
+    runs = blocks.select(*place, "identity", "is_open", F.inline("runs"))
+    seen = runs.groupBy("host", "run", "identity").agg(F.expr("bool_or(is_open) AS is_open"))
+    spread = seen.groupBy("host", "run").agg(F.expr("count(*) AS pages"), F.expr("count_if(is_open) > 1 AS repeated"))
+    needed = F.greatest(F.count_distinct("identity") * UBIQUITOUS_SHARE, F.lit(UBIQUITOUS_PAGES))
+    hosts = materialize(blocks.groupBy("host").agg(needed.alias("needed")), "hosts")
+    repeats = salted_join(spread.where("pages > 1"), hosts, ["host"], keys_from=blocks)
+    repeats = materialize(repeats.selectExpr("run", "repeated", "pages >= needed AS ubiquitous"), "repeats")
+
+    covered = _covered_words(F.col("repeated") & F.col("is_open"), min_run).alias("covered")
+    is_ubiquitous = (_covered_words(F.col("ubiquitous"), min_run) == F.col("n_words")).alias("is_ubiquitous")
+    touched = materialize(salted_join(runs, repeats, ["run"]).groupBy(place).agg(covered, is_ubiquitous), "covers")
+    words = blocks.select(place).distinct().selectExpr("host", "slot", "-n_words AS surplus")
+    slots = words.union(touched.selectExpr("host", "slot", "2 * covered")).groupBy("host", "slot")
+    slots = materialize(slots.agg(F.expr("sum(surplus) >= 0 AS slot_repeats")), "slots")
+    is_repeated = F.expr("slot_repeats AND 2 * covered >= n_words AS is_repeated")
+    covers = F.collect_list(F.struct("number", "covered", is_repeated, "is_ubiquitous")).alias("covers")
+    return salted_join(touched, slots, ["host", "slot"]).groupBy("page").agg(covers)
+
+
+def _covered_words(counts: Column, min_run: int) -> Column:
+    """An aggregate over the runs of a block: how many of its words lie in one that `counts`."""
+    starts = F.sort_array(F.collect_set(F.when(counts, F.col("start"))))
+
+    def up_to_next(start: Column, following: Column) -> Column:
+        return F.greatest(F.least(start + min_run, following, "n_words") - F.greatest(start, F.lit(0)), F.lit(0))
+
+    shares = F.zip_with(starts, F.slice(starts, 2, F.size(starts)), up_to_next)
+    return F.aggregate(shares, F.lit(0).cast("bigint"), lambda sum_, one: sum_ + one)
+
+
+def _main_text(page: list[TextBlock], covers: Sequence[Mapping]) -> tuple[str, int]:
+    """A page's text, and how many of its blocks the host's repeats show to be boilerplate."""
+    is_running = _running_text(page, {cover["number"]: cover["covered"] for cover in covers}) if covers else []
+    repeated = {
+        cover["number"]
+        for cover in covers
+        if cover["is_ubiquitous"] or (cover["is_repeated"] and not is_running[cover["number"]])
+    }
+    judged = [block._replace(is_furniture=True) if at in repeated else block for at, block in enumerate(page)]
+    return "\n".join(block.text for block in _around_headline(judged)), len(repeated)
+
+
+def _running_text(page: list[TextBlock], covered: Mapping[int, int]) -> list[bool]:
+    """Whether each block is an article's heading or in the slot with the most words that are the page's own."""
+    own_words: Counter[int] = Counter()
+    for at, block in enumerate(page):
+        if not block.is_furniture:
+            own_words[block.slot] += block.text.count(" ") + 1 - (0 if block.in_article else covered.get(at, 0))
+    most = max([1, *own_words.values()])
+    return [own_words[block.slot] == most or (block.in_article and block.tag in HEADING_TAGS) for block in page]
 
 
 def _around_headline(page: list[TextBlock]) -> list[TextBlock]:
@@ -126,43 +275,3 @@ def _around_headline(page: list[TextBlock]) -> list[TextBlock]:
     element = list(accumulate(block.shared_depth < depth for block in page))
     slots = {page[at].slot for at in content if element[at] == element[headline]}
     return [page[at] for at in content if page[at].slot in slots]
-
-
-def _boilerplate(host: Sequence[list[TextBlock]], distinct_page: np.ndarray, min_run: int) -> np.ndarray:
-    """For the blocks of all pages in a row, whether the host's repeats show them to be boilerplate.
-
-    That takes a block that is mostly covered, in a slot that is mostly covered across the host. A page's running
-    text, which is its headings and its slot with the most unique words, must be covered by ubiquitous runs instead.
-    """
-    texts, *facts = zip(*(block for page in host for block in page))
-    tags, slots, _, in_article, is_furniture = map(np.array, facts)
-    slot, page = np.unique(slots, return_inverse=True)[1], run_numbers(np.array([len(blocks) for blocks in host]))
-    words = split_words(pa.array(texts, pa.large_string()))
-
-    lengths = words.counts + 2 * _TAG_TOKENS
-    stream, page_of = np.repeat(len(words.vocabulary) + slot, lengths), np.repeat(page, lengths)
-    word_places = spans(bounds_of(lengths)[:-1] + _TAG_TOKENS, words.counts)
-    stream[word_places] = words.codes
-    spread = pages_per_run(stream, distinct_page[page_of], min_run)
-    spread[np.append(page_of, np.full(min_run - 1, -1))[min_run - 1 :] != page_of] = 0
-
-    def covered_words(pages: float) -> np.ndarray:
-        latest_start = np.maximum.accumulate(np.where(spread >= pages, np.arange(len(stream)), -min_run))
-        is_covered = word_places - latest_start[word_places] < min_run
-        return np.diff(bounds_of(is_covered)[bounds_of(words.counts)])
-
-    covered = covered_words(2)
-    slot_repeats = 2 * np.bincount(slot, covered) >= np.bincount(slot, words.counts)
-    is_repeated = (2 * covered >= words.counts) & slot_repeats[slot]
-    is_ubiquitous = covered_words(max(UBIQUITOUS_SHARE * (distinct_page.max() + 1), UBIQUITOUS_PAGES)) == words.counts
-    own_words = np.where(is_furniture, 0, np.where(in_article, words.counts, words.counts - covered))
-    is_running = _in_heaviest_slot(page, slot, own_words) | (np.isin(tags, list(HEADING_TAGS)) & in_article)
-    return is_ubiquitous | (is_repeated & ~is_running)
-
-
-def _in_heaviest_slot(page: np.ndarray, slot: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """Whether each block's slot has the most weight on its page, and any at all."""
-    place = np.unique(page << 32 | slot, return_inverse=True)[1]
-    total, most = np.bincount(place, weight)[place], np.ones(page[-1] + 1)
-    np.maximum.at(most, page, total)
-    return total == most[page]

@@ -51,6 +51,10 @@ class Ranges:
         """Whether a range starts among the records of one key, and not between two keys."""
         return number < len(self) and self.starts[number][1] != MIN_LONG
 
+    def spread_keys(self) -> set[int]:
+        """The keys whose records may lie in several ranges."""
+        return {key for number, (key, _) in enumerate(self.starts) if self.continues_key(number)}
+
     def deal(self, records: DataFrame, *then_by: Column | str) -> DataFrame:
         """Records with the number of their `range`, each range sorted in a partition of its own."""
         located = records.withColumn("range", self.locate())

@@ -2,6 +2,7 @@
 
 import html
 import re
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from pacesetter.llm.extraction import extract_main_text, pages_per_run, suffix_array
 from pacesetter.llm.markup import text_blocks
 from pacesetter.llm.queries import page_texts
+from pacesetter.llm.ranges import Ranges
 from pacesetter.llm.tables import SCHEMAS, read_corpus
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import prose, with_clashing_columns
@@ -71,9 +73,31 @@ def test_markup_is_read_as_a_browser_shows_it(markup, text):
 @pytest.mark.parametrize("part_bytes", [1 << 20, 25_000])
 def test_repetition_alone_finds_the_boilerplate_of_an_unmarked_host(part_bytes):
     rows = [(seed, f"https://News.example:8080/{seed}", unmarked_page(seed, article(seed))) for seed in range(80)]
-    found = texts_of(rows, part_bytes=part_bytes).selectExpr("*", "spark_partition_id()").collect()
-    assert_same_rows([row[:2] for row in found], [(seed, "\n".join(article(seed))) for seed in range(80)])
-    assert len({row[2] for row in found}) >= 80_000 // part_bytes
+    with patch.object(Ranges, "deal", autospec=True, side_effect=Ranges.deal) as deal:
+        found = texts_of(rows, part_bytes=part_bytes)
+    assert_same_rows(found, [(seed, "\n".join(article(seed))) for seed in range(80)])
+    assert np.count_nonzero(deal.call_args.args[0].counts) >= 80_000 // part_bytes
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_notice_on_two_pages_goes_although_they_lie_in_different_parts():
+    def page(seed: int) -> str:
+        notice = prose(5_000 + seed // 2, 15) if seed < 58 else prose(6_000 + seed, 15)
+        return f"<p>{prose(seed, 90)}</p><div class=w>{notice}</div>"
+
+    rows = [(seed, "a.example", page(seed)) for seed in [*range(60), 59, 59]]
+    expected = [(n, prose(n, 90) + f"\n{prose(6_000 + n, 15)}" * (n >= 58)) for n, *_ in rows]
+    assert_same_rows(texts_of(rows, part_bytes=8_000), expected)
+
+
+@pytest.mark.parametrize("part_bytes", [5_000, 60_000])
+def test_running_text_is_judged_by_its_share_of_the_whole_host_and_not_of_a_part(part_bytes):
+    def paragraphs(seed: int) -> list[str]:
+        return [prose(seed, 30), *[prose(7_000, 12)] * (seed < 159), *[prose(8_000, 12)] * (seed >= 40)]
+
+    rows = [(seed, "a.example", f"<article><p>{'<p>'.join(paragraphs(seed))}</article>") for seed in range(200)]
+    expected = [(seed, "\n".join(paragraphs(seed)[: 1 + (seed < 159)])) for seed in range(200)]
+    assert_same_rows(texts_of(rows, part_bytes=part_bytes), expected)
 
 
 def test_copies_and_quotations_are_not_boilerplate():
