@@ -5,13 +5,13 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pacesetter.queries import sql
-from pacesetter.sources.tables import INPUT_SCHEMAS
 
 TOLERANCE = 1e-9
 
@@ -19,8 +19,8 @@ TOLERANCE = 1e-9
 def run_sql(data_dir: str, text: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as database:
-        for name in INPUT_SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
+        for table in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{table}')")
         return database.sql(text).to_arrow_table()
 
 
