@@ -14,7 +14,8 @@ def pairs_across_sides(postings: DataFrame) -> DataFrame:
 
     A side is a set of members that needn't be compared with each other, such as a group found so far. A list's
     largest side is never joined to itself, so a list of a million near copies and one stranger gives a million
-    pairs, and a list of near copies alone gives none.
+    pairs, and a list of near copies alone gives none. A long list is spread over tasks, and only its strangers are
+    copied to each.
     """
     sides = postings.groupBy("list", "side").count().groupBy("list")
     leading = sides.agg(F.expr("max(struct(count, side)).side AS leading_side"), F.expr("count(*) AS sides"))
@@ -22,7 +23,9 @@ def pairs_across_sides(postings: DataFrame) -> DataFrame:
     posting = F.struct(*postings.columns).alias("posting")
     contested = materialize(contested.select("list", F.expr("side = leading_side AS leads"), posting), "contested")
 
-    one = contested.where("posting.indexed").selectExpr("list", "leads", "posting AS one")
-    partners = "explode(IF(leads, array(false), array(false, true))) AS leads"
-    other = contested.selectExpr("list", partners, "posting AS other")
-    return one.join(other, ["list", "leads"]).where("one.side <> other.side").select("one", "other")
+    def named(name: str, condition: str) -> DataFrame:
+        return contested.where(condition).selectExpr("list", f"posting AS {name}")
+
+    from_leaders = salted_join(named("one", "leads AND posting.indexed"), named("other", "NOT leads"), ["list"])
+    from_strangers = salted_join(named("other", "true"), named("one", "NOT leads AND posting.indexed"), ["list"])
+    return from_leaders.unionByName(from_strangers).where("one.side <> other.side").select("one", "other")
