@@ -99,27 +99,32 @@ def extract_main_text(pages: DataFrame, min_run: int = 8, part_bytes: int = 4 <<
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes of a stream sorted by their first `depth` tokens, and the bounds of those that agree in all these.
 
-    Each pass of prefix doubling sorts by the ranks of two prefixes that the pass before it ranked.
+    Each pass of prefix doubling sorts the suffixes that are still tied, by the ranks of two prefixes that the pass
+    before it ranked.
     """
     ranks, ranked = tokens.astype(np.int64) + 1, 1
+    order, tied = np.arange(len(tokens)), np.arange(len(tokens))
     while True:
         step = min(ranked, depth - ranked)
         pairs = ranks << 32
         pairs[: max(len(ranks) - step, 0)] |= ranks[step:]
-        order = np.argsort(pairs)
+        suffixes = order[tied]
+        order[tied] = suffixes[np.argsort(pairs[suffixes])]
         bounds, ranked = run_bounds(pairs[order]), ranked + step
         if ranked >= depth:
             return order, bounds
-        ranks[order] = run_numbers(np.diff(bounds)) + 1
+        sizes = np.diff(bounds)
+        ranks[order], tied = run_numbers(sizes) + 1, spans(bounds[:-1][sizes > 1], sizes[sizes > 1])
 
 
 def pages_per_run(tokens: np.ndarray, page_of: np.ndarray, length: int) -> np.ndarray:
     """For each position, on how many distinct pages the run of `length` tokens from there occurs."""
     order, bounds = suffix_array(tokens, length)
-    interval = run_numbers(np.diff(bounds))
-    seen = np.sort(interval << 32 | page_of[order])
-    counts = np.empty(len(tokens), np.int64)
-    counts[order] = np.bincount(seen[run_bounds(seen)[:-1]] >> 32)[interval]
+    sizes = np.diff(bounds)
+    repeated, interval = order[spans(bounds[:-1][sizes > 1], sizes[sizes > 1])], run_numbers(sizes[sizes > 1])
+    seen = np.sort(interval << 32 | page_of[repeated])
+    counts = np.ones(len(tokens), np.int64)
+    counts[repeated] = np.bincount(seen[run_bounds(seen)[:-1]] >> 32)[interval]
     return counts
 
 

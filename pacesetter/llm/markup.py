@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Iterable
+from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -33,6 +34,10 @@ FURNITURE_WORDS = frozenset(
 # A class such as "has-sidebar" or "tag-cookies" describes the page, not the element.
 _DESCRIBING = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 
+# The attributes that say what an element is, by their values and by being there at all.
+_READ_ATTRIBUTES = frozenset("aria-hidden class id role style".split())
+_NOTED_ATTRIBUTES = frozenset("hidden href".split())
+
 # The open elements that a start tag ends, besides the paragraph that every block ends.
 _ENDS = {
     "li": ("li",),
@@ -111,7 +116,7 @@ class _BlockParser(HTMLParser):
             while tag != "br" and self._open[-1].block in ("p", *_ENDS.get(tag, ())):
                 self._close(self._open[-1].block)
         if tag not in VOID_TAGS:
-            self._open.append(_enter(self._open[-1], tag, {name: value or "" for name, value in attrs}))
+            self._open.append(_enter(self._open[-1], tag, _telling(attrs) if attrs else ()))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -149,7 +154,7 @@ class _BlockParser(HTMLParser):
         around = self._open[-1]
         if around.unread or not self._pieces:
             return
-        if text := " ".join("".join(self._pieces).split()):
+        if text := _collapsed("".join(self._pieces)):
             is_headline = around.in_article and around.block in HEADING_TAGS
             is_prose = is_headline or (around.in_article and around.block == "p")
             is_menu = self._words_in_link == {True} and not is_prose
@@ -160,8 +165,23 @@ class _BlockParser(HTMLParser):
         self._pieces, self._words_in_link = [], set()
 
 
-def _enter(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
-    names, role, hidden = [], "", tag in UNREAD_TAGS
+def _collapsed(text: str) -> str:
+    """The space is the only white space that is printable, so most texts needn't be split into words."""
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
+
+
+def _telling(attributes: list[tuple[str, str | None]]) -> tuple[tuple[str, str], ...]:
+    """Attributes without what differs from page to page, so that the elements of a layout are judged once."""
+    return tuple(
+        (name, value if value and name in _READ_ATTRIBUTES else "")
+        for name, value in attributes
+        if name in _READ_ATTRIBUTES or name in _NOTED_ATTRIBUTES
+    )
+
+
+@lru_cache(maxsize=4096)
+def _enter(parent: _Element, tag: str, telling: tuple[tuple[str, str], ...]) -> _Element:
+    attributes, names, role, hidden = dict(telling), [], "", tag in UNREAD_TAGS
     if attributes:
         label = _DESCRIBING.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
         names = [name.lower() for name in re.findall("[A-Z]?[a-z]+|[A-Z]+", label)]
