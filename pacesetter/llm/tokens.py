@@ -33,6 +33,19 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
     return tokenizer
 
 
+def token_bytes(tokenizer: Tokenizer) -> pa.Array:
+    """The bytes that each id of a byte-level tokenizer stands for. Taking ids from it decodes them in bulk.
+
+    Such a vocabulary spells a printable byte as itself, and the others as the characters from 256 on.
+    """
+    unprintable = sorted(set(range(256)) - set(map(ord, ByteLevel.alphabet())))
+    as_bytes, added = dict(enumerate(unprintable, 256)), tokenizer.get_added_tokens_decoder()
+    table = [b""] * tokenizer.get_vocab_size()
+    for spelling, token_id in tokenizer.get_vocab().items():
+        table[token_id] = spelling.encode() if token_id in added else spelling.translate(as_bytes).encode("latin-1")
+    return pa.array(table, pa.large_binary())
+
+
 class Encoded(NamedTuple):
     """The token `ids` of several texts laid end to end, their `counts` per text, and the `words` they came from."""
 
@@ -55,10 +68,7 @@ class BulkEncoder:
         spaced = any(token.lstrip or token.rstrip or set(token.content) & set(" \n.,") for token in added.values())
         if not plain or spaced or tokenizer.normalizer is not None:
             raise ValueError("the tokenizer must be byte-level BPE that keeps the text as it is and splits at words")
-        # Such a vocabulary spells each byte as one character.
-        widths = np.zeros(tokenizer.get_vocab_size(), np.int64)
-        for spelling, token_id in tokenizer.get_vocab().items():
-            widths[token_id] = len(spelling.encode()) if token_id in added else len(spelling)
+        widths = pc.binary_length(token_bytes(tokenizer)).to_numpy()
         self._shared = spark.sparkContext.broadcast((tokenizer, widths))
         self._starts_word = np.ones(256, bool)
         self._starts_word[[*_SPACE_LEADS, *(token.content.encode()[0] for token in added.values())]] = False
