@@ -115,8 +115,9 @@ def _dated_close() -> Column:
 
 
 def _join_answers(requests: DataFrame, answers: DataFrame, dates: Mapping[str, str]) -> DataFrame:
-    found = requests
+    """All joins take their hot keys from one count over every date asked about, which Spark computes once."""
+    found, asked = requests, requests.select("ticker", F.explode(F.array(*dates.values())))
     for name, date in dates.items():
         by_date = answers.selectExpr("ticker", f"snap_date AS {date}", f"answer AS {name}")
-        found = salted_join(found, by_date, ["ticker", date], "left", keys_from=requests)
+        found = salted_join(found, by_date, ["ticker", date], "left", keys_from=asked.toDF("ticker", date))
     return found

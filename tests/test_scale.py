@@ -78,6 +78,13 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark):
     assert sum(sizes) == 30_000 and max(sizes) < 2 * 30_000 / 32
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_hot_keys_of_requests_are_counted_once_for_both_of_their_dates(spark, small_dir):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000", "spark.sql.adaptive.enabled": "false"}):
+        plan = plan_of(QUERIES["close_on_date"](spark, small_dir))
+    assert len(re.findall(r"FileScan.*lookups\.parquet", plan)) == 2
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_exact_copies_are_split_by_adaptive_execution(spark):
     many = materialize(spark.range(0, 60_000, numPartitions=8).selectExpr("IF(id % 100 > 0, 0, id) AS key"), "copies")
