@@ -46,14 +46,22 @@ def take_snapshot(store: Store, baskets: DataFrame, pages: DataFrame, pulled_at:
     """
     label = _pull_label(pulled_at)
     with notice_on_failure(store, "snapshot"):
-        if store.return_snapshots.written(label) is not None:
-            return
+        if store.return_snapshots.written(label) is None:
+            pull = report_changes(store, baskets, pages, pulled_at)
+            store.return_snapshots.append(quotes.stamp(pull, pulled_at), label)
+
+
+def report_changes(store: Store, baskets: DataFrame, pages: DataFrame, pulled_at: dt.datetime) -> DataFrame:
+    """The first half of `take_snapshot`: compare a pull with the log and write its reports. Returns the pull."""
+    label = _pull_label(pulled_at)
+    if (comparison := store.pull_comparisons.written(label)) is None:
         comparison = quotes.compare_with_log(current_pages(baskets, pages), last_logged(store))
-        pull = store.pull_comparisons.append(comparison, label).withColumnRenamed("current_frac", "return_frac")
-        affected = salted_join(members(baskets), pull.where("changed"), ["ticker"], "left_semi")
-        changed_reports = _quote_reports(baskets, pull).join(affected, "basket_id", "left_semi")
-        store.change_reports.append(changed_reports.withColumn("pulled_at", time_literal(pulled_at)), label)
-        store.return_snapshots.append(quotes.stamp(pull, pulled_at), label)
+        comparison = store.pull_comparisons.append(comparison, label)
+    pull = comparison.withColumnRenamed("current_frac", "return_frac")
+    affected = salted_join(members(baskets), pull.where("changed"), ["ticker"], "left_semi")
+    changed_reports = _quote_reports(baskets, pull).join(affected, "basket_id", "left_semi")
+    store.change_reports.append(changed_reports.withColumn("pulled_at", time_literal(pulled_at)), label)
+    return pull
 
 
 def snapshot_summary(store: Store, baskets: DataFrame, pulled_at: dt.datetime) -> DataFrame:

@@ -76,9 +76,13 @@ def page_leader_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run a pull as of the last archived page, retry it, and return what it logged and reported for each basket."""
+    """Run a pull as of the last archived page, and return what it logged and reported for each basket.
+
+    The first attempt stops after its reports and before the log. A restart finishes it, and is then retried.
+    """
     baskets, pages = read_tables(spark, data_dir, "baskets", "quote_pages")
     store, pulled_at = trial_store(spark, data_dir, "return_snapshots"), _pull_time(pages)
+    quoted_returns.report_changes(store, baskets, pages, pulled_at)
     quoted_returns.take_snapshot(store, baskets, pages, pulled_at)
     quoted_returns.take_snapshot(store, baskets, pages, pulled_at)
     return quoted_returns.snapshot_summary(store, baskets, pulled_at)
