@@ -32,8 +32,13 @@ def refresh(store: Store, baskets: DataFrame, feed: DataFrame | str, run_id: str
     with notice_on_failure(store, "daily refresh"):
         if (outcome := store.refresh_outcomes.written(run_id)) is not None:
             return outcome
-        load(store, baskets, feed, run_id)
-        return store.refresh_outcomes.append(report(store, baskets), run_id)
+        return store.refresh_outcomes.append(attempt(store, baskets, feed, run_id), run_id)
+
+
+def attempt(store: Store, baskets: DataFrame, feed: DataFrame | str, run_id: str) -> DataFrame:
+    """All that `refresh` does short of recording the run as finished. Repeating it adds no row and no report."""
+    load(store, baskets, feed, run_id)
+    return report(store, baskets)
 
 
 def load(store: Store, baskets: DataFrame, feed: DataFrame | str, run_id: str) -> None:

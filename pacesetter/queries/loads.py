@@ -52,10 +52,13 @@ def merge_dividends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the daily refresh from empty staging, retry it, and return each basket's watermarks and leader."""
+    """Run the daily refresh from empty staging, rerun it, and return each basket's watermarks and leader.
+
+    The first run does all its work but isn't recorded as finished, so the second merges and reports all over again.
+    """
     store = trial_store(spark, data_dir, "prices", "dividends")
     baskets, (feed,) = read_table(spark, data_dir, "baskets"), table_paths(data_dir, "market_feed").values()
-    daily_refresh.refresh(store, baskets, feed, _RUN_ID)
+    daily_refresh.attempt(store, baskets, feed, _RUN_ID)
     return daily_refresh.refresh(store, baskets, feed, _RUN_ID)
 
 
