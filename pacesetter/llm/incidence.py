@@ -44,8 +44,8 @@ ENTRY = np.dtype([("column", "<i8"), ("weight", "<i4")])
 
 _REPLY = np.dtype([("owner", "<i4"), ("column", "<i8"), ("weight", "<i4"), ("documents", "<i8")])
 
-# The part of a row block in one column block. A row block's `roster` travels in a message of its own.
-_SCATTERED = "target BIGINT, origin BIGINT, grams BINARY, owners BINARY, counts BINARY, roster BINARY"
+# The part of a row block in one column block. A row block's `roster` travels through any one, in a message of its own.
+_SCATTERED = "target INT, origin BIGINT, grams BINARY, owners BINARY, counts BINARY, roster BINARY"
 _RETURNED = "origin BIGINT, replies BINARY, roster BINARY"
 _ROWS = "doc_id BIGINT, size BIGINT, entries BINARY, probed BIGINT, indexed BIGINT, keys ARRAY<BIGINT>"
 
@@ -64,8 +64,8 @@ def reduced_rows(docs: DataFrame, n: int, threshold: Fraction, block_bytes: int)
     texts = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("bigint"), or_empty("text").alias("text"), (byte_size("text") + _ROW_BYTES).alias("bytes")
     )
-    total_bytes = texts.agg(F.sum("bytes")).first()[0] or 0
-    column_blocks = max(total_bytes // block_bytes, shuffle_partitions(docs.sparkSession))
+    total_bytes, tasks = texts.agg(F.sum("bytes")).first()[0] or 0, shuffle_partitions(docs.sparkSession)
+    column_blocks = tasks * (total_bytes // (tasks * block_bytes) + 1)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in enumerate(bounded(batches, "bytes", block_bytes)):
@@ -73,7 +73,8 @@ def reduced_rows(docs: DataFrame, n: int, threshold: Fraction, block_bytes: int)
 
     # The sort makes a task that is run again cut the same row blocks, whose messages then still fit together.
     scattered = texts.sortWithinPartitions("doc_id", "text").mapInArrow(scatter, _SCATTERED)
-    returned = scattered.groupBy("target").applyInArrow(_merge_columns, _RETURNED)
+    # Column blocks are few and of equal size. Dealt in turn they load all tasks alike, which a hash would not.
+    returned = scattered.repartitionById(tasks, "target").groupBy("target").applyInArrow(_answer, _RETURNED)
     return returned.groupBy("origin").applyInArrow(lambda messages: _gather(messages, threshold), _ROWS)
 
 
@@ -118,10 +119,10 @@ def _scatter(block: pa.RecordBatch, origin: int, n: int, column_blocks: int) ->
     # Runs of one owner compress to almost nothing in the shuffle.
     order = np.argsort(targets << 32 | owners)
     parts = run_bounds(targets[order])
-    with_roster = np.append(parts, parts[-1])
+    with_roster, roster_target = np.append(parts, parts[-1]), int(mix(np.array([origin]))[0]) % column_blocks
     return pa.record_batch(
         {
-            "target": np.append(targets[order[parts[:-1]]], -1 - origin),
+            "target": np.append(targets[order[parts[:-1]]], roster_target).astype(np.int32),
             "origin": np.full(len(parts), origin),
             "grams": to_blobs(grams[order], with_roster),
             "owners": to_blobs(owners[order].astype(np.int32), with_roster),
@@ -131,10 +132,14 @@ def _scatter(block: pa.RecordBatch, origin: int, n: int, column_blocks: int) ->
     )
 
 
+def _answer(messages: pa.Table) -> pa.Table:
+    """What a column block sends back: its replies, and the rosters that it was given to pass on."""
+    rosters = messages.select(["origin", "grams", "roster"]).drop_null().rename_columns({"grams": "replies"})
+    return pa.concat_tables([_merge_columns(messages).cast(rosters.schema), rosters])
+
+
 def _merge_columns(messages: pa.Table) -> pa.Table:
     """A column block's replies. A merged column is named by a hash of its owners, the same in every column block."""
-    if messages["target"][0].as_py() < 0:
-        return pa.table({"origin": messages["origin"], "replies": messages["grams"], "roster": messages["roster"]})
     grams, lengths = from_blobs(messages["grams"], np.uint64)
     owners, counts = (from_blobs(messages[name], np.int32)[0] for name in ("owners", "counts"))
     origins = np.repeat(messages["origin"].to_numpy(), lengths)

@@ -7,12 +7,21 @@ import numpy as np
 import pytest
 
 from pacesetter.llm import jaccard
-from pacesetter.llm.incidence import ENTRY
+from pacesetter.llm.incidence import ENTRY, reduced_rows
 from pacesetter.llm.queries import near_duplicate_groups
 from pacesetter.llm.tables import read_corpus
 from tests.comparing import assert_same_rows, rows_of
 from tests.interruptions import losing_first_attempts
-from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, smallest_reachable, with_clashing_columns, words_of
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    edited,
+    plan_of,
+    prose,
+    smallest_reachable,
+    with_clashing_columns,
+    words_of,
+)
 
 
 def brute_force(rows, n: int = 5, threshold: Fraction = Fraction(3, 4)) -> list[tuple]:
@@ -66,6 +75,11 @@ def test_tasks_that_are_lost_and_run_again_change_nothing(corpus):
     assert_same_rows(jaccard.jaccard_groups(docs, block_bytes=20_000).drop("n_rows"), brute_force(corpus))
 
 
+def test_column_blocks_are_dealt_in_turn_and_shuffled_only_once():
+    plan = plan_of(reduced_rows(documents([(1, prose(0, 50))]), 5, Fraction(3, 4), 100))
+    assert re.findall(r"Exchange (\w+)", plan) == ["hashpartitioning", "shufflepartitionidpassthrough"]
+
+
 def test_a_pair_exactly_at_the_threshold_links():
     words = prose(0, 10).split()
     rows = [(1, " ".join(words[:7])), (2, " ".join(words[:8])), (3, " ".join(words[:10]))]
