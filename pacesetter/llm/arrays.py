@@ -93,8 +93,11 @@ def bounded(
 
     Adjacent rows that agree in `together` are parted only if they exceed the limit by themselves. The cuts depend
     on the rows alone, not on how they arrive.
+
+    Arrow keeps freed memory to itself, where NumPy can't use it, and a worker outlives its task. So what the work on
+    a batch has freed goes back to the system before the next.
     """
-    held = None
+    held, pool = None, pa.default_memory_pool()
     for batch in batches:
         held = batch if held is None else pa.concat_batches([held, batch])
         loads, start = bounds_of(held[weight].to_numpy()), 0
@@ -104,10 +107,12 @@ def bounded(
             cut = cuts[np.searchsorted(cuts, furthest, "right") - 1]
             end = cut if cut > start else furthest
             yield held[start:end]
+            pool.release_unused()
             start = end
         held = held[start:]
     if held:
         yield held
+        pool.release_unused()
 
 
 def with_cut_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, set[int]]]:

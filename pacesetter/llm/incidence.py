@@ -51,6 +51,8 @@ _ROWS = "doc_id BIGINT, size BIGINT, entries BINARY, probed BIGINT, indexed BIGI
 
 # What a document weighs besides its text. It bounds the number of documents in a row block.
 _ROW_BYTES = 64
+
+_SLICE_BYTES = 1 << 20
 _KEYS = 2
 
 
@@ -79,30 +81,48 @@ def reduced_rows(docs: DataFrame, n: int, threshold: Fraction, block_bytes: int)
 
 
 def hashed_ngrams(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit hashes of all texts' word n-grams, with the number of each one's text. A short text is one n-gram."""
+    """The 64-bit hashes of all texts' word n-grams, and how many each text has. A short text is one n-gram."""
     words = split_words(pc.ascii_lower(texts))
     starts = bounds_of(words.counts + n - 1)
-    padded = np.zeros(starts[-1], np.uint64)
+    padded = np.zeros(starts[-1] + n - 1, np.uint64)
     padded[spans(starts[:-1], words.counts)] = words.hashes()
+    hashes = np.zeros(starts[-1], np.uint64)
+    for step in range(n):
+        hashes *= np.uint64(0x9E3779B97F4A7C15)
+        hashes += padded[step : step + len(hashes)]
     counts = np.maximum(words.counts - n + 1, words.counts > 0)
-    first = spans(starts[:-1], counts)
-    hashes = padded[first]
-    for step in range(1, n):
-        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + padded[first + step]
-    return mix(hashes), run_numbers(counts)
+    return mix(hashes[spans(starts[:-1], counts)]), counts
 
 
-def _scatter(block: pa.RecordBatch, origin: int, n: int, column_blocks: int) -> pa.RecordBatch:
-    """A row block's messages. Its first owners are its documents, and the others are sets of them."""
-    hashes, rows = hashed_ngrams(block["text"], n)
-    grams, columns = np.unique(hashes, return_inverse=True)
-    cells = np.sort(columns << 32 | rows)
-    cells = cells[run_bounds(cells)[:-1]]
-    rows, bounds = cells & 0xFFFFFFFF, run_bounds(cells >> 32)
-    starts, counts = bounds[:-1], np.diff(bounds)
+def _cells(block: pa.RecordBatch, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-gram and the row of each distinct cell of a row block, sorted by both.
+
+    Words take many times the room of their text until they are hashed, so the block is hashed in slices.
+    """
+    grams, counts = zip(*(hashed_ngrams(some["text"], n) for some in bounded([block], "bytes", _SLICE_BYTES)))
+    grams, rows = np.concatenate(grams), np.repeat(np.arange(len(block), dtype=np.int32), np.concatenate(counts))
+    rows = rows[np.argsort(grams)]
+    grams.sort()
+    cells = np.zeros(len(grams), np.int64)
+    np.cumsum(grams[1:] != grams[:-1], out=cells[1:])
+    cells <<= 32
+    cells |= rows
+    cells.sort()
+    distinct = run_bounds(cells)[:-1]
+    return grams[distinct], cells.astype(np.int32)[distinct]
+
+
+def _columns(block: pa.RecordBatch, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, bytes]:
+    """A row block's n-grams, the owner and number of documents of each, and the roster that explains the owners.
+
+    The first owners are the block's documents, and the others are sets of them.
+    """
+    grams, rows = _cells(block, n)
+    bounds = run_bounds(grams)
+    grams, starts, counts = grams[bounds[:-1]], bounds[:-1], np.diff(bounds).astype(np.int32)
 
     several = np.flatnonzero(counts > 1)
-    set_hashes = np.add.reduceat(mix(rows), starts)[several]
+    set_hashes = np.add.reduceat(mix(rows[spans(starts[several], counts[several])]), bounds_of(counts[several])[:-1])
     _, firsts, set_numbers = np.unique(set_hashes, return_index=True, return_inverse=True)
     owners, sets = rows[starts], several[firsts]
     owners[several] = len(block) + set_numbers
@@ -114,8 +134,13 @@ def _scatter(block: pa.RecordBatch, origin: int, n: int, column_blocks: int) ->
         members=np.concatenate([np.arange(len(block)), rows[spans(starts[sets], counts[sets])]]).astype(np.int32),
         member_counts=np.concatenate([np.ones(len(block), np.int64), counts[sets]]),
     )
+    return grams, owners, counts, roster.getvalue()
+
 
-    targets = (grams % np.uint64(column_blocks)).astype(np.int64)
+def _scatter(block: pa.RecordBatch, origin: int, n: int, column_blocks: int) -> pa.RecordBatch:
+    """A row block's messages."""
+    grams, owners, counts, roster = _columns(block, n)
+    targets = (grams % np.uint64(column_blocks)).view(np.int64)
     # Runs of one owner compress to almost nothing in the shuffle.
     order = np.argsort(targets << 32 | owners)
     parts = run_bounds(targets[order])
@@ -125,9 +150,9 @@ def _scatter(block: pa.RecordBatch, origin: int, n: int, column_blocks: int) ->
             "target": np.append(targets[order[parts[:-1]]], roster_target).astype(np.int32),
             "origin": np.full(len(parts), origin),
             "grams": to_blobs(grams[order], with_roster),
-            "owners": to_blobs(owners[order].astype(np.int32), with_roster),
-            "counts": to_blobs(counts[order].astype(np.int32), with_roster),
-            "roster": pa.concat_arrays([pa.nulls(len(parts) - 1, pa.binary()), pa.array([roster.getvalue()])]),
+            "owners": to_blobs(owners[order], with_roster),
+            "counts": to_blobs(counts[order], with_roster),
+            "roster": pa.concat_arrays([pa.nulls(len(parts) - 1, pa.binary()), pa.array([roster])]),
         }
     )
 

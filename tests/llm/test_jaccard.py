@@ -4,9 +4,10 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from pacesetter.llm import jaccard
+from pacesetter.llm import incidence, jaccard
 from pacesetter.llm.incidence import ENTRY, reduced_rows
 from pacesetter.llm.queries import near_duplicate_groups
 from pacesetter.llm.tables import read_corpus
@@ -54,6 +55,15 @@ def groups_of(rows, **options):
     return jaccard.jaccard_groups(with_clashing_columns(documents(rows)), **options).drop("n_rows")
 
 
+def test_a_row_block_has_the_same_cells_however_it_is_sliced(corpus, monkeypatch):
+    texts = [text or "" for _, text in corpus]
+    block = pa.record_batch({"text": texts, "bytes": [len(text) + 1 for text in texts]})
+    grams, rows = incidence._cells(block, 5)
+    assert np.bincount(rows).tolist() == [size for _, size, _ in brute_force(corpus)]
+    monkeypatch.setattr(incidence, "_SLICE_BYTES", 1)
+    assert all(map(np.array_equal, incidence._cells(block, 5), (grams, rows)))
+
+
 def test_groups_are_those_of_comparing_all_pairs(corpus):
     assert_same_rows(groups_of(corpus), brute_force(corpus))
 
