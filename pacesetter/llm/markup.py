@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -34,6 +34,9 @@ FURNITURE_WORDS = frozenset(
 # A class such as "has-sidebar" or "tag-cookies" describes the page, not the element.
 _DESCRIBING = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 
+# A block of this many characters is a paragraph of prose, and no tagline or label.
+_PARAGRAPH_CHARS = 200
+
 # The attributes that say what an element is, by their values and by being there at all.
 _READ_ATTRIBUTES = frozenset("aria-hidden class id role style".split())
 _NOTED_ATTRIBUTES = frozenset("hidden href".split())
@@ -66,7 +69,12 @@ class TextBlock(NamedTuple):
 
 
 class _Element(NamedTuple):
-    """An open element, with what holds for all text inside it."""
+    """An open element, with what holds for all text inside it.
+
+    Attributes:
+        furniture: whether a tag or a role marks it or an element around it.
+        named: the slot of the innermost of these that a class name or an id marks, if any.
+    """
 
     tag: str = ""
     block: str = ""
@@ -77,6 +85,7 @@ class _Element(NamedTuple):
     in_form: bool = False
     in_header: bool = False
     furniture: bool = False
+    named: int | None = None
 
 
 def text_blocks(html: str) -> list[TextBlock]:
@@ -88,11 +97,12 @@ def text_blocks(html: str) -> list[TextBlock]:
     parser = _BlockParser()
     parser.feed(html)
     parser.close()
-    content = [block for block in parser.blocks if not block.is_furniture]
+    blocks = _unwrapped(parser.blocks, parser.only_named)
+    content = [block for block in blocks if not block.is_furniture]
     longest = longest_block(content)
     if any(block.in_article and (block is longest or block.tag == "h1") for block in content):
-        return [block if block.in_article else block._replace(is_furniture=True) for block in parser.blocks]
-    return parser.blocks
+        return [block if block.in_article else block._replace(is_furniture=True) for block in blocks]
+    return blocks
 
 
 def longest_block(blocks: Iterable[TextBlock]) -> TextBlock | None:
@@ -100,10 +110,31 @@ def longest_block(blocks: Iterable[TextBlock]) -> TextBlock | None:
     return max((block for block in blocks if not block.is_furniture), key=lambda block: len(block.text), default=None)
 
 
+def _unwrapped(blocks: list[TextBlock], only_named: Mapping[int, int]) -> list[TextBlock]:
+    """Give a page back the article that a name such as "content-sidebar-wrap" or "comments-open" would cost it.
+
+    A named element is no furniture if it holds a headline and a paragraph, and the rest of the page has neither.
+
+    Args:
+        only_named: by their number, the blocks that are furniture for no other reason, each with the named slot.
+    """
+    content = (block for block in blocks if not block.is_furniture)
+    if any(block.tag == "h1" or len(block.text) >= _PARAGRAPH_CHARS for block in content):
+        return blocks
+    with_headline = {named for at, named in only_named.items() if blocks[at].tag == "h1"}
+    beside = [at for at, named in only_named.items() if named in with_headline]
+    longest = max(beside, key=lambda at: len(blocks[at].text), default=None)
+    if longest is None or len(blocks[longest].text) < _PARAGRAPH_CHARS:
+        return blocks
+    wrapped = {at for at, named in only_named.items() if named == only_named[longest]}
+    return [block._replace(is_furniture=False) if at in wrapped else block for at, block in enumerate(blocks)]
+
+
 class _BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[TextBlock] = []
+        self.only_named: dict[int, int] = {}
         self._open = [_Element()]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
@@ -159,8 +190,10 @@ class _BlockParser(HTMLParser):
             is_prose = is_headline or (around.in_article and around.block == "p")
             is_menu = self._words_in_link == {True} and not is_prose
             is_furniture = around.furniture or around.in_form or is_menu or (around.in_header and not is_headline)
+            if around.named is not None and not is_furniture:
+                self.only_named[len(self.blocks)] = around.named
             place = (around.block, around.slot, self._shared_depth, around.in_article)
-            self.blocks.append(TextBlock(text, *place, is_furniture))
+            self.blocks.append(TextBlock(text, *place, is_furniture or around.named is not None))
             self._shared_depth = len(self._open)
         self._pieces, self._words_in_link = [], set()
 
@@ -189,16 +222,19 @@ def _enter(parent: _Element, tag: str, telling: tuple[tuple[str, str], ...]) ->
         hidden |= "hidden" in attributes or attributes.get("aria-hidden") == "true" or "display:none" in style
     is_main = tag == "main" or role == "main"
     is_named = tag not in ("html", "body") and not is_main and not FURNITURE_WORDS.isdisjoint(names)
-    marked = is_named or tag in FURNITURE_TAGS or role in FURNITURE_ROLES
+    marked = tag in FURNITURE_TAGS or role in FURNITURE_ROLES
     starts_article, is_block = is_main or tag == "article", tag in BLOCK_TAGS
+    slot = zlib.crc32(" ".join([tag, *names]).encode(), parent.slot) if is_block else parent.slot
+    named = slot if is_named else parent.named
     return _Element(
         tag=tag,
         block=tag if is_block or tag in UNREAD_TAGS else parent.block,
-        slot=zlib.crc32(" ".join([tag, *names]).encode(), parent.slot) if is_block else parent.slot,
-        unread=parent.unread or hidden or (marked and not is_block),
+        slot=slot,
+        unread=parent.unread or hidden or ((marked or is_named) and not is_block),
         in_article=parent.in_article or starts_article,
         in_link=(parent.in_link and not starts_article) or (tag == "a" and "href" in attributes),
         in_form=(parent.in_form and not starts_article) or tag == "form",
         in_header=(parent.in_header and not starts_article) or tag == "header" or "header" in names,
         furniture=(parent.furniture and not is_main) or marked,
+        named=None if is_main else named,
     )

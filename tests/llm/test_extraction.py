@@ -70,6 +70,23 @@ def test_markup_is_read_as_a_browser_shows_it(markup, text):
     assert found.removesuffix("<a hre") == text
 
 
+@pytest.mark.parametrize(
+    "markup, text",
+    [
+        ("<div class=content-sidebar-wrap><h1>T</h1><p>{0}</p><div class=sidebar><p>{0} s</div></div>", "T\n{0}"),
+        ("<div>out</div><article class='post comments-open'><h1>T</h1><p>{0}<p class=comment>c</article>", "T\n{0}"),
+        ("<div id=masthead><h1>Site</h1></div><div class=sidebar-left><h1>T</h1><p>{0}<nav>n</nav></div>", "T\n{0}"),
+        ("<div class=cookie-notice><h1>Cookies</h1><p>{0}</div><h1>T</h1><p>short", "T\nshort"),
+        ("<div id=masthead><h1>Site</h1><p>tagline</div><div class=comments><p>{0}</div>", ""),
+        ("<aside><h1>T</h1><p>{0}</aside>", ""),
+    ],
+    ids=range(6),
+)
+def test_a_misleading_name_around_the_article_does_not_cost_it(markup, text):
+    blocks = text_blocks(markup.format(prose(0, 60)))
+    assert "\n".join(block.text for block in blocks if not block.is_furniture) == text.format(prose(0, 60))
+
+
 @pytest.mark.parametrize("part_bytes", [1 << 20, 25_000])
 def test_repetition_alone_finds_the_boilerplate_of_an_unmarked_host(part_bytes):
     rows = [(seed, f"https://News.example:8080/{seed}", unmarked_page(seed, article(seed))) for seed in range(80)]
