@@ -59,6 +59,7 @@ def drop_recurring_lines(
     depth: int = 2,
     similarity: float = 0.7,
     leaf_tokens: int = 1_000_000,
+    long_tokens: int = 10,
 ) -> DataFrame:
     """Documents (`doc_id`, `text`) without the lines of recurring templates, and those lines' `dropped_lines`.
 
@@ -71,21 +72,24 @@ def drop_recurring_lines(
     A column named `dropped_lines` is replaced, and all others are kept.
 
     Args:
-        min_documents: in how many documents a template must occur to be dropped.
+        min_documents: in how many documents a template of short lines, which can agree by chance, must occur to go.
         keep_first: whether the document with the smallest id keeps its lines, so that no text leaves the corpus.
         depth: how many leading tokens the lines of a template must have in common.
         similarity: the share of a line's tokens that must equal a template's, position by position.
         leaf_tokens: a leaf with more tokens than this is parsed in parts.
+        long_tokens: a template with at least this many tokens is dropped from two documents on.
     """
     key = {"doc": null_last("doc_id"), "digest": F.xxhash64("text")}
     texts = docs.select("doc_id", "text").withColumns({**key, "text": or_empty("text"), "bytes": byte_size("text")})
     lines = materialize(_lines(texts, depth, "doc", "digest", "line", "n_tokens", "leaf", "shape"), "lines")
     merged = _templates(_lines(texts, depth, "leaf", "shape", "tokens"), lines, similarity, leaf_tokens)
 
-    placed = salted_join(lines.drop("n_tokens", "leaf"), merged.withColumnRenamed("child", "shape"), ["shape"], "left")
-    placed = materialize(placed.selectExpr(*key, "line", "coalesce(parent, shape) AS template"), "templates")
-    spread = placed.groupBy("template").agg(F.expr("count(DISTINCT doc) AS documents"), F.expr("min(doc) AS first"))
-    recurring = materialize(spread.where(F.col("documents") >= min_documents).drop("documents"), "recurring")
+    placed = salted_join(lines.drop("leaf"), merged.withColumnRenamed("child", "shape"), ["shape"], "left")
+    placed = materialize(placed.selectExpr(*key, "line", "n_tokens", "coalesce(parent, shape) AS template"), "templates")
+    needed = F.when(F.min("n_tokens") >= long_tokens, min(min_documents, 2)).otherwise(min_documents)
+    recurs = (F.count_distinct("doc") >= needed).alias("recurs")
+    spread = placed.groupBy("template").agg(recurs, F.expr("min(doc) AS first"))
+    recurring = materialize(spread.where("recurs").drop("recurs"), "recurring")
     dropped = salted_join(placed, recurring, ["template"]).where("doc <> first" if keep_first else "true")
     numbers = dropped.groupBy(*key).agg(F.sort_array(F.collect_set("line")).alias("numbers"))
 

@@ -54,6 +54,13 @@ def test_only_templates_of_enough_documents_go():
     assert_same_rows(cleaned(rows), rows)
 
 
+def test_a_long_line_goes_from_two_documents_on():
+    passage, sentence, short, own = prose(0, 60), prose(1, 10), prose(2, 9), prose(3, 60)
+    first = (1, f"{passage} today\n{sentence}\n{short}")
+    rows = [first, (2, f"{own}\n{passage} again\n{sentence}\n{short}\n{own}")]
+    assert_same_rows(cleaned(rows), [first, (2, f"{own}\n{short}\n{own}")])
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_crowded_leaf_is_parsed_in_parts_without_losing_a_rare_template():
     unrelated = [f"Posted by {prose(seed, 10)}" for seed in range(60)]
