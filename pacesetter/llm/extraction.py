@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from pacesetter.llm.arrays import bounded, bounds_of, mix, run_bounds, run_numbers, spans, split_words, with_cut_keys
 from pacesetter.llm.columns import byte_size, or_empty
-from pacesetter.llm.markup import HEADING_TAGS, TextBlock, longest_block, text_blocks
+from pacesetter.llm.markup import HEADING_TAGS, TextBlock, text_blocks
 from pacesetter.llm.ranges import OVERFULL, plan_ranges
 from pacesetter.llm.tables import settle, with_decisions
 from pacesetter.operators.skew import salted_join
@@ -70,8 +70,9 @@ def extract_main_text(pages: DataFrame, min_run: int = 8, part_bytes: int = 4 <<
     white space collapsed. The result doesn't depend on the order or partitioning of `pages`.
 
     A null html, or one without main text, gives an empty text, and a long one is read whole. Pages without a url
-    form one host. Every row is returned, also one with a null or repeated id. Pages with the same longest block
-    count as one, so copies of an article don't erase each other. No rows give no rows; other columns are ignored.
+    form one host. Every row is returned, also one with a null or repeated id. Pages that by themselves would give
+    the same whole text count as one, so copies of an article don't erase each other. No rows give no rows; other
+    columns are ignored.
 
     Args:
         min_run: the fewest tokens in a repeated run.
@@ -147,8 +148,8 @@ def _content_blocks(records: DataFrame, min_run: int, part_bytes: int) -> DataFr
 def _pages_with_content(records: pa.RecordBatch) -> Iterator[_Page]:
     for key, html in zip(records["tie"].to_pylist(), records["html"]):
         blocks = text_blocks(html.as_py())
-        if longest := longest_block(blocks):
-            yield _Page(key, xxhash.xxh3_64_intdigest(longest.text.encode()) >> 1, blocks)
+        if content := "\n".join(block.text for block in _around_headline(blocks)):
+            yield _Page(key, xxhash.xxh3_64_intdigest(content.encode()) >> 1, blocks)
 
 
 def _describe_part(host: int, part: Sequence[_Page], is_whole: bool, min_run: int) -> pa.RecordBatch:

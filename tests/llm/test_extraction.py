@@ -123,6 +123,16 @@ def test_copies_and_quotations_are_not_boilerplate():
     assert_same_rows(texts_of(rows), [(seed, "\n".join(blocks)) for seed, blocks in enumerate(articles)])
 
 
+def test_a_notice_goes_although_it_is_the_longest_block_of_every_page():
+    notice, rows, expected = f"<div class=w>{prose(9_000, 200)}</div>", [], []
+    layouts = ["<div><h1>{}</h1><p>{}<p>{}</div>" + notice, notice + "<div><p>{}<p>{}<p>{}</div>"]
+    for host, layout in enumerate(layouts):
+        for seed in [*range(6), 0]:
+            expected.append((len(rows), "\n".join(article(seed))))
+            rows.append((len(rows), f"{host}.example", layout.format(*article(seed))))
+    assert_same_rows(texts_of(rows), expected)
+
+
 def test_unique_text_outside_the_element_of_the_headline_goes():
     title, *paragraphs = blocks = article(0)
     sections = "".join(f"<div><p>{text}</div>" for text in paragraphs)
