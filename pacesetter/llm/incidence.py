@@ -60,8 +60,8 @@ def reduced_rows(docs: DataFrame, n: int, threshold: Fraction, block_bytes: int)
     """A row for each document with an id: its `size` in distinct n-grams, and its `entries`, rarest column first.
 
     Two documents that reach the threshold share a column that is among the first `probed` entries of both, and
-    among the first `indexed` of the smaller. `keys` are weighted MinHashes of the entries, on which similar
-    documents tend to agree.
+    among the first `indexed` of the smaller. `keys` are weighted MinHashes of the `_typical` entries, on
+    which similar documents tend to agree.
     """
     texts = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("bigint"), or_empty("text").alias("text"), (byte_size("text") + _ROW_BYTES).alias("bytes")
@@ -211,6 +211,7 @@ def _gather(messages: pa.Table, threshold: Fraction) -> pa.Table:
     totals = bounds_of(entries["weight"])
     # The most that a row can share with another if this is the first entry that they have in common.
     reach = totals[bounds[rows + 1]] - totals[:-1]
+    typical = _typical(replies["documents"][starts][cells & 0xFFFFFFFF], totals, bounds)
     return pa.table(
         {
             "doc_id": roster["doc_ids"],
@@ -218,11 +219,21 @@ def _gather(messages: pa.Table, threshold: Fraction) -> pa.Table:
             "entries": to_blobs(entries, bounds),
             "probed": np.bincount(rows[reach * below >= sizes[rows] * above], minlength=len(sizes)),
             "indexed": np.bincount(rows[reach * (above + below) >= sizes[rows] * 2 * above], minlength=len(sizes)),
-            "keys": _weighted_minhashes(entries, bounds),
+            "keys": _weighted_minhashes(entries[typical], bounds_of(typical)[bounds]),
         }
     )
 
 
+def _typical(documents: np.ndarray, totals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Whether an entry is in at least half as many documents as the median of its row's shared n-grams.
+
+    Among many near copies the same edits recur. Keys drawn from those would scatter the copies over countless tiny
+    blocks, nearly every two of which make a tile.
+    """
+    medians = np.searchsorted(totals, (totals[bounds[:-1]] + totals[bounds[1:]]) // 2, "right") - 1
+    return 2 * documents >= documents[np.repeat(medians, np.diff(bounds))]
+
+
 def _weighted_minhashes(entries: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Each column draws an exponential time at the rate of its weight, and a row's key is its earliest."""
     keys, filled = np.zeros((len(bounds) - 1, _KEYS)), np.flatnonzero(np.diff(bounds))

@@ -12,8 +12,9 @@ computed in tiles of two blocks of rows, and a tile hands on only the fewest lin
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from fractions import Fraction
-from typing import NamedTuple
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -39,18 +40,29 @@ _ROW_LOAD = 1024
 _DENSE = 256
 _COLUMNS_AT_ONCE = 2048
 
+# Tiles are multiplied in squares with this many blocks on a side. A block is sent and transposed once per square.
+_SQUARE = 8
+
 _BLOCKS = (
     "rows BINARY, entries BINARY, sole_node BIGINT, smallest BIGINT, largest BIGINT, "
     "lists ARRAY<STRUCT<list: BIGINT, indexed: BOOLEAN>>"
 )
 
 
-class Block(NamedTuple):
+@dataclass
+class Block:
     """Some rows of the matrix, and their entries laid end to end."""
 
     rows: np.ndarray
     entries: np.ndarray
 
+    @cached_property
+    def by_column(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The block transposed: its row numbers by column, its distinct entries, and where the rows of each start."""
+        order = np.argsort(self.entries["column"])
+        bounds = run_bounds(self.entries["column"][order])
+        return run_numbers(self.rows["length"])[order], self.entries[order[bounds[:-1]]], bounds
+
 
 def jaccard_groups(
     docs: DataFrame, n: int = 5, threshold: float = 0.75, block_bytes: int = 8 << 20, tile_rows: int = 512
@@ -100,19 +112,21 @@ def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
 def overlaps(left: Block, right: Block) -> np.ndarray:
     """A tile of the product: for each row on the left and each on the right, the weight of their common columns."""
     height, width = len(left.rows), len(right.rows)
-    left_rows, left_columns, left_bounds = _by_column(left)
-    right_rows, right_columns, right_bounds = _by_column(right)
+    left_rows, left_columns, left_bounds = left.by_column
+    right_rows, right_columns, right_bounds = right.by_column
     _, on_left, on_right = np.intersect1d(left_columns["column"], right_columns["column"], return_indices=True)
     weights = left_columns["weight"][on_left]
+    # Single precision counts exactly up to 2 ** 24.
+    kind = np.float32 if weights.sum() <= 1 << 24 else np.float64
     downs, acrosses = np.diff(left_bounds)[on_left], np.diff(right_bounds)[on_right]
     is_dense = downs * acrosses * _DENSE > height * width
 
     tile = np.zeros((height, width))
     for chosen in _chunks(np.flatnonzero(is_dense)):
-        one, other = np.zeros((height, len(chosen))), np.zeros((len(chosen), width))
+        one, other = np.zeros((height, len(chosen)), kind), np.zeros((len(chosen), width), kind)
         one[left_rows[spans(left_bounds[on_left[chosen]], downs[chosen])], run_numbers(downs[chosen])] = 1
         other[run_numbers(acrosses[chosen]), right_rows[spans(right_bounds[on_right[chosen]], acrosses[chosen])]] = 1
-        tile += (one * weights[chosen]) @ other
+        tile += (one * weights[chosen].astype(kind)) @ other
     for chosen in _chunks(np.flatnonzero(~is_dense)):
         column = np.repeat(chosen, downs[chosen])
         down = np.repeat(left_rows[spans(left_bounds[on_left[chosen]], downs[chosen])], acrosses[column])
@@ -122,13 +136,6 @@ def overlaps(left: Block, right: Block) -> np.ndarray:
     return tile
 
 
-def _by_column(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A block transposed: its row numbers by column, its distinct entries, and where the rows of each start."""
-    order = np.argsort(block.entries["column"])
-    bounds = run_bounds(block.entries["column"][order])
-    return run_numbers(block.rows["length"])[order], block.entries[order[bounds[:-1]]], bounds
-
-
 def _chunks(columns: np.ndarray) -> Iterator[np.ndarray]:
     return (columns[start : start + _COLUMNS_AT_ONCE] for start in range(0, len(columns), _COLUMNS_AT_ONCE))
 
@@ -186,7 +193,8 @@ def _cut_blocks(batch: pa.RecordBatch, own_block_load: int) -> pa.RecordBatch:
     home = np.repeat(np.where(is_large, groups[:-1], -1), np.diff(groups))
     order = np.lexsort((home, keys))
     batch, bounds = batch.take(order), run_bounds(keys[order], home[order])
-    (rows, entries), starts = _as_block(batch), bounds[:-1]
+    whole, starts = _as_block(batch), bounds[:-1]
+    rows, entries = whole.rows, whole.entries
 
     probed, entry_bounds = batch["probed"].to_numpy(), bounds_of(rows["length"])
     block = np.repeat(run_numbers(np.diff(bounds)), probed)
@@ -218,17 +226,23 @@ def _remaining_links(blocks: DataFrame, threshold: Fraction) -> DataFrame:
     )
     within = blocks.where("sole_node IS NULL").select("block", "block")
     tiles = materialize(across.union(within).distinct(), "tiles")
-    filled = tiles
-    for name in tiles.columns:
-        content = blocks.selectExpr(f"block AS {name}", f"rows AS {name}_rows", f"entries AS {name}_entries")
-        filled = salted_join(filled, content, [name], keys_from=tiles)
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for blobs in zip(*batch.columns):
-                parts = [np.frombuffer(blob.as_buffer(), kind) for blob, kind in zip(blobs, (_ROW, ENTRY) * 2)]
-                found.append(_tile_links(Block(*parts[:2]), Block(*parts[2:]), threshold))
-            yield pa.concat_batches(found)
-
-    return filled.select("one_rows", "one_entries", "other_rows", "other_entries").mapInArrow(multiply, LINK)
+    needed = (
+        tiles.withColumn("square", F.expr(f"xxhash64(one DIV {_SQUARE}, other DIV {_SQUARE})"))
+        .selectExpr("square", "stack(2, one, other, other, NULL) AS (block, partner)")
+        .groupBy("square", "block")
+        .agg(F.collect_list("partner").alias("partners"))
+    )
+    filled = salted_join(needed, blocks.select("block", "rows", "entries"), ["block"])
+    return filled.groupBy("square").applyInArrow(lambda square: _square_links(square, threshold), LINK)
+
+
+def _square_links(square: pa.Table, threshold: Fraction) -> pa.Table:
+    """The links from the tiles of each `block` and its `partners`, which are all in the square."""
+    numbers = square["block"].to_pylist()
+    blocks = {
+        number: Block(np.frombuffer(rows.as_buffer(), _ROW), np.frombuffer(entries.as_buffer(), ENTRY))
+        for number, rows, entries in zip(numbers, square["rows"], square["entries"])
+    }
+    tiles = ((one, other) for one, partners in zip(numbers, square["partners"].to_pylist()) for other in partners)
+    found = pa.concat_batches([_tile_links(blocks[one], blocks[other], threshold) for one, other in tiles])
+    return pa.table(as_stars(found["child"].to_numpy(), found["parent"].to_numpy()))

@@ -80,6 +80,26 @@ def test_the_second_pass_alone_finds_every_link(corpus, monkeypatch):
     assert_same_rows(groups_of(corpus, tile_rows=7), brute_force(corpus))
 
 
+def test_edits_that_recur_among_near_copies_do_not_scatter_their_keys():
+    rows = [(doc_id, f"{prose(6, 100)} {prose(1_000 + doc_id // 2, 25)}") for doc_id in range(400)]
+    found = reduced_rows(documents(rows), 5, Fraction(3, 4), 1 << 20)
+    assert found.select("keys").distinct().count() == 1
+
+
+def test_a_block_is_sent_once_for_many_of_its_tiles(monkeypatch):
+    rows, sent = [(seed, edited(prose(6, 100), seed, seed % 7)) for seed in range(300)], []
+    join = jaccard.salted_join
+    monkeypatch.setattr(jaccard, "salted_join", lambda needed, *rest: sent.append(needed) or join(needed, *rest))
+    assert_same_rows(groups_of(rows, tile_rows=4), brute_force(rows))
+    blocks, tiles = sent[0].selectExpr("count(*)", "sum(size(partners))").first()
+    assert blocks < tiles
+
+
+def test_a_tile_is_exact_beyond_single_precision():
+    block = jaccard.Block(np.rec.fromarrays([[2]], names="length"), np.array([(1, 1 << 24), (2, 1)], ENTRY))
+    assert jaccard.overlaps(block, block).tolist() == [[(1 << 24) + 1]]
+
+
 def test_tasks_that_are_lost_and_run_again_change_nothing(corpus):
     docs = losing_first_attempts(documents(corpus).repartition(3))
     assert_same_rows(jaccard.jaccard_groups(docs, block_bytes=20_000).drop("n_rows"), brute_force(corpus))
