@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pacesetter.functions.dates import month_of
 from pacesetter.functions.returns import paid_between, payouts_through, return_between, running_totals
 from pacesetter.operators import series
-from pacesetter.operators.skew import salted_join
+from pacesetter.operators.skew import salted_join, spread_by
 
 _NOTHING_PAID = "named_struct('snap_date', start_date, 'paid', 0L, 'outsized', array())"
 
@@ -40,7 +40,7 @@ def as_of_join(
         .withColumn("snap_date", F.date_sub("cutoff", 0 if forward else 1))
     )
     answers = (
-        days.unionByName(asked, allowMissingColumns=True)
+        spread_by(days.unionByName(asked, allowMissingColumns=True), "ticker")
         .withColumn("answer", value)
         .withColumn("answer", F.last("answer", ignorenulls=True).over(reach))
         .where("cutoff IS NOT NULL")

@@ -10,7 +10,7 @@ from pacesetter.functions.numbers import finite_or_null
 from pacesetter.functions.text import names_that_hold
 from pacesetter.functions.tickers import exchange_of
 from pacesetter.operators import series
-from pacesetter.operators.skew import salted_join
+from pacesetter.operators.skew import salted_join, spread_by
 from pacesetter.schemas import DAY_KEY
 from pacesetter.storage.scratch import materialize
 
@@ -66,8 +66,7 @@ def suspect_dividends(prices: DataFrame, dividends: DataFrame) -> DataFrame:
         "next_date": F.lead("snap_date").over(dividend_first),
     }
     return (
-        series.daily_closes(prices)
-        .unionByName(payouts, allowMissingColumns=True)
+        spread_by(series.daily_closes(prices).unionByName(payouts, allowMissingColumns=True), "ticker")
         .withColumns(neighbours)
         .where("amount IS NOT NULL")
         .select(*DAY_KEY, F.explode(names_that_hold(_DIVIDEND_FAULTS)).alias("problem"), "amount", "previous_close")
@@ -122,7 +121,7 @@ def price_jumps(prices: DataFrame) -> DataFrame:
                     WHEN next_close IS NULL THEN 'open'
                     WHEN NOT {far("next_close", "previous_close")} THEN 'spike' ELSE 'shift' END"""
     return (
-        series.daily_closes(prices.where("close > 0"))
+        spread_by(series.daily_closes(prices.where("close > 0")), "ticker")
         .withColumns({name: F.lead("close", offset).over(series.by_day()) for name, offset in neighbours.items()})
         .where(far("close", "previous_close"))
         .selectExpr(*DAY_KEY, "previous_close", "close", "close / previous_close AS ratio", f"{kind} AS kind")

@@ -100,6 +100,20 @@ def test_exact_copies_are_split_by_adaptive_execution(spark):
         assert "skew=true" in plan_of(joined)
 
 
+def test_daily_series_are_spread_over_tasks_by_the_size_of_their_input(spark, awkward_dir, monkeypatch):
+    tasks = spark.sparkContext.defaultParallelism + 20
+    monkeypatch.setattr(skew, "TASK_BYTES", skew._input_bytes(read_table(spark, awkward_dir, "prices")) // tasks)
+    returns = QUERIES["daily_trailing_return"](spark, awkward_dir)
+    counts = re.findall(r"hashpartitioning\(ticker.*, (\d+)\), REPARTITION_BY_NUM", plan_of(returns))
+    assert len(counts) == 2 and min(map(int, counts)) >= tasks
+    assert_matches_sql(returns, "daily_trailing_return", awkward_dir)
+
+
+def test_rows_of_unknown_size_are_not_spread(spark):
+    rows = spark.createDataFrame(spark.sparkContext.parallelize([("A",)]), "ticker STRING")
+    assert skew.spread_by(rows, "ticker") is rows
+
+
 def test_the_previous_value_is_that_of_a_plain_lag(spark):
     rows = spark.range(3_000).selectExpr(
         "id % 3 AS key",
