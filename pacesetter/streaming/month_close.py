@@ -74,12 +74,14 @@ class MonthClose(FeedIngest):
 
         def insert(target: loading.Target) -> DataFrame:
             arrivals = StoredTable(self.folder / f"arrived_{target.table.folder.name}", target.staging.schema)
-            rows = arrivals.replace(loading.unstored(target, target.offers(accepted), days), label)
+            is_retry = arrivals.written(label) is not None
+            missing = rows = arrivals.replace(loading.unstored(target, target.offers(accepted), days), label)
             if target.table.written(label) is None:
-                # Another load may have stored some of them since a first attempt at this batch.
-                stored = loading.rows_near(target.table, rows, days).select(DAY_KEY).distinct()
-                missing = rows.join(stored, DAY_KEY, "left_anti").drop("fetched_at")
-                target.table.append(missing, label, loading.months_of(days))
+                if is_retry:
+                    # Another load may have stored some of them since the first attempt at this batch.
+                    stored = loading.rows_near(target.table, rows, days).select(DAY_KEY).distinct()
+                    missing = rows.join(stored, DAY_KEY, "left_anti")
+                target.table.append(missing.drop("fetched_at"), label, loading.months_of(days))
             return rows
 
         return loading.for_each_target(self.store, insert)

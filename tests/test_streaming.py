@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from pacesetter.plans import loading
 from pacesetter.plans.reporting import catch_up_reports
 from pacesetter.sources.tables import read_tables, table_paths
 from pacesetter.storage.store import Store
@@ -98,6 +99,16 @@ def test_the_stream_and_the_catch_up_report_a_month_once_between_them(store, del
         assert rows_of(table.read().select("basket_id", "report_month")) == [(1, day("2024-05-01"))]
 
 
+def test_a_first_attempt_at_a_batch_searches_each_history_once(store, deliver, monkeypatch):
+    store.prices.append(prices(("A", "2024-04-26", 10.0)))
+    searched, search = [], loading.rows_near
+    monkeypatch.setattr(loading, "rows_near", lambda table, *rest: searched.append(table) or search(table, *rest))
+    bars = feed(("A", "2024-04-26", 9.0, 0.0, "2024-04-29"), ("A", "2024-04-29", 11.0, 0.1, "2024-04-29"))
+    deliver(MonthClose(store, baskets(["A"])), bars)
+    assert sorted(table.folder.name for table in searched) == ["dividends", "prices"]
+    assert_same_rows(store.prices.read().select("close"), [(10.0,), (11.0,)])
+
+
 def test_removing_a_lagging_fund_closes_the_months_that_it_held_up(store, deliver):
     store.prices.append(prices(*((ticker, date, 10.0) for ticker in "AB" for date in ("2023-04-28", "2024-04-26"))))
     deliver(MonthClose(store, baskets(["A", "B"])), feed(("A", "2024-06-03", 11.0, 0.0, "2024-06-03")))
