@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from pacesetter.llm.columns import let, matches, or_empty
 from pacesetter.llm.postings import pairs_across_sides
+from pacesetter.llm.tables import settle
 from pacesetter.operators.groups import component_roots
-from pacesetter.operators.skew import salted_join
-from pacesetter.storage.scratch import materialize
+from pacesetter.operators.skew import MAX_HOT_KEYS, salted_join
 
 # The commonest articles, prepositions, conjunctions and forms of "to be" in English, French, German and Spanish.
 ANCHORS = (
@@ -108,18 +108,21 @@ def matching_groups(fingerprints: DataFrame, threshold: float = 0.75) -> DataFra
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be in (0, 1], not {threshold}")
     documents = fingerprints.dropna(subset="doc_id").groupBy("doc_id").agg(F.min("signatures").alias("signatures"))
-    documents = materialize(documents.withColumn("digest", F.sha2(as_text(F.col("signatures")), 256)), "signatures")
+    documents = settle(documents.withColumn("digest", F.sha2(as_text(F.col("signatures")), 256)), "signatures")
     firsts = documents.groupBy("digest").agg(F.min("doc_id").alias("node"))
-    nodes = materialize(salted_join(documents.select("doc_id", "digest"), firsts, ["digest"]).drop("digest"), "nodes")
-    sets = materialize(documents.join(nodes.where("doc_id = node"), "doc_id").select("node", "signatures"), "sets")
-    postings = materialize(_postings(sets, threshold), "postings")
+    nodes = settle(salted_join(documents.select("doc_id", "digest"), firsts, ["digest"]).drop("digest"), "nodes")
+    sets = documents.selectExpr("doc_id AS node", "signatures")
+    copies = settle(nodes.where("doc_id <> node").selectExpr("doc_id AS node"), "copies")
+    postings = settle(_postings(sets.join(copies, "node", "left_anti"), threshold), "postings")
 
     def matching(pairs: DataFrame) -> DataFrame:
-        filled = pairs = materialize(pairs.where("child <> parent").distinct(), "pairs")
+        filled = pairs = settle(pairs.where("child <> parent").distinct(), "pairs")
+        ends = settle(pairs.selectExpr("explode(array(child, parent)) AS node").distinct(), "ends")
+        paired = settle(sets.join(ends, "node", "left_semi"), "sets")
         for end in pairs.columns:
-            filled = salted_join(filled, sets.toDF(end, f"{end}_set"), [end], keys_from=pairs)
+            filled = salted_join(filled, paired.toDF(end, f"{end}_set"), [end], keys_from=pairs)
         alike = likeness(F.col("child_set"), F.col("parent_set"), threshold) >= threshold
-        return filled.where(alike).select("child", "parent")
+        return settle(filled.where(alike).select("child", "parent"), "matches")
 
     def with_root(rows: DataFrame, roots: DataFrame, name: str) -> DataFrame:
         joined = salted_join(rows, roots.withColumnRenamed("child", "node"), ["node"], "left")
@@ -127,7 +130,9 @@ def matching_groups(fingerprints: DataFrame, threshold: float = 0.75) -> DataFra
 
     heads = postings.groupBy("list").agg(F.min("node").alias("parent"))
     roots = component_roots(matching(salted_join(postings, heads, ["list"]).selectExpr("node AS child", "parent")))
-    rest = pairs_across_sides(with_root(postings, roots, "side"))
+    # At their rarest common signature, two matching sets both have enough others left to reach the threshold.
+    enough = f"least(one.left, other.left) >= (one.size + other.size) * {threshold / (1 + threshold) - _ROUNDING}D"
+    rest = pairs_across_sides(with_root(postings, roots, "side")).where(enough)
     rest = rest.selectExpr("greatest(one.node, other.node) AS child", "least(one.node, other.node) AS parent")
     return with_root(nodes, component_roots(roots.union(matching(rest))), "group_id").select("doc_id", "group_id")
 
@@ -144,10 +149,15 @@ def _postings(sets: DataFrame, threshold: float) -> DataFrame:
     own = F.col("signatures")
     sized = sets.withColumns({"size": F.size(own), "class": length_class(own, threshold)})
     entries = sized.select("node", "size", "class", F.explode(own).alias("signature"))
-    shared = salted_join(entries, entries.groupBy("signature").count().where("count > 1"), ["signature"])
+    counts = settle(entries.groupBy("signature").count().where("count > 1"), "counts")
+    # Counting all entries again, to find the hot signatures, would shuffle them a second time.
+    hot = F.broadcast(counts.orderBy(F.desc("count"), "signature").limit(MAX_HOT_KEYS))
+    shared = salted_join(entries, counts, ["signature"], keys_from=entries.join(hot, "signature", "left_semi"))
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "signature")
-    # The share of a set that another can have if this is the rarest signature that they have in common.
-    ranked = shared.withColumn("reach", F.row_number().over(commonest_first) / F.col("size") + _ROUNDING)
+    # The most that a set can share with another if this is the rarest signature that they have in common.
+    ranked = shared.withColumn("left", F.row_number().over(commonest_first))
+    reach = F.col("left") / F.col("size") + _ROUNDING
     lists = F.explode(F.array(*(F.xxhash64("signature", F.col("class") + step) for step in (0, 1))))
-    indexed = F.col("reach") >= 2 * threshold / (1 + threshold)
-    return ranked.where(F.col("reach") >= threshold).select("node", lists.alias("list"), indexed.alias("indexed"))
+    indexed = reach >= 2 * threshold / (1 + threshold)
+    rarest = ranked.where(reach >= threshold)
+    return rarest.select("node", "size", "left", lists.alias("list"), indexed.alias("indexed"))

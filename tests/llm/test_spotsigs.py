@@ -71,6 +71,15 @@ def test_groups_are_those_of_comparing_all_pairs():
     assert_same_rows(spotsigs.matching_groups(fingerprints), smallest_reachable(range(len(sets)), links).items())
 
 
+def test_only_the_sets_of_candidates_are_written_a_second_time(monkeypatch):
+    texts, written = [*(prose(seed, 200) for seed in range(20)), edited(prose(0, 200), 0, 1), prose(1, 200)], []
+    write = spotsigs.settle
+    monkeypatch.setattr(spotsigs, "settle", lambda *arguments: written.append(write(*arguments)) or written[-1])
+    groups = spotsigs.matching_groups(spotsigs.fingerprint_documents(documents(enumerate(texts))))
+    assert_same_rows(groups.where("group_id <> doc_id"), [(20, 0), (21, 1)])
+    assert len(texts) <= sum(rows.count() for rows in written if "signatures" in rows.columns) <= len(texts) + 2
+
+
 def test_anchors_can_be_learned_from_the_corpus():
     assert spotsigs.common_words(documents((seed, prose(seed, 300)) for seed in range(20)), 5) == sorted(COMMON_WORDS)
 
